@@ -1,0 +1,11 @@
+-- Lag per food category (NULL as 'Unknown') and pathogen category (DuckDB).
+SELECT coalesce(food_category, 'Unknown') AS food_category, pathogen_category,
+       count(*)::BIGINT AS matched_outbreaks,
+       sign(sum(days_to_recall)) * ((20 * abs(sum(days_to_recall))::HUGEINT + count(*)) // (2 * count(*))) / 10.0 AS avg_days_to_recall,
+       median(days_to_recall)::DOUBLE AS median_days_to_recall,
+       sum(illnesses)::BIGINT AS total_illnesses,
+       sum(hospitalizations)::BIGINT AS total_hospitalizations,
+       sum(deaths)::BIGINT AS total_deaths
+FROM earliest_match
+GROUP BY 1, 2
+ORDER BY avg_days_to_recall

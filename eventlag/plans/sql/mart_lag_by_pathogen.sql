@@ -1,0 +1,14 @@
+-- Lag per pathogen category and primary pathogen (DuckDB), over earliest_match.
+SELECT pathogen_category,
+       split_part(pathogen_raw, ';', 1) AS primary_pathogen,
+       count(*)::BIGINT AS matched_outbreaks,
+       sign(sum(days_to_recall)) * ((20 * abs(sum(days_to_recall))::HUGEINT + count(*)) // (2 * count(*))) / 10.0 AS avg_days_to_recall,
+       median(days_to_recall)::DOUBLE AS median_days_to_recall,
+       min(days_to_recall) AS min_days_to_recall,
+       max(days_to_recall) AS max_days_to_recall,
+       sum(illnesses)::BIGINT AS total_illnesses,
+       sum(hospitalizations)::BIGINT AS total_hospitalizations,
+       sum(deaths)::BIGINT AS total_deaths
+FROM earliest_match
+GROUP BY 1, 2
+ORDER BY avg_days_to_recall

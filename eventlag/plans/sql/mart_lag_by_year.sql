@@ -1,0 +1,18 @@
+-- Lag per outbreak year with the exact change from the previous year present (DuckDB).
+WITH y AS (
+    SELECT outbreak_year, count(*)::BIGINT AS n, sum(days_to_recall)::HUGEINT AS s,
+           median(days_to_recall)::DOUBLE AS median_days_to_recall,
+           sum(illnesses)::BIGINT AS total_illnesses,
+           sum(hospitalizations)::BIGINT AS total_hospitalizations
+    FROM earliest_match GROUP BY 1
+), d AS (
+    SELECT *, s * lag(n) OVER w - lag(s) OVER w * n AS num, n * lag(n) OVER w AS den
+    FROM y WINDOW w AS (ORDER BY outbreak_year)
+)
+SELECT outbreak_year, n AS matched_outbreaks,
+       sign(s) * ((20 * abs(s) + n) // (2 * n)) / 10.0 AS avg_days_to_recall,
+       median_days_to_recall, total_illnesses, total_hospitalizations,
+       CASE WHEN den IS NOT NULL THEN
+           (CASE WHEN num < 0 THEN -1 ELSE 1 END) * ((20 * abs(num) + den) // (2 * den)) / 10.0 + 0.0
+       END AS yoy_change_in_avg_days
+FROM d ORDER BY outbreak_year
