@@ -1,10 +1,11 @@
 """Keyword tagging: pair text rows with the dictionary rows whose keyword they contain.
 
-The test is a literal, case-insensitive substring test with no equality key. A small
-dictionary (the usual case: tens of rows) is broadcast and tested against each row in
-the same stage. Its size is checked first; past the limit, tagging switches to an
-exact equi-join on the substrings of each distinct text, so neither side is ever
-broadcast unchecked.
+The test is a literal, case-insensitive substring test with no equality key. A
+dictionary of checked, small size (the usual case: tens of rows) is compiled into the
+projection itself: one ``contains`` per keyword on the row's lower-cased text, the hits
+exploded into rows. That keeps tagging a narrow, code-generated step with no join,
+broadcast or shuffle. Past the size limit, tagging switches to an exact equi-join on
+the substrings of each distinct text, which scales with the dictionary.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dictionaries up to this many rows are broadcast (a few hundred KB at most).
-MAX_BROADCAST_KEYWORDS = 10_000
+# Dictionaries up to this many rows are compiled into the projection.
+MAX_INLINE_KEYWORDS = 1_000
 
 
 def load_dictionary(df: DataFrame) -> DataFrame:
@@ -25,51 +26,111 @@ def load_dictionary(df: DataFrame) -> DataFrame:
     )
 
 
-def dictionary_is_small(dictionary: DataFrame, limit: int = MAX_BROADCAST_KEYWORDS) -> bool:
-    """True when the dictionary has at most ``limit`` rows (checked with a bounded scan)."""
-    return dictionary.limit(limit + 1).count() <= limit
+class Dictionary:
+    """A keyword dictionary with its size checked once.
+
+    ``rows`` holds the dictionary's rows when it is small enough to inline (its size is
+    bounded by ``MAX_INLINE_KEYWORDS``), else ``None``.
+    """
+
+    def __init__(self, df: DataFrame, limit: int = MAX_INLINE_KEYWORDS):
+        self.df = df
+        head = df.limit(limit + 1).collect()
+        self.rows = [r.asDict() for r in head] if len(head) <= limit else None
+
+    @property
+    def small(self) -> bool:
+        return self.rows is not None
+
+
+def as_dictionary(dictionary: DataFrame | Dictionary) -> Dictionary:
+    return dictionary if isinstance(dictionary, Dictionary) else Dictionary(dictionary)
 
 
 def tag(
     rows: DataFrame,
     text_col: str,
-    dictionary: DataFrame,
+    dictionary: DataFrame | Dictionary,
     keyword_col: str,
-    small: bool | None = None,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """One row per (row, dictionary row) where lower(text) contains lower(keyword).
 
-    NULL texts and NULL keywords never match. Repeated dictionary rows give repeated
-    output rows. ``small`` may be passed when the caller has already checked the size.
+    The output has the columns of ``rows`` plus ``keyword_col`` and ``carry`` (further
+    dictionary columns). NULL texts and NULL keywords never match. Repeated dictionary
+    rows give repeated output rows.
     """
-    if small is None:
-        small = dictionary_is_small(dictionary)
-    kw = dictionary.where(F.col(keyword_col).isNotNull()).withColumn(
-        "__kw", F.lower(F.col(keyword_col))
+    d = as_dictionary(dictionary)
+    cols = [keyword_col, *(carry or [])]
+    if d.small:
+        return _tag_inline(rows, text_col, d.rows, cols)
+    return _tag_by_substrings(rows, text_col, d.df.select(*cols), keyword_col)
+
+
+def distinct_keywords(dictionary: DataFrame | Dictionary, keyword_col: str) -> Dictionary:
+    """The distinct values of one dictionary column, as a dictionary of its own."""
+    d = as_dictionary(dictionary)
+    if d.small:
+        seen: dict[str, None] = {}
+        for r in d.rows:
+            seen.setdefault(r[keyword_col], None)
+        out = Dictionary.__new__(Dictionary)
+        out.df = d.df.select(keyword_col).distinct()
+        out.rows = [{keyword_col: k} for k in seen]
+        return out
+    return Dictionary(d.df.select(keyword_col).distinct())
+
+
+def _tag_inline(rows: DataFrame, text_col: str, dict_rows: list[dict], cols: list[str]) -> DataFrame:
+    text = F.lower(F.col(text_col))
+    hits = []
+    for r in dict_rows:
+        kw = r[cols[0]]
+        if kw is None:
+            continue
+        entry = F.struct(*[F.lit(r[c]).cast("string").alias(c) for c in cols])
+        hits.append(F.when(F.contains(text, F.lower(F.lit(kw))), entry))
+    if not hits:
+        return rows.where(F.lit(False)).select(
+            "*", *[F.lit(None).cast("string").alias(c) for c in cols]
+        )
+    found = F.explode(F.array_compact(F.array(*hits))).alias("__hit")
+    return rows.select("*", found).select(
+        *[F.col(f"`{c}`") for c in rows.columns], *[F.col(f"__hit.{c}").alias(c) for c in cols]
     )
-    if small:
-        cond = F.contains(F.lower(rows[text_col]), F.col("__kw"))
-        return rows.join(F.broadcast(kw), cond, "inner").drop("__kw")
-    return _tag_by_substrings(rows, text_col, kw)
 
 
-def _tag_by_substrings(rows: DataFrame, text_col: str, kw: DataFrame) -> DataFrame:
-    """Exact tagging for a dictionary too large to broadcast.
+def _tag_by_substrings(rows: DataFrame, text_col: str, kw: DataFrame, keyword_col: str) -> DataFrame:
+    """Exact tagging for a dictionary too large to inline.
 
     Every substring of each distinct lower-cased text whose length equals some keyword
     length is joined to the keywords on equality. The set of keyword lengths is bounded
     by the longest keyword, so it is collected; all else stays distributed. An empty
     keyword matches the empty substring that every text has.
     """
-    kw = kw.withColumn("__len", F.length("__kw"))
+    kw = (
+        kw.where(F.col(keyword_col).isNotNull())
+        .withColumn("__kw", F.lower(F.col(keyword_col)))
+        .withColumn("__len", F.length("__kw"))
+    )
     lengths = sorted(r[0] for r in kw.select("__len").distinct().collect())
-    texts = rows.select(F.lower(F.col(text_col)).alias("__text")).where(F.col("__text").isNotNull()).distinct()
+    texts = (
+        rows.select(F.lower(F.col(text_col)).alias("__text"))
+        .where(F.col("__text").isNotNull())
+        .distinct()
+    )
     grams = (
         texts.withColumn("__len", F.explode(F.array(*[F.lit(n) for n in lengths])))
         .where(F.length("__text") >= F.col("__len"))
-        .withColumn("__pos", F.explode(F.sequence(F.lit(1), F.length("__text") - F.col("__len") + 1)))
+        .withColumn(
+            "__pos", F.explode(F.sequence(F.lit(1), F.length("__text") - F.col("__len") + 1))
+        )
         .select("__text", "__len", F.expr("substring(__text, __pos, __len)").alias("__kw"))
         .distinct()
     )
     hits = grams.join(kw, ["__kw", "__len"]).drop("__kw", "__len")
-    return rows.withColumn("__text", F.lower(F.col(text_col))).join(hits, "__text").drop("__text")
+    return (
+        rows.withColumn("__text", F.lower(F.col(text_col)))
+        .join(hits, "__text")
+        .drop("__text")
+    )

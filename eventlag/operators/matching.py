@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlag.functions import epoch_day, exact_median, nulls_last_key, rounded_ratio
-from eventlag.operators.keywords import dictionary_is_small, tag
+from eventlag.operators.keywords import Dictionary, as_dictionary, distinct_keywords, tag
 from eventlag.schemas import MATCH_COLUMNS, MATCH_WINDOW_DAYS
 
 OUTBREAK_SIDE = [
@@ -38,23 +38,24 @@ OUTBREAK_SIDE = [
 RECALL_TIEBREAK = ["classification", "recalling_firm", "product_description", "reason_for_recall"]
 
 
-def tag_outbreaks(outbreaks: DataFrame, dictionary: DataFrame, small: bool | None = None) -> DataFrame:
+def tag_outbreaks(outbreaks: DataFrame, dictionary: DataFrame | Dictionary) -> DataFrame:
     """Outbreak rows paired with each dictionary row whose pathogen keyword they contain."""
-    return tag(outbreaks, "pathogen_raw", dictionary, "pathogen_keyword", small)
+    return tag(
+        outbreaks, "pathogen_raw", dictionary, "pathogen_keyword", ["fda_keyword", "pathogen_category"]
+    )
 
 
-def tag_recalls(recalls: DataFrame, dictionary: DataFrame, small: bool | None = None) -> DataFrame:
+def tag_recalls(recalls: DataFrame, dictionary: DataFrame | Dictionary) -> DataFrame:
     """Recall rows paired with each distinct recall keyword their reason contains."""
-    keywords = dictionary.select("fda_keyword").distinct()
-    return tag(recalls, "reason_for_recall", keywords, "fda_keyword", small)
+    return tag(recalls, "reason_for_recall", distinct_keywords(dictionary, "fda_keyword"), "fda_keyword")
 
 
-def _dated_outbreak_tags(outbreaks: DataFrame, dictionary: DataFrame, small: bool) -> DataFrame:
+def _dated_outbreak_tags(outbreaks: DataFrame, dictionary: Dictionary) -> DataFrame:
     rows = outbreaks.where(F.col("outbreak_date").isNotNull()).select(*OUTBREAK_SIDE)
-    return tag_outbreaks(rows, dictionary, small)
+    return tag_outbreaks(rows, dictionary)
 
 
-def _dated_recall_tags(recalls: DataFrame, dictionary: DataFrame, small: bool) -> DataFrame:
+def _dated_recall_tags(recalls: DataFrame, dictionary: Dictionary) -> DataFrame:
     rows = recalls.where(F.col("recall_initiation_date").isNotNull()).select(
         "recall_number",
         "recall_initiation_date",
@@ -64,7 +65,7 @@ def _dated_recall_tags(recalls: DataFrame, dictionary: DataFrame, small: bool) -
         "product_description",
         "reason_for_recall",
     )
-    return tag_recalls(rows, dictionary, small)
+    return tag_recalls(rows, dictionary)
 
 
 def next_recall_per_probe(
@@ -129,7 +130,7 @@ def next_recall_per_probe(
 def earliest_match(
     outbreaks: DataFrame,
     recalls: DataFrame,
-    dictionary: DataFrame,
+    dictionary: DataFrame | Dictionary,
     window_days: int = MATCH_WINDOW_DAYS,
 ) -> DataFrame:
     """One row per staged outbreak that has a candidate: its earliest recall.
@@ -139,9 +140,9 @@ def earliest_match(
     columns come from the outbreak, recall columns from the recall, ``pathogen_category``
     from the dictionary row. Outbreaks without a date or a candidate are left out.
     """
-    small = dictionary_is_small(dictionary)
-    o_tags = _dated_outbreak_tags(outbreaks, dictionary, small)
-    r_tags = _dated_recall_tags(recalls, dictionary, small)
+    d = as_dictionary(dictionary)
+    o_tags = _dated_outbreak_tags(outbreaks, d)
+    r_tags = _dated_recall_tags(recalls, d)
     probes = o_tags.select("fda_keyword", "outbreak_date").distinct()
     found = next_recall_per_probe(r_tags, probes, window_days)
     cands = o_tags.join(found, ["fda_keyword", "outbreak_date"]).withColumn(
@@ -181,7 +182,7 @@ def earliest_match(
 def match_candidates(
     outbreaks: DataFrame,
     recalls: DataFrame,
-    dictionary: DataFrame,
+    dictionary: DataFrame | Dictionary,
     window_days: int = MATCH_WINDOW_DAYS,
 ) -> DataFrame:
     """Every (outbreak, dictionary row, recall row) candidate with its lag.
@@ -191,12 +192,12 @@ def match_candidates(
     equi-join runs on (recall keyword, bucket) and the exact range is filtered after;
     skewed buckets are split by adaptive execution.
     """
-    small = dictionary_is_small(dictionary)
+    d = as_dictionary(dictionary)
     width = window_days + 1
-    o_tags = _dated_outbreak_tags(outbreaks, dictionary, small).select(
+    o_tags = _dated_outbreak_tags(outbreaks, d).select(
         "outbreak_id", "outbreak_date", "pathogen_keyword", "fda_keyword", "pathogen_category"
     )
-    r_tags = _dated_recall_tags(recalls, dictionary, small).select(
+    r_tags = _dated_recall_tags(recalls, d).select(
         "recall_number", "recall_initiation_date", "fda_keyword"
     )
     o_bucket = F.floor(epoch_day(F.col("outbreak_date")) / width)
@@ -221,9 +222,9 @@ def match_candidates(
 def least_lag_per_outbreak(outbreaks: DataFrame, recalls: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per dated, tagged outbreak: the least days to any keyword-sharing recall on or after
     its date, however far (``outbreak_id, least_days``)."""
-    small = dictionary_is_small(dictionary)
-    o_tags = _dated_outbreak_tags(outbreaks, dictionary, small).select("outbreak_id", "outbreak_date", "fda_keyword")
-    r_tags = _dated_recall_tags(recalls, dictionary, small)
+    d = as_dictionary(dictionary)
+    o_tags = _dated_outbreak_tags(outbreaks, d).select("outbreak_id", "outbreak_date", "fda_keyword")
+    r_tags = _dated_recall_tags(recalls, d)
     probes = o_tags.select("fda_keyword", "outbreak_date").distinct()
     found = next_recall_per_probe(r_tags, probes, None)
     lag = F.datediff(F.col("recall.recall_initiation_date"), F.col("outbreak_date"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlag.operators import matching, staging, summaries
 from eventlag.operators.keywords import load_dictionary
+from eventlag.plans.workspace import materialize
 from eventlag.sources.tables import (
     OUTBREAK_RAW,
     PATHOGEN_KEYWORDS,
@@ -24,7 +25,9 @@ def _recalls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _outbreaks(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_outbreaks(read_table(spark, folder, OUTBREAK_RAW))
+    # Materialised once: later steps read it several times and its ids must not
+    # change between those reads.
+    return materialize(staging.stage_outbreaks(read_table(spark, folder, OUTBREAK_RAW)))
 
 
 def _dictionary(spark: SparkSession, folder: str) -> DataFrame:
