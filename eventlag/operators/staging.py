@@ -20,11 +20,12 @@ def recall_filter(raw: DataFrame) -> DataFrame:
     return raw.where((F.col("product_type") == "Food") & d.isNotNull() & (d != ""))
 
 
-def stage_recalls(raw: DataFrame) -> DataFrame:
+def stage_recalls(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed food recalls: three parsed dates, initiation year and month, severity flag.
 
     One row per kept raw row; repeated rows and repeated recall numbers stay. A date
-    text that is not exactly ``yyyyMMdd`` or names no real day becomes NULL.
+    text that is not exactly ``yyyyMMdd`` or names no real day becomes NULL. ``keep``
+    names further raw columns to carry along unchanged (such as ``event_id``).
     """
     initiated = parse_compact_date("recall_initiation_date")
     return recall_filter(raw).select(
@@ -47,6 +48,7 @@ def stage_recalls(raw: DataFrame) -> DataFrame:
         F.month(initiated).alias("recall_month"),
         severity_flag("classification").alias("is_high_severity"),
         "ingested_at",
+        *keep,
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlag.operators import matching, staging, summaries
+from eventlag.operators import matching, quality, staging, summaries
 from eventlag.operators.keywords import load_dictionary
 from eventlag.plans.workspace import materialize
 from eventlag.sources.tables import (
@@ -128,3 +128,33 @@ def lag_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def recall_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.recall_fanout(_matched(spark, folder))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine data checks on the staged tables."""
+    return quality.quality_report(_recalls(spark, folder), _outbreaks(spark, folder))
+
+
+def check_failure_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged rows behind each failed data check."""
+    return quality.check_failure_rows(_recalls(spark, folder), _outbreaks(spark, folder))
+
+
+def recall_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw recall rows set aside, with the rule each one fails."""
+    return quality.recall_quarantine(read_table(spark, folder, RECALL_RAW))
+
+
+def outbreak_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw food outbreak rows set aside, with the rule each one fails."""
+    return quality.outbreak_quarantine(read_table(spark, folder, OUTBREAK_RAW))
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls, blanks, distinct values and longest text of every raw column."""
+    return quality.column_profile(
+        {
+            "recall_raw": read_table(spark, folder, RECALL_RAW),
+            "outbreak_raw": read_table(spark, folder, OUTBREAK_RAW),
+        }
+    )
