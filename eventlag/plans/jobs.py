@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlag.operators import matching, quality, staging, summaries
+from eventlag.operators import loads, matching, quality, staging, summaries, versions
 from eventlag.operators.keywords import load_dictionary
 from eventlag.plans.workspace import materialize
+from eventlag.sources import pages
 from eventlag.sources.tables import (
     OUTBREAK_RAW,
     PATHOGEN_KEYWORDS,
+    RECALL_PAGES,
     RECALL_RAW,
     read_table,
 )
@@ -158,3 +160,69 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
             "outbreak_raw": read_table(spark, folder, OUTBREAK_RAW),
         }
     )
+
+
+def _raw_recalls(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, RECALL_RAW)
+
+
+def _current(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.latest_versions(_raw_recalls(spark, folder))
+
+
+def _fetched(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.fetched_current(pages.page_records(read_table(spark, folder, RECALL_PAGES)))
+
+
+def recall_latest_version(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of each recall number across the raw loads."""
+    return _current(spark, folder)
+
+
+def recall_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of each recall with their validity intervals."""
+    return versions.change_history(_raw_recalls(spark, folder))
+
+
+def recall_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of a recall's classification between successive versions."""
+    return versions.restatements(versions.change_history(_raw_recalls(spark, folder)))
+
+
+def recall_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The current recall table after merging the latest fetch by recall number."""
+    return versions.merge_actions(_current(spark, folder), _fetched(spark, folder)).drop("action")
+
+
+def recall_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """New, changed, unchanged and absent recalls of the latest fetch, naming changed fields."""
+    return versions.snapshot_diff(_current(spark, folder), _fetched(spark, folder))
+
+
+def load_volume_by_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, exact repeats and new recall numbers per weekly load of both raw tables."""
+    return loads.load_volume(
+        {"recall_raw": _raw_recalls(spark, folder), "outbreak_raw": read_table(spark, folder, OUTBREAK_RAW)},
+        {"recall_raw": "recall_number", "outbreak_raw": None},
+    )
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Recalls that reached the raw table more than 60 days after initiation."""
+    return loads.late_arrivals(_raw_recalls(spark, folder))
+
+
+def stale_ongoing_recalls(spark: SparkSession, folder: str) -> DataFrame:
+    """Current recalls still ongoing more than 730 days after initiation."""
+    raw_recalls = _raw_recalls(spark, folder)
+    return loads.stale_ongoing(versions.latest_versions(raw_recalls), raw_recalls)
+
+
+def recall_termination_time(spark: SparkSession, folder: str) -> DataFrame:
+    """How long terminated food recalls stayed open, per classification."""
+    return loads.termination_time(_current(spark, folder))
+
+
+def classification_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from initiation to centre classification per initiation year."""
+    return loads.classification_delay(_current(spark, folder))
