@@ -9,8 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlag.operators import loads, matching, quality, staging, summaries, versions
-from eventlag.operators.keywords import load_dictionary
+from eventlag.operators import (
+    firms,
+    loads,
+    matching,
+    outbreaks,
+    quality,
+    recalls,
+    staging,
+    summaries,
+    versions,
+)
+from eventlag.operators.keywords import Dictionary, load_dictionary
 from eventlag.plans.workspace import materialize
 from eventlag.sources import pages
 from eventlag.sources.tables import (
@@ -226,3 +236,100 @@ def recall_termination_time(spark: SparkSession, folder: str) -> DataFrame:
 def classification_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Days from initiation to centre classification per initiation year."""
     return loads.classification_delay(_current(spark, folder))
+
+
+def _recalls_with_events(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stage_recalls(_raw_recalls(spark, folder), keep=("event_id",))
+
+
+def firm_name_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of each recalling firm with a shared key and display name."""
+    return firms.firm_names(_raw_recalls(spark, folder))
+
+
+def firm_recall_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Recalls, events, Class I recalls and date span per firm, spellings merged."""
+    return firms.firm_summary(_recalls_with_events(spark, folder), firms.firm_names(_raw_recalls(spark, folder)))
+
+
+def top_firms_by_recalls(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 firms with the most food recalls."""
+    return firms.top_firms(firm_recall_summary(spark, folder))
+
+
+def event_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, firms, date span and severity per recall event."""
+    return recalls.event_rollup(_recalls_with_events(spark, folder))
+
+
+def recalls_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Food recalls per initiation month and classification."""
+    return recalls.recalls_by_month(_recalls(spark, folder))
+
+
+def distribution_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Food recalls per US state named in the distribution pattern, plus nationwide."""
+    return recalls.distribution_states(_recalls(spark, folder))
+
+
+def keyword_tag_recalls(spark: SparkSession, folder: str) -> DataFrame:
+    """Recall keywords found in each staged recall's reason."""
+    return recalls.keyword_tag_recalls(_recalls(spark, folder), _dictionary(spark, folder))
+
+
+def keyword_ambiguity(spark: SparkSession, folder: str) -> DataFrame:
+    """Recalls whose reasons hold keywords of several pathogen categories."""
+    return recalls.keyword_ambiguity(_recalls(spark, folder), _dictionary(spark, folder))
+
+
+def dictionary_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Outbreaks and recalls each dictionary row tags."""
+    return recalls.dictionary_coverage(_outbreaks(spark, folder), _recalls(spark, folder), _dictionary(spark, folder))
+
+
+def keyword_tag_outbreaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each staged outbreak paired with the dictionary rows its etiology matches."""
+    return outbreaks.keyword_tag_outbreaks(_outbreaks(spark, folder), _dictionary(spark, folder))
+
+
+def outbreak_pathogens(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per pathogen listed in each staged outbreak."""
+    return outbreaks.outbreak_pathogens(_outbreaks(spark, folder))
+
+
+def outbreak_state_year_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Outbreaks, illnesses and deaths per state and year."""
+    return outbreaks.state_year_counts(_outbreaks(spark, folder))
+
+
+def outbreaks_by_year_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Outbreaks and illnesses per year and tagged pathogen category."""
+    return outbreaks.outbreaks_by_year_category(_outbreaks(spark, folder), _dictionary(spark, folder))
+
+
+def outbreak_severity_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Hospitalisation and death rates per tagged pathogen category."""
+    return outbreaks.severity_rates(_outbreaks(spark, folder), _dictionary(spark, folder))
+
+
+def untagged_etiologies(spark: SparkSession, folder: str) -> DataFrame:
+    """Etiology texts no dictionary keyword covers."""
+    return outbreaks.untagged_etiologies(_outbreaks(spark, folder), _dictionary(spark, folder))
+
+
+def _outbreaks_and_match(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Dictionary]:
+    staged = _outbreaks(spark, folder)
+    d = Dictionary(_dictionary(spark, folder))
+    return staged, matching.earliest_match(staged, _recalls(spark, folder), d), d
+
+
+def matched_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of keyword-tagged outbreaks per year that found a recall in the window."""
+    staged, matched, d = _outbreaks_and_match(spark, folder)
+    return outbreaks.matched_share_by_year(staged, matched, d)
+
+
+def unmatched_outbreaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tagged outbreaks that got no recall, with the reason."""
+    staged, matched, d = _outbreaks_and_match(spark, folder)
+    return outbreaks.unmatched_outbreaks(staged, matched, d)

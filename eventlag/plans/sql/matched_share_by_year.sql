@@ -1,0 +1,9 @@
+-- Share of keyword-tagged outbreaks per year with an earliest match (DuckDB).
+WITH tagged AS (
+    SELECT o.outbreak_id, o.outbreak_year FROM stg_outbreaks o
+    WHERE EXISTS (SELECT 1 FROM pathogen_keywords p WHERE contains(lower(o.pathogen_raw), lower(p.pathogen_keyword)))
+)
+SELECT t.outbreak_year, count(*)::BIGINT AS tagged_outbreaks, count(m.outbreak_id)::BIGINT AS matched_outbreaks,
+       count(m.outbreak_id) / count(*) AS matched_share
+FROM tagged t LEFT JOIN earliest_match m USING (outbreak_id)
+GROUP BY 1

@@ -1,0 +1,6 @@
+-- Tagged outbreaks without an earliest match, with the reason (DuckDB).
+SELECT o.outbreak_id, o.outbreak_date, o.pathogen_raw,
+       CASE WHEN o.outbreak_date IS NULL THEN 'no_date' ELSE 'no_recall_in_window' END AS reason
+FROM stg_outbreaks o
+WHERE EXISTS (SELECT 1 FROM pathogen_keywords p WHERE contains(lower(o.pathogen_raw), lower(p.pathogen_keyword)))
+  AND o.outbreak_id NOT IN (SELECT outbreak_id FROM earliest_match)
