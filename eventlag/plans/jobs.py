@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlag.operators import (
+    clusters,
+    estimates,
     firms,
     loads,
     matching,
+    models,
     outbreaks,
     quality,
     recalls,
@@ -333,3 +336,33 @@ def unmatched_outbreaks(spark: SparkSession, folder: str) -> DataFrame:
     """Tagged outbreaks that got no recall, with the reason."""
     staged, matched, d = _outbreaks_and_match(spark, folder)
     return outbreaks.unmatched_outbreaks(staged, matched, d)
+
+
+def lag_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile of lag per pathogen category."""
+    return estimates.lag_percentiles(_matched(spark, folder))
+
+
+def distinct_firms_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct firm names per recall year, with exact distinct recalls."""
+    return estimates.distinct_firms(_recalls(spark, folder))
+
+
+def lag_mean_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean lag per pathogen category from a 10% Bernoulli sample of matched outbreaks."""
+    return estimates.sampled_mean_lag(_matched(spark, folder))
+
+
+def shared_recall_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Outbreaks grouped into clusters linked through shared candidate recalls."""
+    return clusters.connected_clusters(match_candidates(spark, folder))
+
+
+def lag_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted days to recall for each matched outbreak, with a held-out share."""
+    return models.lag_model(_matched(spark, folder))
+
+
+def recall_reason_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Pathogen category predicted for recall reasons the keywords do not catch."""
+    return models.reason_classifier(_recalls(spark, folder), _dictionary(spark, folder))
