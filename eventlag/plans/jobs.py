@@ -13,6 +13,7 @@ from eventlag.operators import (
     clusters,
     estimates,
     firms,
+    incremental,
     loads,
     matching,
     models,
@@ -24,7 +25,7 @@ from eventlag.operators import (
     versions,
 )
 from eventlag.operators.keywords import Dictionary, load_dictionary
-from eventlag.plans.workspace import materialize
+from eventlag.plans.workspace import materialize, run_folder
 from eventlag.sources import pages
 from eventlag.sources.tables import (
     OUTBREAK_RAW,
@@ -366,3 +367,11 @@ def lag_model(spark: SparkSession, folder: str) -> DataFrame:
 def recall_reason_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Pathogen category predicted for recall reasons the keywords do not catch."""
     return models.reason_classifier(_recalls(spark, folder), _dictionary(spark, folder))
+
+
+def incremental_stage_recalls(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage raw recalls load by load into a persistent table and return the table."""
+    table = run_folder(spark, "incremental_stage_recalls")
+    raw_recalls = _raw_recalls(spark, folder)
+    incremental.stage_all_loads(raw_recalls, table)
+    return incremental.read_staged(spark, table)
