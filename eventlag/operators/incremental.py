@@ -27,17 +27,25 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def watermark(spark: SparkSession, table_path: str) -> int | None:
-    """Greatest load bound (epoch microseconds) of a completed run, or None."""
+def completed_runs(spark: SparkSession, table_path: str) -> dict[int, str]:
+    """Bound -> folder of every run that completed its write."""
     root, fs = _hadoop_fs(spark, table_path)
     if not fs.exists(root):
-        return None
-    bounds = []
+        return {}
+    runs = {}
+    path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith(PREFIX) and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            bounds.append(int(name[len(PREFIX):]))
-    return max(bounds) if bounds else None
+        bound = name[len(PREFIX):]
+        if name.startswith(PREFIX) and bound.isdigit() and fs.exists(path_cls(status.getPath(), "_SUCCESS")):
+            runs[int(bound)] = status.getPath().toString()
+    return runs
+
+
+def watermark(spark: SparkSession, table_path: str) -> int | None:
+    """Greatest load bound (epoch microseconds) of a completed run, or None."""
+    runs = completed_runs(spark, table_path)
+    return max(runs) if runs else None
 
 
 def stage_next_load(raw: DataFrame, table_path: str, whole: bool = False) -> int | None:
@@ -65,8 +73,11 @@ def stage_all_loads(raw: DataFrame, table_path: str) -> int:
 
 
 def read_staged(spark: SparkSession, table_path: str) -> DataFrame:
-    """The staged table: every completed run's rows."""
-    return spark.read.parquet(table_path).select(*STG_RECALL_COLUMNS)
+    """The staged table: the rows of every completed run (a stopped run is not read)."""
+    folders = [completed_runs(spark, table_path)[b] for b in sorted(completed_runs(spark, table_path))]
+    if not folders:
+        raise FileNotFoundError(f"no completed staging run under {table_path}")
+    return spark.read.parquet(*folders).select(*STG_RECALL_COLUMNS)
 
 
 def bound_time(bound: int) -> dt.datetime:
