@@ -132,3 +132,47 @@ def outbreak_raw_load(spark: SparkSession, folder: str) -> DataFrame:
     landing, _ = land_outbreaks(read_table(spark, folder, OUTBREAK_EXPORT), f"{root}/landing")
     load_raw_outbreaks(spark, landing, f"{root}/raw/cdc_outbreaks")
     return spark.read.parquet(f"{root}/raw/cdc_outbreaks")
+
+
+def _measure(df: DataFrame, step: str, measure: str) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("value")).select(
+        F.lit(step).alias("step"), F.lit(measure).alias("measure"), "value"
+    )
+
+
+def load_step_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows read, kept and written by each landing and raw-load step of run date
+    2026-08-03, from the recorded replies and exports in ``folder``. For the recall
+    landing, rows read are API replies and rows kept are the records taken from them."""
+    from eventlag.plans.workspace import run_folder
+
+    root = run_folder(spark, "load_step_counts")
+    replies = read_table(spark, folder, RECALL_PAGES)
+    lines = read_table(spark, folder, OUTBREAK_EXPORT)
+    recall_day, _ = land_recalls(replies, f"{root}/landing")
+    outbreak_day, _ = land_outbreaks(lines, f"{root}/landing")
+    load_raw_recalls(spark, recall_day, f"{root}/raw/fda_recalls")
+    load_raw_outbreaks(spark, outbreak_day, f"{root}/raw/cdc_outbreaks")
+    recall_snapshot = snapshots.read_json_snapshot(spark, recall_day, pages.RECORD_SCHEMA)
+    outbreak_snapshot = snapshots.read_csv_snapshot(spark, outbreak_day)
+    parsed = exports.parse_exports(lines)
+    parts = [
+        _measure(pages.pages_of_date(replies, DEFAULT_RUN_DATE), "land_recalls", "rows_read"),
+        _measure(recall_snapshot, "land_recalls", "rows_kept"),
+        _measure(recall_snapshot, "land_recalls", "rows_written"),
+        _measure(parsed, "land_outbreaks", "rows_read"),
+        _measure(parsed.where(F.col("primary_mode") == "Food"), "land_outbreaks", "rows_kept"),
+        _measure(outbreak_snapshot, "land_outbreaks", "rows_written"),
+        _measure(recall_snapshot, "raw_fda_recalls", "rows_read"),
+        _measure(recall_snapshot, "raw_fda_recalls", "rows_kept"),
+        _measure(spark.read.parquet(f"{root}/raw/fda_recalls"), "raw_fda_recalls", "rows_written"),
+        _measure(outbreak_snapshot, "raw_cdc_outbreaks", "rows_read"),
+        _measure(outbreak_snapshot, "raw_cdc_outbreaks", "rows_kept"),
+        _measure(spark.read.parquet(f"{root}/raw/cdc_outbreaks"), "raw_cdc_outbreaks", "rows_written"),
+    ]
+    long_form = parts[0]
+    for p in parts[1:]:
+        long_form = long_form.unionByName(p)
+    return long_form.groupBy("step").agg(
+        *[F.max(F.when(F.col("measure") == m, F.col("value"))).cast("long").alias(m) for m in ("rows_read", "rows_kept", "rows_written")]
+    )

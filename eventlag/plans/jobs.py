@@ -8,6 +8,7 @@ lazy DataFrame; nothing runs until the caller writes or collects it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlag.operators import (
     clusters,
@@ -375,3 +376,14 @@ def incremental_stage_recalls(spark: SparkSession, folder: str) -> DataFrame:
     raw_recalls = _raw_recalls(spark, folder)
     incremental.stage_all_loads(raw_recalls, table)
     return incremental.read_staged(spark, table)
+
+
+def quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows set aside per raw table and reason by the two quarantine steps."""
+    recall_side = quality.reason_counts(quality.recall_quarantine(_raw_recalls(spark, folder)))
+    outbreak_side = quality.reason_counts(quality.outbreak_quarantine(read_table(spark, folder, OUTBREAK_RAW)))
+    return (
+        recall_side.select(F.lit("recall_raw").alias("table_name"), "reason", "rows")
+        .unionByName(outbreak_side.select(F.lit("outbreak_raw").alias("table_name"), "reason", "rows"))
+        .orderBy("table_name", "reason")
+    )
