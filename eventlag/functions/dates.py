@@ -15,7 +15,7 @@ def parse_compact_date(text: Column | str) -> Column:
     give NULL instead of failing the job.
     """
     c = F.col(text) if isinstance(text, str) else text
-    eight_digits = (F.length(c) == 8) & c.rlike("^[0-9]{8}$")
+    eight_digits = (F.length(c) == 8) & (F.translate(c, "0123456789", "") == F.lit(""))
     return F.when(eight_digits, F.try_to_date(c, "yyyyMMdd"))
 
 

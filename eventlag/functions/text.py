@@ -72,7 +72,11 @@ def nulls_last_key(*cols: Column | str) -> Column:
 
     Struct comparison puts NULL fields first, so each value is preceded by its
     NULL flag. Use it with ``min``/``max``/``min_by`` for one-pass top-1 picks.
+    Column names (dotted for struct fields) are written into one SQL expression.
     """
+    if all(isinstance(c, str) for c in cols):
+        parts = ", ".join(f"'n{i}', {c} IS NULL, 'v{i}', {c}" for i, c in enumerate(cols))
+        return F.expr(f"named_struct({parts})")
     fields = []
     for i, c in enumerate(cols):
         cc = _col(c)

@@ -81,20 +81,28 @@ def distinct_keywords(dictionary: DataFrame | Dictionary, keyword_col: str) -> D
     return Dictionary(d.df.select(keyword_col).distinct())
 
 
+def sql_string(value: str) -> str:
+    """``value`` as a Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _tag_inline(rows: DataFrame, text_col: str, dict_rows: list[dict], cols: list[str]) -> DataFrame:
-    text = F.lower(F.col(text_col))
+    """Tag with the dictionary written into one SQL expression (parsed once)."""
+    text = f"lower(`{text_col.replace('`', '``')}`)"
     hits = []
     for r in dict_rows:
         kw = r[cols[0]]
         if kw is None:
             continue
-        entry = F.struct(*[F.lit(r[c]).cast("string").alias(c) for c in cols])
-        hits.append(F.when(F.contains(text, F.lower(F.lit(kw))), entry))
+        fields = ", ".join(
+            f"{sql_string(c)}, " + ("CAST(NULL AS STRING)" if r[c] is None else sql_string(r[c])) for c in cols
+        )
+        hits.append(f"CASE WHEN contains({text}, lower({sql_string(kw)})) THEN named_struct({fields}) END")
     if not hits:
         return rows.where(F.lit(False)).select(
             "*", *[F.lit(None).cast("string").alias(c) for c in cols]
         )
-    found = F.explode(F.array_compact(F.array(*hits))).alias("__hit")
+    found = F.expr(f"explode(array_compact(array({', '.join(hits)})))").alias("__hit")
     return rows.select("*", found).select(
         *[F.col(f"`{c}`") for c in rows.columns], *[F.col(f"__hit.{c}").alias(c) for c in cols]
     )

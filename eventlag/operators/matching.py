@@ -87,28 +87,25 @@ def next_recall_per_probe(
         "product_description",
         "reason_for_recall",
     )
-    day_best = recall_tags.groupBy("fda_keyword", "recall_initiation_date").agg(
-        F.min(
-            F.struct(
-                nulls_last_key("recall_number", *RECALL_TIEBREAK).alias("key"),
-                payload.alias("recall"),
-            )
-        )["recall"].alias("recall")
-    )
-    recall_type = day_best.schema["recall"].dataType
-    events = day_best.select(
+    recall_type = recall_tags.select(payload.alias("p")).schema["p"].dataType
+    key_type = recall_tags.select(nulls_last_key("recall_number", *RECALL_TIEBREAK).alias("k")).schema["k"].dataType
+    entry_type = f"struct<key: {key_type.simpleString()}, recall: {recall_type.simpleString()}>"
+    # Recall rows and probe rows go through one aggregation: the best recall per
+    # (keyword, day), and one row per distinct probe (keyword, outbreak date).
+    rows = recall_tags.select(
         "fda_keyword",
         F.col("recall_initiation_date").alias("__day"),
         F.lit(0).alias("__probe"),
-        "recall",
+        F.struct(nulls_last_key("recall_number", *RECALL_TIEBREAK).alias("key"), payload.alias("recall")).alias("e"),
     ).unionByName(
         probes.select(
             "fda_keyword",
             F.col("outbreak_date").alias("__day"),
             F.lit(1).alias("__probe"),
-            F.lit(None).cast(recall_type).alias("recall"),
+            F.lit(None).cast(entry_type).alias("e"),
         )
     )
+    events = rows.groupBy("fda_keyword", "__day", "__probe").agg(F.min("e")["recall"].alias("recall"))
     # Latest day first; on one day the recall row precedes the probe, so the running
     # last non-NULL recall seen is the one on the nearest day at or after the probe.
     ahead = (
