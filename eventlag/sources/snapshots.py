@@ -61,9 +61,21 @@ def land_csv(rows: DataFrame, folder: str, allow_empty: bool = False) -> int:
     return n
 
 
-def read_json_snapshot(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """One day's JSON Lines snapshot with an explicit schema (fields picked by name)."""
-    return spark.read.schema(schema).json(folder)
+def read_json_snapshot(
+    spark: SparkSession, folder: str, schema: T.StructType, layout: str = "lines"
+) -> DataFrame:
+    """One day's JSON snapshot with an explicit schema (fields picked by name).
+
+    ``layout`` is ``"lines"`` (one record per line, as this package lands them) or
+    ``"array"`` (each file one JSON array of records, possibly indented). The layout is
+    an argument, not a guess: reading an array file line by line yields empty rows, and
+    reading JSON Lines as one document keeps only the first record.
+    """
+    if layout == "lines":
+        return spark.read.schema(schema).json(folder)
+    if layout == "array":
+        return spark.read.schema(schema).option("multiLine", "true").json(folder)
+    raise ValueError(f"unknown JSON layout {layout!r}")
 
 
 def read_csv_snapshot(spark: SparkSession, folder: str) -> DataFrame:

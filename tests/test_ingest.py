@@ -145,3 +145,37 @@ def test_snapshot_rerun_replaces_only_its_day_and_refuses_empty(spark):
     with pytest.raises(snapshots.EmptySnapshotError):
         raw.replace_table(df.limit(0), table)
     assert spark.read.parquet(table).count() == 2
+
+
+def test_api_source_reads_pages_on_executors(spark, mid_dir):
+    from eventlag.sources.api import read_recall_api
+
+    folder = tempfile.mkdtemp(prefix="pages-")
+    taken = pages.taken_pages(spark.read.parquet(f"{mid_dir}/recall_pages.parquet"))
+    first = taken.select("query_skip", "request_id").collect()
+    bodies = {
+        r.request_id: r.body for r in spark.read.parquet(f"{mid_dir}/recall_pages.parquet").select("request_id", "body").collect()
+    }
+    for r in first:
+        with open(os.path.join(folder, f"{r.query_skip}.json"), "w", encoding="utf-8") as fh:
+            fh.write(bodies[r.request_id])
+    got = read_recall_api(spark, pages_dir=folder, pages_per_partition="2")
+    want = ingest.recall_page_ingest(spark, mid_dir).drop("fetch_id")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    # An empty page ends the walk even when later pages exist.
+    with open(os.path.join(folder, "100.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"meta": {"results": {"total": 600}}, "results": []}')
+    assert {r.query_skip for r in read_recall_api(spark, pages_dir=folder).collect()} == {0}
+
+
+def test_json_snapshot_layouts(spark):
+    folder = tempfile.mkdtemp(prefix="json-array-")
+    # Made-up records in one indented JSON array, as a single-machine loader lands them.
+    records = [{"recall_number": "F-1", "state": ""}, {"recall_number": "F-2", "city": "Ashton", "extra": 1}]
+    with open(os.path.join(folder, "recalls.json"), "w", encoding="utf-8") as fh:
+        json.dump(records, fh, indent=2)
+    got = snapshots.read_json_snapshot(spark, folder, pages.RECORD_SCHEMA, layout="array")
+    rows = sorted((r.recall_number, r.state, r.city) for r in got.collect())
+    assert rows == [("F-1", "", None), ("F-2", None, "Ashton")]
+    with pytest.raises(ValueError):
+        snapshots.read_json_snapshot(spark, folder, pages.RECORD_SCHEMA, layout="guess")
