@@ -1,0 +1,9 @@
+-- Illness-weighted mean lag per pathogen category (DuckDB).
+WITH w AS (
+    SELECT pathogen_category, count(*)::BIGINT AS outbreaks, sum(illnesses)::BIGINT AS illnesses,
+           sum(illnesses::HUGEINT * days_to_recall) AS s
+    FROM earliest_match WHERE illnesses > 0 GROUP BY 1
+)
+SELECT pathogen_category, outbreaks, illnesses,
+       sign(s) * ((20 * abs(s) + illnesses) // (2 * illnesses)) / 10.0 AS weighted_avg_days
+FROM w

@@ -1,0 +1,6 @@
+-- Mean and median lag before 2011, 2011 to 2017 and from 2018 (DuckDB).
+SELECT CASE WHEN outbreak_year < 2011 THEN 'before_2011' WHEN outbreak_year < 2018 THEN '2011_to_2017'
+            ELSE 'from_2018' END AS era,
+       count(*)::BIGINT AS matched_outbreaks,
+       sign(sum(days_to_recall)) * ((20 * abs(sum(days_to_recall))::HUGEINT + count(*)) // (2 * count(*))) / 10.0 AS avg_days_to_recall, median(days_to_recall)::DOUBLE AS median_days_to_recall
+FROM earliest_match GROUP BY 1

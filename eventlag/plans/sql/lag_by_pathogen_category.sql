@@ -1,0 +1,4 @@
+-- Mean and median lag per pathogen category (DuckDB).
+SELECT pathogen_category, count(*)::BIGINT AS matched_outbreaks,
+       sign(sum(days_to_recall)) * ((20 * abs(sum(days_to_recall))::HUGEINT + count(*)) // (2 * count(*))) / 10.0 AS avg_days_to_recall, median(days_to_recall)::DOUBLE AS median_days_to_recall
+FROM earliest_match GROUP BY 1

@@ -1,0 +1,5 @@
+-- Lag per pathogen category and outbreak year (DuckDB).
+SELECT pathogen_category, outbreak_year, count(*)::BIGINT AS matched_outbreaks,
+       sign(sum(days_to_recall)) * ((20 * abs(sum(days_to_recall))::HUGEINT + count(*)) // (2 * count(*))) / 10.0 AS avg_days_to_recall, median(days_to_recall)::DOUBLE AS median_days_to_recall,
+       sum(illnesses)::BIGINT AS total_illnesses
+FROM earliest_match GROUP BY 1, 2

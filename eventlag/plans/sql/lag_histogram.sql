@@ -1,0 +1,8 @@
+-- Matched outbreaks per ten-day lag bin with cumulative share (DuckDB).
+WITH b AS (
+    SELECT (days_to_recall // 10 * 10)::INTEGER AS bin_start, count(*)::BIGINT AS matched_outbreaks
+    FROM earliest_match GROUP BY 1
+)
+SELECT bin_start, matched_outbreaks,
+       sum(matched_outbreaks) OVER (ORDER BY bin_start) / sum(matched_outbreaks) OVER () AS cumulative_share
+FROM b

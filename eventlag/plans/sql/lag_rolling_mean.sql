@@ -1,0 +1,12 @@
+-- Yearly counts and the trailing three-year exact mean lag (DuckDB).
+WITH y AS (
+    SELECT outbreak_year, count(*)::BIGINT AS n, sum(days_to_recall)::HUGEINT AS s FROM earliest_match GROUP BY 1
+), r AS (
+    SELECT outbreak_year, n,
+           sum(n) OVER (ORDER BY outbreak_year RANGE BETWEEN 2 PRECEDING AND CURRENT ROW) AS rn,
+           sum(s) OVER (ORDER BY outbreak_year RANGE BETWEEN 2 PRECEDING AND CURRENT ROW) AS rs
+    FROM y
+)
+SELECT outbreak_year, n AS matched_outbreaks, rn::BIGINT AS rolling_matched,
+       sign(rs) * ((20 * abs(rs) + rn) // (2 * rn)) / 10.0 AS rolling_avg_days
+FROM r

@@ -1,0 +1,7 @@
+-- Least-squares slope of lag on outbreak year per pathogen category (DuckDB).
+SELECT pathogen_category, count(*)::BIGINT AS n,
+       CASE WHEN count(*) * sum(outbreak_year::HUGEINT * outbreak_year) - sum(outbreak_year)::HUGEINT * sum(outbreak_year) <> 0
+            THEN (count(*) * sum(outbreak_year::HUGEINT * days_to_recall) - sum(outbreak_year)::HUGEINT * sum(days_to_recall))::DOUBLE
+                 / (count(*) * sum(outbreak_year::HUGEINT * outbreak_year) - sum(outbreak_year)::HUGEINT * sum(outbreak_year))::DOUBLE
+       END AS slope_days_per_year
+FROM earliest_match GROUP BY 1

@@ -1,0 +1,4 @@
+-- Outbreaks won per recall with their span (DuckDB).
+SELECT recall_number, count(*)::BIGINT AS outbreaks_won, min(outbreak_date) AS first_outbreak_date,
+       max(outbreak_date) AS last_outbreak_date, min(days_to_recall) AS min_days, max(days_to_recall) AS max_days
+FROM earliest_match GROUP BY 1

@@ -1,0 +1,11 @@
+-- The two food categories with the longest exact mean lag (DuckDB).
+WITH c AS (
+    SELECT coalesce(food_category, 'Unknown') AS food_category, count(*)::BIGINT AS n,
+           sum(days_to_recall)::HUGEINT AS s
+    FROM earliest_match GROUP BY 1
+)
+SELECT rank::INTEGER AS rank, food_category, matched_outbreaks, avg_days_to_recall FROM (
+    SELECT row_number() OVER (ORDER BY s::DOUBLE / n DESC, food_category) AS rank, food_category,
+           n AS matched_outbreaks, sign(s) * ((20 * abs(s) + n) // (2 * n)) / 10.0 AS avg_days_to_recall
+    FROM c
+) WHERE rank <= 2
