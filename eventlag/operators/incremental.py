@@ -4,8 +4,9 @@ The staged table is a folder of run folders, ``load_hi=<micros>``, each holding
 staged rows of the raw rows whose load time is above the previous run's bound and at
 most its own. The greatest completed bound is the watermark, read from the folder names,
 so it needs no separate bookkeeping that could disagree with the data. A run that stops
-half-way left no completed folder; rerunning it overwrites the same folder, so rows are
-neither lost nor repeated.
+half-way left no complete version in its folder; rerunning it writes a new version of
+the same bound and readers take one complete version per bound, so rows are neither
+lost nor repeated.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlag.operators.staging import stage_recalls
+from eventlag.sources import versioned
 from eventlag.schemas import STG_RECALL_COLUMNS
 
 PREFIX = "load_hi="
@@ -28,17 +30,18 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def completed_runs(spark: SparkSession, table_path: str) -> dict[int, str]:
-    """Bound -> folder of every run that completed its write."""
+    """Bound -> current complete version folder of every run that finished."""
     root, fs = _hadoop_fs(spark, table_path)
     if not fs.exists(root):
         return {}
     runs = {}
-    path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         bound = name[len(PREFIX):]
-        if name.startswith(PREFIX) and bound.isdigit() and fs.exists(path_cls(status.getPath(), "_SUCCESS")):
-            runs[int(bound)] = status.getPath().toString()
+        if name.startswith(PREFIX) and bound.isdigit():
+            current = versioned.latest(spark, status.getPath().toString())
+            if current is not None:
+                runs[int(bound)] = current
     return runs
 
 
@@ -60,7 +63,7 @@ def stage_next_load(raw: DataFrame, table_path: str, whole: bool = False) -> int
     if bound is None:
         return None
     batch = newer.where(micros <= F.lit(bound))
-    stage_recalls(batch).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{PREFIX}{bound}")
+    versioned.write_parquet(stage_recalls(batch), f"{table_path.rstrip('/')}/{PREFIX}{bound}")
     return int(bound)
 
 
@@ -74,7 +77,8 @@ def stage_all_loads(raw: DataFrame, table_path: str) -> int:
 
 def read_staged(spark: SparkSession, table_path: str) -> DataFrame:
     """The staged table: the rows of every completed run (a stopped run is not read)."""
-    folders = [completed_runs(spark, table_path)[b] for b in sorted(completed_runs(spark, table_path))]
+    runs = completed_runs(spark, table_path)
+    folders = [runs[b] for b in sorted(runs)]
     if not folders:
         raise FileNotFoundError(f"no completed staging run under {table_path}")
     return spark.read.parquet(*folders).select(*STG_RECALL_COLUMNS)

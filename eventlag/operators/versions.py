@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlag.functions import nulls_last_key
 from eventlag.schemas import RECALL_FIELDS
+from eventlag.sources import versioned
 from eventlag.sources.raw import DEFAULT_RUN_TS, timestamp_literal
 
 
@@ -158,36 +159,57 @@ def bucket_of(recall_number: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(recall_number), F.lit(buckets)).cast("int")
 
 
-def write_current_table(current: DataFrame, path: str, buckets: int = 64) -> None:
-    """Store the current recall table partitioned by recall-number bucket."""
+def write_current_table(current: DataFrame, path: str, buckets: int = 64) -> str:
+    """Store the current recall table as a new version, partitioned by recall-number bucket."""
+    folder = versioned.new_version(path)
     current.withColumn("bucket", bucket_of(F.col("recall_number"), buckets)).write.mode(
-        "overwrite"
-    ).partitionBy("bucket").parquet(path)
+        "errorifexists"
+    ).partitionBy("bucket").parquet(folder)
+    return folder
+
+
+def _bucket_folders(spark, path: str) -> dict[int, str]:
+    """Bucket -> folder of the newest complete version that holds that bucket."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found: dict[int, str] = {}
+    for folder in versioned.versions(spark, path):
+        p = jvm.org.apache.hadoop.fs.Path(folder)
+        for status in p.getFileSystem(conf).listStatus(p):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("bucket="):
+                found[int(name[len("bucket="):])] = status.getPath().toString()
+    return found
+
+
+def read_current_table(spark, path: str) -> DataFrame:
+    """The current recall table: each bucket from the newest version that rewrote it."""
+    folders = _bucket_folders(spark, path)
+    if not folders:
+        raise FileNotFoundError(f"no current recall table under {path}")
+    return spark.read.parquet(*[folders[b] for b in sorted(folders)]).select(*RECALL_FIELDS, "ingested_at")
 
 
 def upsert_into(path: str, fetched: DataFrame, run_ts: str = DEFAULT_RUN_TS, buckets: int = 64) -> dict[str, int]:
     """Merge ``fetched`` into the bucketed current table at ``path`` in place.
 
-    Only the buckets holding an inserted or replaced recall are rewritten (dynamic
-    partition overwrite); the rest of the table is not touched, and a rerun with the
-    same fetch finds nothing to change and writes nothing. Returns the action counts.
+    Only the buckets holding an inserted or replaced recall are written, as a new
+    version of just those buckets; readers take each bucket from the newest version
+    that holds it, so the rest of the table is not touched. A rerun with the same fetch
+    finds nothing to change and writes nothing. Returns the action counts.
     """
     spark = fetched.sparkSession
-    table = spark.read.parquet(path)
-    merged = merge_actions(table.drop("bucket"), fetched, run_ts).withColumn(
+    table = read_current_table(spark, path)
+    merged = merge_actions(table, fetched, run_ts).withColumn(
         "bucket", bucket_of(F.col("recall_number"), buckets)
     )
-    # Materialised so the write below reads a fixed result, not the table it replaces.
+    # Materialised so the counts and the write below see one fixed result.
     merged = merged.checkpoint(eager=True)
     counts = {r["action"]: r["n"] for r in merged.groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect()}
-    touched = merged.where(F.col("action") != "kept").select("bucket").distinct()
-    rewrite = merged.join(touched, "bucket", "left_semi").drop("action")
     if counts.get("inserted", 0) + counts.get("replaced", 0) > 0:
-        (
-            rewrite.select(*RECALL_FIELDS, "ingested_at", "bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(path)
-        )
+        touched = merged.where(F.col("action") != "kept").select("bucket").distinct()
+        rewrite = merged.join(touched, "bucket", "left_semi").drop("action")
+        rewrite.select(*RECALL_FIELDS, "ingested_at", "bucket").write.mode("errorifexists").partitionBy(
+            "bucket"
+        ).parquet(versioned.new_version(path))
     return {k: counts.get(k, 0) for k in ("inserted", "replaced", "kept")}

@@ -121,7 +121,7 @@ def recall_raw_load(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "recall_raw_load")
     landing, _ = land_recalls(read_table(spark, folder, RECALL_PAGES), f"{root}/landing")
     load_raw_recalls(spark, landing, f"{root}/raw/fda_recalls")
-    return spark.read.parquet(f"{root}/raw/fda_recalls")
+    return raw.read_raw(spark, f"{root}/raw/fda_recalls")
 
 
 def outbreak_raw_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +131,7 @@ def outbreak_raw_load(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "outbreak_raw_load")
     landing, _ = land_outbreaks(read_table(spark, folder, OUTBREAK_EXPORT), f"{root}/landing")
     load_raw_outbreaks(spark, landing, f"{root}/raw/cdc_outbreaks")
-    return spark.read.parquet(f"{root}/raw/cdc_outbreaks")
+    return raw.read_raw(spark, f"{root}/raw/cdc_outbreaks")
 
 
 def _measure(df: DataFrame, step: str, measure: str) -> DataFrame:
@@ -165,10 +165,10 @@ def load_step_counts(spark: SparkSession, folder: str) -> DataFrame:
         _measure(outbreak_snapshot, "land_outbreaks", "rows_written"),
         _measure(recall_snapshot, "raw_fda_recalls", "rows_read"),
         _measure(recall_snapshot, "raw_fda_recalls", "rows_kept"),
-        _measure(spark.read.parquet(f"{root}/raw/fda_recalls"), "raw_fda_recalls", "rows_written"),
+        _measure(raw.read_raw(spark, f"{root}/raw/fda_recalls"), "raw_fda_recalls", "rows_written"),
         _measure(outbreak_snapshot, "raw_cdc_outbreaks", "rows_read"),
         _measure(outbreak_snapshot, "raw_cdc_outbreaks", "rows_kept"),
-        _measure(spark.read.parquet(f"{root}/raw/cdc_outbreaks"), "raw_cdc_outbreaks", "rows_written"),
+        _measure(raw.read_raw(spark, f"{root}/raw/cdc_outbreaks"), "raw_cdc_outbreaks", "rows_written"),
     ]
     long_form = parts[0]
     for p in parts[1:]:

@@ -2,9 +2,9 @@
 
 Steps run in order and each writes its own folder under ``root``: land both
 snapshots, replace the raw tables and the dictionary, stage, check, match once, build
-the marts. A step whose folder already holds a completed write is skipped, so a
-restarted run resumes after the last completed step, and rewriting a step replaces its
-output rather than adding to it. Staged and matched layers are published as views and
+the marts. A step whose folder already holds a complete version is skipped, so a
+restarted run resumes after the last completed step; an interrupted step left no
+complete version and simply runs again, so nothing is counted twice. Staged and matched layers are published as views and
 marts as tables, one database per layer.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from eventlag.operators import matching, quality, staging, summaries
 from eventlag.operators.keywords import load_dictionary
 from eventlag.plans import ingest
-from eventlag.sources import raw
+from eventlag.sources import raw, versioned
 from eventlag.sources.tables import OUTBREAK_EXPORT, PATHOGEN_KEYWORDS, RECALL_PAGES, read_table
 
 MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -42,25 +42,24 @@ RELATIONS = {
 
 
 def _done(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    """A step is done when its folder holds a complete version."""
+    return versioned.latest(spark, path) is not None
 
 
 def _parquet_step(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> None:
     if not _done(spark, path):
-        build().write.mode("overwrite").parquet(path)
+        versioned.write_parquet(build(), path)
 
 
 def _publish(spark: SparkSession, root: str, name: str, path: str) -> None:
     layer, kind = RELATIONS[name]
+    current = versioned.require_latest(spark, path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{root}/catalog/{layer}'")
     if kind == "view":
-        spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{path}`")
+        spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{current}`")
     else:
         spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-        spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{current}'")
 
 
 def run_refresh(
@@ -99,7 +98,9 @@ def run_refresh(
     if not _done(spark, paths["pathogen_mapping"]):
         raw.replace_table(load_dictionary(dictionary), paths["pathogen_mapping"])
 
-    read = spark.read.parquet
+    def read(path: str) -> DataFrame:
+        return versioned.read_parquet(spark, path)
+
     _parquet_step(spark, paths["stg_fda_recalls"], lambda: staging.stage_recalls(read(paths["raw_fda_recalls"])))
     _parquet_step(
         spark, paths["stg_cdc_outbreaks"], lambda: staging.stage_outbreaks(read(paths["raw_cdc_outbreaks"]))
@@ -148,4 +149,4 @@ def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_results(spark: SparkSession, root: str) -> DataFrame:
     """The quality report a refresh under ``root`` stored."""
-    return spark.read.parquet(os.path.join(root, "checks", "quality_report"))
+    return versioned.read_parquet(spark, os.path.join(root, "checks", "quality_report"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlag.functions import missing_to_null
 from eventlag.schemas import OUTBREAK_HEADERS, OUTBREAK_FIELDS, RECALL_FIELDS
+from eventlag.sources import versioned
 from eventlag.sources.snapshots import EmptySnapshotError
 
 DEFAULT_RUN_TS = "2026-08-03 12:00:00"
@@ -53,12 +54,18 @@ def raw_outbreaks(snapshot: DataFrame, run_ts: str = DEFAULT_RUN_TS) -> DataFram
 def replace_table(rows: DataFrame, path: str, allow_empty: bool = False) -> dict[str, int]:
     """Make the Parquet table at ``path`` hold exactly ``rows``, creating it if absent.
 
-    Never appends. An empty input raises ``EmptySnapshotError`` and keeps the old rows.
+    The rows become the table's new current version; nothing is appended to the old
+    one. An empty input raises ``EmptySnapshotError`` and keeps the old rows current.
     Returns rows read and written.
     """
     n = rows.count()
     if n == 0 and not allow_empty:
         raise EmptySnapshotError(f"refusing to replace {path} with an empty load")
-    rows.write.mode("overwrite").parquet(path)
-    written = rows.sparkSession.read.parquet(path).count()
+    folder = versioned.write_parquet(rows, path)
+    written = rows.sparkSession.read.parquet(folder).count()
     return {"rows_read": n, "rows_written": written}
+
+
+def read_raw(spark, path: str) -> DataFrame:
+    """The current rows of a raw table written by ``replace_table``."""
+    return versioned.read_parquet(spark, path)

@@ -1,7 +1,8 @@
 """Dated snapshots: one folder per source, entity and day, replaced on a rerun.
 
-The layout is ``<root>/<source>/<entity>/YYYY/MM/DD/``. Writing overwrites that day's
-folder only, so other days stay untouched, and a reader opens exactly one day.
+The layout is ``<root>/<source>/<entity>/YYYY/MM/DD/``. A rerun writes a new version of
+that day only (see ``eventlag.sources.versioned``), so other days stay untouched, and a
+reader opens exactly one day's current version.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from eventlag.sources import versioned
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -38,26 +41,25 @@ def day_folder(root: str, source: str, entity: str, run_date: str) -> str:
 
 
 def land_json(records: DataFrame, folder: str, allow_empty: bool = False) -> int:
-    """Write ``records`` as JSON Lines into ``folder``, replacing it; returns the row count.
+    """Write ``records`` as JSON Lines as the new version of ``folder``; returns the count.
 
-    An empty input raises ``EmptySnapshotError`` and leaves the folder as it was.
+    An empty input raises ``EmptySnapshotError`` and the day keeps its current version.
     """
     n = records.count()
     if n == 0 and not allow_empty:
         raise EmptySnapshotError(f"no records to land in {folder}")
-    records.write.mode("overwrite").json(folder)
+    records.write.mode("errorifexists").json(versioned.new_version(folder))
     return n
 
 
 def land_csv(rows: DataFrame, folder: str, allow_empty: bool = False) -> int:
-    """Write ``rows`` as CSV with a header into ``folder``, replacing it; returns the count.
-
-    Quotes are doubled and edge spaces kept, so the file reads back to the same texts.
-    """
+    """Write ``rows`` as CSV with a header as the new version of ``folder``; returns the
+    count. Quotes are doubled and edge spaces kept, so the file reads back to the same
+    texts. An empty input is refused as for JSON."""
     n = rows.count()
     if n == 0 and not allow_empty:
         raise EmptySnapshotError(f"no rows to land in {folder}")
-    rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(folder)
+    rows.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(versioned.new_version(folder))
     return n
 
 
@@ -71,13 +73,15 @@ def read_json_snapshot(
     an argument, not a guess: reading an array file line by line yields empty rows, and
     reading JSON Lines as one document keeps only the first record.
     """
-    if layout == "lines":
-        return spark.read.schema(schema).json(folder)
+    if layout not in ("lines", "array"):
+        raise ValueError(f"unknown JSON layout {layout!r}")
+    current = versioned.latest(spark, folder) or folder
+    reader = spark.read.schema(schema)
     if layout == "array":
-        return spark.read.schema(schema).option("multiLine", "true").json(folder)
-    raise ValueError(f"unknown JSON layout {layout!r}")
+        reader = reader.option("multiLine", "true")
+    return reader.json(current)
 
 
 def read_csv_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """One day's CSV snapshot, every column a string, columns named by the header."""
-    return spark.read.options(**CSV_READ_OPTIONS).csv(folder)
+    """One day's current CSV snapshot, every column a string, columns named by the header."""
+    return spark.read.options(**CSV_READ_OPTIONS).csv(versioned.require_latest(spark, folder))

@@ -5,12 +5,14 @@ tagged with the recall keywords its reason holds, and band-joined to the static
 outbreaks on (keyword, 181-day bucket). A streaming ``min`` per outbreak over the match
 ranking keeps the best candidate seen so far in the state store; every micro-batch
 emits only the outbreaks whose best match changed, appended to an update log under
-the batch id (a replayed batch overwrites its own entry). The current match table is
-the best logged row per outbreak.
+the batch id. A replayed batch logs the same rows again, which cannot change the
+result: the current match table is the best logged row per outbreak.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -75,7 +77,8 @@ def start(
     best = best_per_outbreak(candidate_stream(recalls, outbreaks, d))
 
     def log(batch: DataFrame, batch_id: int) -> None:
-        batch.select("best.k", "best.m").write.mode("overwrite").parquet(f"{out}/batch={batch_id:012d}")
+        folder = f"{out}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        batch.select("best.k", "best.m").write.mode("errorifexists").parquet(folder)
 
     writer = (
         best.writeStream.outputMode("update").foreachBatch(log).option("checkpointLocation", checkpoint)
@@ -85,7 +88,7 @@ def start(
 
 def result(spark: SparkSession, out: str) -> DataFrame:
     """The current match table: the best logged match per outbreak."""
-    logged = spark.read.parquet(out)
+    logged = spark.read.option("recursiveFileLookup", "true").parquet(out)
     best = logged.groupBy(F.col("m.outbreak_id").alias("outbreak_id")).agg(
         F.min(F.struct("k", "m")).alias("b")
     )

@@ -3,8 +3,8 @@
 Windows are 7 days long and tumble from a fixed start. Two streaming aggregations
 share the source: rows per (window, classification), and distinct recall numbers via a
 de-duplicated stream counted per group. Both emit the whole, small table of groups at
-every micro-batch, overwriting their output, so a replayed batch rewrites the same
-answer. No row is dropped as late.
+every micro-batch as a new version of their output, so a replayed batch writes the
+same answer again and readers take the newest. No row is dropped as late.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlag.sources import versioned
 from eventlag.sources.raw import timestamp_literal
 from eventlag.streaming.common import raw_recall_stream, with_trigger
 
@@ -27,9 +28,9 @@ def window_start(ts: Column, origin: str = WINDOW_ORIGIN) -> Column:
     return F.timestamp_micros(base + F.floor(offset / WEEK_MICROS).cast("long") * WEEK_MICROS)
 
 
-def _overwrite(path: str):
+def _new_version(path: str):
     def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        versioned.write_parquet(batch, path)
 
     return write
 
@@ -51,7 +52,7 @@ def start(
     for name, df in (("rows", rows), ("numbers", numbers)):
         writer = (
             df.writeStream.outputMode("complete")
-            .foreachBatch(_overwrite(f"{out}/{name}"))
+            .foreachBatch(_new_version(f"{out}/{name}"))
             .option("checkpointLocation", f"{checkpoint}/{name}")
         )
         queries.append(with_trigger(writer, available_now).start())
@@ -59,8 +60,8 @@ def start(
 
 
 def result(spark: SparkSession, out: str) -> DataFrame:
-    rows = spark.read.parquet(f"{out}/rows").alias("r")
-    numbers = spark.read.parquet(f"{out}/numbers").alias("n")
+    rows = versioned.read_parquet(spark, f"{out}/rows").alias("r")
+    numbers = versioned.read_parquet(spark, f"{out}/numbers").alias("n")
     cond = (F.col("r.window_start") == F.col("n.window_start")) & F.col("r.classification").eqNullSafe(
         F.col("n.classification")
     )

@@ -135,16 +135,19 @@ def test_snapshot_rerun_replaces_only_its_day_and_refuses_empty(spark):
     snapshots.land_json(df, day1)
     snapshots.land_json(df, day2)
     snapshots.land_json(df.limit(1), day1)
-    assert spark.read.json(day1).count() == 1
-    assert spark.read.json(day2).count() == 2
+    schema = "recall_number string"
+    assert snapshots.read_json_snapshot(spark, day1, schema).count() == 1
+    assert snapshots.read_json_snapshot(spark, day2, schema).count() == 2
     with pytest.raises(snapshots.EmptySnapshotError):
         snapshots.land_json(df.limit(0), day2)
-    assert spark.read.json(day2).count() == 2
+    assert snapshots.read_json_snapshot(spark, day2, schema).count() == 2
     table = os.path.join(root, "raw")
     raw.replace_table(df, table)
+    raw.replace_table(df.limit(1), table)
+    assert raw.read_raw(spark, table).count() == 1
     with pytest.raises(snapshots.EmptySnapshotError):
         raw.replace_table(df.limit(0), table)
-    assert spark.read.parquet(table).count() == 2
+    assert raw.read_raw(spark, table).count() == 1
 
 
 def test_api_source_reads_pages_on_executors(spark, mid_dir):

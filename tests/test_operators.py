@@ -13,6 +13,7 @@ from eventlag.operators.keywords import load_dictionary
 from eventlag.plans import jobs
 from eventlag.plans.refresh import weekly_refresh
 from eventlag.schemas import RECALL_FIELDS
+from eventlag.sources import versioned
 from eventlag.sources.tables import OUTBREAK_RAW, PATHOGEN_KEYWORDS, RECALL_RAW, read_table
 
 T1 = dt.datetime(2026, 1, 5, 6, 0)
@@ -86,11 +87,12 @@ def test_merge_diff_and_in_place_upsert(spark):
     versions.write_current_table(current, table, buckets=4)
     counts = versions.upsert_into(table, fetched, buckets=4)
     assert counts == {"inserted": 1, "replaced": 0, "kept": 2}
-    assert spark.read.parquet(table).count() == 3
+    assert versions.read_current_table(spark, table).count() == 3
     before = sorted(os.listdir(table))
     again = versions.upsert_into(table, fetched, buckets=4)
     assert again == {"inserted": 0, "replaced": 0, "kept": 3}
-    assert sorted(os.listdir(table)) == before and spark.read.parquet(table).count() == 3
+    assert sorted(os.listdir(table)) == before
+    assert versions.read_current_table(spark, table).count() == 3
 
 
 def _components(edges):
@@ -207,8 +209,9 @@ def test_incremental_staging_resumes_without_repeats(spark, mid_dir):
     second = incremental.stage_next_load(raw, table)
     assert first < second
     third = incremental.stage_next_load(raw, table)
-    # A run that stopped before committing: its folder lacks the success marker.
-    os.remove(os.path.join(table, f"{incremental.PREFIX}{third}", "_SUCCESS"))
+    # A run that stopped before committing: its version lacks the success marker.
+    stopped = versioned.latest(spark, os.path.join(table, f"{incremental.PREFIX}{third}"))
+    os.remove(os.path.join(stopped.replace("file:", "", 1), "_SUCCESS"))
     assert incremental.watermark(spark, table) == second
     incremental.stage_all_loads(raw, table)
     assert incremental.watermark(spark, table) > third
@@ -232,7 +235,7 @@ def test_refresh_rerun_gives_same_counts(spark, small_dir):
     assert first == again and len(first) == 10
     assert spark.table("gold.mart_lag_by_pathogen").count() == first["mart_lag_by_pathogen"]
     assert spark.table("bronze.stg_fda_recalls").count() == first["stg_fda_recalls"]
-    matched = spark.read.parquet(f"{root}/silver/int_outbreak_recall_matched")
+    matched = versioned.read_parquet(spark, f"{root}/silver/int_outbreak_recall_matched")
     assert matched.agg(F.sum("days_to_recall")).first()[0] is not None or first["int_outbreak_recall_matched"] == 0
 
 
