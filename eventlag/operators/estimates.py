@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from eventlag.operators.ordering import sorted_summary
 
 # Rank error of the quantile sketch is 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
@@ -36,7 +37,7 @@ def distinct_firms(staged: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     return rows.groupBy("recall_year").agg(
         F.approx_count_distinct("recalling_firm", rsd).cast("long").alias("distinct_firms"),
         F.count_distinct("recall_number").alias("recalls"),
-    ).orderBy("recall_year")
+    ).transform(lambda df: sorted_summary(df, "recall_year"))
 
 
 def sampled_mean_lag(matched: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlag.functions import firm_key
+from eventlag.operators.ordering import sorted_summary
 
 
 def firm_names(raw: DataFrame) -> DataFrame:
@@ -63,4 +64,4 @@ def top_firms(summary: DataFrame, k: int = 20) -> DataFrame:
         "firm_key",
         "display_name",
         "recalls",
-    ).orderBy("rank")
+    ).transform(lambda df: sorted_summary(df, "rank"))

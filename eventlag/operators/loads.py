@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlag.functions import exact_median, parse_compact_date, rounded_ratio, utc_date
 from eventlag.schemas import RECALL_FIELDS
+from eventlag.operators.ordering import sorted_summary
 
 
 def load_volume(tables: dict[str, DataFrame], key: dict[str, str | None]) -> DataFrame:
@@ -102,7 +103,7 @@ def classification_delay(current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("recalls"),
         exact_median("__delay").alias("median_delay_days"),
         (F.count_if(F.col("__delay").between(0, 30)) / F.count(F.lit(1))).alias("share_within_30"),
-    ).orderBy("recall_year")
+    ).transform(lambda df: sorted_summary(df, "recall_year"))
 
 
 __all__ = [

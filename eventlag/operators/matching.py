@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from eventlag.functions import epoch_day, exact_median, nulls_last_key, rounded_ratio
 from eventlag.operators.keywords import Dictionary, as_dictionary, distinct_keywords, tag
 from eventlag.schemas import MATCH_COLUMNS, MATCH_WINDOW_DAYS
+from eventlag.operators.ordering import sorted_summary
 
 OUTBREAK_SIDE = [
     "outbreak_id",
@@ -262,5 +263,5 @@ def match_window_sensitivity(
             rounded_ratio(F.col("__sum"), F.col("matched_outbreaks")).alias("avg_days_to_recall"),
             "median_days_to_recall",
         )
-        .orderBy("window_days")
+        .transform(lambda df: sorted_summary(df, "window_days"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlag.operators.keywords import Dictionary, as_dictionary, tag
+from eventlag.operators.ordering import sorted_summary
 
 UNTAGGED = "Untagged"
 
@@ -92,7 +93,7 @@ def untagged_etiologies(outbreaks: DataFrame, dictionary: DataFrame | Dictionary
     rest = outbreaks.join(tagged_outbreaks(outbreaks, dictionary).select("outbreak_id"), "outbreak_id", "left_anti")
     return rest.groupBy("pathogen_raw").agg(
         F.count(F.lit(1)).alias("outbreaks"), F.sum("illnesses").cast("long").alias("total_illnesses")
-    ).orderBy(F.col("outbreaks").desc(), F.col("pathogen_raw").asc_nulls_last())
+    )
 
 
 def matched_share_by_year(
@@ -106,7 +107,7 @@ def matched_share_by_year(
         .groupBy("outbreak_year")
         .agg(F.count(F.lit(1)).alias("tagged_outbreaks"), F.count("__m").alias("matched_outbreaks"))
         .withColumn("matched_share", F.col("matched_outbreaks") / F.col("tagged_outbreaks"))
-        .orderBy("outbreak_year")
+        .transform(lambda df: sorted_summary(df, "outbreak_year"))
     )
 
 

@@ -18,6 +18,7 @@ from eventlag.schemas import (
     RECALL_FIELDS,
 )
 from eventlag.operators.staging import outbreak_filter
+from eventlag.operators.ordering import sorted_summary
 
 RECALL_MODEL = "stg_fda_recalls"
 OUTBREAK_MODEL = "stg_cdc_outbreaks"
@@ -188,7 +189,7 @@ def outbreak_quarantine(raw: DataFrame) -> DataFrame:
 
 def reason_counts(quarantined: DataFrame) -> DataFrame:
     """Rows set aside per reason."""
-    return quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).orderBy("reason")
+    return quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).transform(lambda df: sorted_summary(df, "reason"))
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:

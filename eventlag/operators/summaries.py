@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlag.functions import default_unknown, exact_median, first_token, rounded_ratio
+from eventlag.operators.ordering import sorted_summary
 
 DAYS = "days_to_recall"
 
@@ -30,7 +31,7 @@ def total_columns(*cols: str) -> list[Column]:
 
 
 def _by_avg(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.orderBy(F.col("avg_days_to_recall").asc(), *[F.col(k).asc_nulls_last() for k in keys])
+    return sorted_summary(df, F.col("avg_days_to_recall").asc(), *[F.col(k).asc_nulls_last() for k in keys])
 
 
 def mart_lag_by_pathogen(matched: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def mart_lag_by_year(matched: DataFrame) -> DataFrame:
             "total_hospitalizations",
             "yoy_change_in_avg_days",
         )
-        .orderBy("outbreak_year")
+        .transform(lambda df: sorted_summary(df, "outbreak_year"))
     )
 
 
@@ -114,30 +115,31 @@ def lag_by_era(matched: DataFrame, cuts: tuple[int, ...] = (2011, 2018)) -> Data
     out = matched.groupBy(era_label(year, cuts).alias("era")).agg(
         *lag_columns(), F.min(year).alias("__first")
     )
-    return out.orderBy("__first").drop("__first")
+    return sorted_summary(out, "__first").drop("__first")
 
 
 def slowest_food_categories(matched: DataFrame, k: int = 2) -> DataFrame:
     """The ``k`` food categories with the longest exact mean lag (ties by name).
 
-    The ranking runs over the aggregated table, one row per food category.
+    The top ``k`` is taken per partition and merged (a distributed top-k); only those
+    ``k`` rows are numbered.
     """
     per_cat = matched.groupBy(default_unknown("food_category").alias("food_category")).agg(
         F.count(F.lit(1)).alias("matched_outbreaks"),
         F.sum(DAYS).alias("__s"),
     )
     mean = F.col("__s") / F.col("matched_outbreaks")
-    order = Window.orderBy(mean.desc(), F.col("food_category").asc())
+    top = per_cat.withColumn("__mean", mean).orderBy(F.col("__mean").desc(), F.col("food_category").asc()).limit(k)
+    order = Window.orderBy(F.col("__mean").desc(), F.col("food_category").asc())
     return (
-        per_cat.withColumn("rank", F.row_number().over(order).cast("int"))
-        .where(F.col("rank") <= k)
+        top.withColumn("rank", F.row_number().over(order).cast("int"))
         .select(
             "rank",
             "food_category",
             "matched_outbreaks",
             rounded_ratio(F.col("__s"), F.col("matched_outbreaks")).alias("avg_days_to_recall"),
         )
-        .orderBy("rank")
+        .transform(lambda df: sorted_summary(df, "rank"))
     )
 
 
@@ -146,7 +148,7 @@ def lag_by_pathogen_year(matched: DataFrame) -> DataFrame:
     return (
         matched.groupBy("pathogen_category", "outbreak_year")
         .agg(*lag_columns(), *total_columns("illnesses"))
-        .orderBy("pathogen_category", "outbreak_year")
+        .transform(lambda df: sorted_summary(df, "pathogen_category", "outbreak_year"))
     )
 
 
@@ -172,7 +174,7 @@ def illness_weighted_lag(matched: DataFrame) -> DataFrame:
             "illnesses",
             rounded_ratio(F.col("__w"), F.col("illnesses")).alias("weighted_avg_days"),
         )
-        .orderBy("pathogen_category")
+        .transform(lambda df: sorted_summary(df, "pathogen_category"))
     )
 
 
@@ -192,7 +194,7 @@ def lag_histogram(matched: DataFrame, width: int = 10) -> DataFrame:
         (F.sum("matched_outbreaks").over(upto) / F.sum("matched_outbreaks").over(whole)).alias(
             "cumulative_share"
         ),
-    ).orderBy("bin_start")
+    ).transform(lambda df: sorted_summary(df, "bin_start"))
 
 
 def lag_rolling_mean(matched: DataFrame, years: int = 3) -> DataFrame:
@@ -213,7 +215,7 @@ def lag_rolling_mean(matched: DataFrame, years: int = 3) -> DataFrame:
             F.col("rolling_matched").cast("long").alias("rolling_matched"),
             rounded_ratio(F.col("__rs"), F.col("rolling_matched")).alias("rolling_avg_days"),
         )
-        .orderBy("outbreak_year")
+        .transform(lambda df: sorted_summary(df, "outbreak_year"))
     )
 
 
@@ -241,15 +243,18 @@ def lag_trend(matched: DataFrame) -> DataFrame:
         "pathogen_category",
         "n",
         F.when(den != 0, num.cast("double") / den.cast("double")).alias("slope_days_per_year"),
-    ).orderBy("pathogen_category")
+    ).transform(lambda df: sorted_summary(df, "pathogen_category"))
 
 
 def recall_fanout(matched: DataFrame) -> DataFrame:
-    """Per recall: how many outbreaks it is the earliest match of, and their span."""
+    """Per recall: how many outbreaks it is the earliest match of, and their span.
+
+    One row per recall number, so the result grows with the data and is left unsorted.
+    """
     return matched.groupBy("recall_number").agg(
         F.count(F.lit(1)).alias("outbreaks_won"),
         F.min("outbreak_date").alias("first_outbreak_date"),
         F.max("outbreak_date").alias("last_outbreak_date"),
         F.min(DAYS).alias("min_days"),
         F.max(DAYS).alias("max_days"),
-    ).orderBy(F.col("outbreaks_won").desc(), F.col("recall_number").asc_nulls_last())
+    )
