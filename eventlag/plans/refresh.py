@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,13 @@ def _parquet_step(spark: SparkSession, path: str, build: Callable[[], DataFrame]
         versioned.write_parquet(build(), path)
 
 
+def _together(*steps: Callable[[], None]) -> None:
+    """Run independent steps as concurrent Spark jobs; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(s) for s in steps]:
+            future.result()
+
+
 def _publish(spark: SparkSession, root: str, name: str, path: str) -> None:
     layer, kind = RELATIONS[name]
     current = versioned.require_latest(spark, path)
@@ -85,41 +93,57 @@ def run_refresh(
     }
 
     recall_day = ingest.recall_landing_folder(landing, run_date)
-    if not _done(spark, recall_day):
-        ingest.land_recalls(replies, landing, run_date)
     outbreak_day = ingest.outbreak_landing_folder(landing, run_date)
-    if not _done(spark, outbreak_day):
-        ingest.land_outbreaks(export_lines, landing, run_date)
 
-    if not _done(spark, paths["raw_fda_recalls"]):
-        ingest.load_raw_recalls(spark, recall_day, paths["raw_fda_recalls"], run_ts)
-    if not _done(spark, paths["raw_cdc_outbreaks"]):
-        ingest.load_raw_outbreaks(spark, outbreak_day, paths["raw_cdc_outbreaks"], run_ts)
-    if not _done(spark, paths["pathogen_mapping"]):
-        raw.replace_table(load_dictionary(dictionary), paths["pathogen_mapping"])
+    def land_recalls() -> None:
+        if not _done(spark, recall_day):
+            ingest.land_recalls(replies, landing, run_date)
+
+    def land_outbreaks() -> None:
+        if not _done(spark, outbreak_day):
+            ingest.land_outbreaks(export_lines, landing, run_date)
+
+    def load_recalls() -> None:
+        if not _done(spark, paths["raw_fda_recalls"]):
+            ingest.load_raw_recalls(spark, recall_day, paths["raw_fda_recalls"], run_ts)
+
+    def load_outbreaks() -> None:
+        if not _done(spark, paths["raw_cdc_outbreaks"]):
+            ingest.load_raw_outbreaks(spark, outbreak_day, paths["raw_cdc_outbreaks"], run_ts)
+
+    def load_seed() -> None:
+        if not _done(spark, paths["pathogen_mapping"]):
+            raw.replace_table(load_dictionary(dictionary), paths["pathogen_mapping"])
 
     def read(path: str) -> DataFrame:
         return versioned.read_parquet(spark, path)
 
-    _parquet_step(spark, paths["stg_fda_recalls"], lambda: staging.stage_recalls(read(paths["raw_fda_recalls"])))
-    _parquet_step(
-        spark, paths["stg_cdc_outbreaks"], lambda: staging.stage_outbreaks(read(paths["raw_cdc_outbreaks"]))
-    )
-    _parquet_step(
-        spark,
-        f"{root}/checks/quality_report",
-        lambda: quality.quality_report(read(paths["stg_fda_recalls"]), read(paths["stg_cdc_outbreaks"])),
+    def step(name: str, build: Callable[[], DataFrame]) -> Callable[[], None]:
+        return lambda: _parquet_step(spark, paths.get(name, f"{root}/checks/{name}"), build)
+
+    # Independent steps of each stage run as concurrent Spark jobs.
+    _together(land_recalls, land_outbreaks)
+    _together(load_recalls, load_outbreaks, load_seed)
+    _together(
+        step("stg_fda_recalls", lambda: staging.stage_recalls(read(paths["raw_fda_recalls"]))),
+        step("stg_cdc_outbreaks", lambda: staging.stage_outbreaks(read(paths["raw_cdc_outbreaks"]))),
     )
-    # The match is computed once and every mart reads the stored result.
-    _parquet_step(
-        spark,
-        paths["int_outbreak_recall_matched"],
-        lambda: matching.earliest_match(
-            read(paths["stg_cdc_outbreaks"]), read(paths["stg_fda_recalls"]), read(paths["pathogen_mapping"])
+    _together(
+        step(
+            "quality_report",
+            lambda: quality.quality_report(read(paths["stg_fda_recalls"]), read(paths["stg_cdc_outbreaks"])),
+        ),
+        # The match is computed once and every mart reads the stored result.
+        step(
+            "int_outbreak_recall_matched",
+            lambda: matching.earliest_match(
+                read(paths["stg_cdc_outbreaks"]), read(paths["stg_fda_recalls"]), read(paths["pathogen_mapping"])
+            ),
         ),
     )
-    for mart, build in MARTS.items():
-        _parquet_step(spark, paths[mart], lambda b=build: b(read(paths["int_outbreak_recall_matched"])))
+    _together(
+        *[step(mart, lambda b=build: b(read(paths["int_outbreak_recall_matched"]))) for mart, build in MARTS.items()]
+    )
 
     for name, path in paths.items():
         _publish(spark, root, name, path)

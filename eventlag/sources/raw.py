@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from eventlag.functions import missing_to_null
 from eventlag.schemas import OUTBREAK_HEADERS, OUTBREAK_FIELDS, RECALL_FIELDS
 from eventlag.sources import versioned
-from eventlag.sources.snapshots import EmptySnapshotError
 
 DEFAULT_RUN_TS = "2026-08-03 12:00:00"
 
@@ -58,12 +57,8 @@ def replace_table(rows: DataFrame, path: str, allow_empty: bool = False) -> dict
     one. An empty input raises ``EmptySnapshotError`` and keeps the old rows current.
     Returns rows read and written.
     """
-    n = rows.count()
-    if n == 0 and not allow_empty:
-        raise EmptySnapshotError(f"refusing to replace {path} with an empty load")
-    folder = versioned.write_parquet(rows, path)
-    written = rows.sparkSession.read.parquet(folder).count()
-    return {"rows_read": n, "rows_written": written}
+    _, n = versioned.write_counted(rows, path, allow_empty=allow_empty)
+    return {"rows_read": n, "rows_written": n}
 
 
 def read_raw(spark, path: str) -> DataFrame:

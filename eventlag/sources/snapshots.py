@@ -31,8 +31,7 @@ CSV_READ_OPTIONS = {
 }
 
 
-class EmptySnapshotError(RuntimeError):
-    """Raised instead of landing or loading a snapshot with no rows."""
+EmptySnapshotError = versioned.EmptyWriteError
 
 
 def day_folder(root: str, source: str, entity: str, run_date: str) -> str:
@@ -45,10 +44,7 @@ def land_json(records: DataFrame, folder: str, allow_empty: bool = False) -> int
 
     An empty input raises ``EmptySnapshotError`` and the day keeps its current version.
     """
-    n = records.count()
-    if n == 0 and not allow_empty:
-        raise EmptySnapshotError(f"no records to land in {folder}")
-    records.write.mode("errorifexists").json(versioned.new_version(folder))
+    _, n = versioned.write_counted(records, folder, "json", allow_empty=allow_empty)
     return n
 
 
@@ -56,10 +52,7 @@ def land_csv(rows: DataFrame, folder: str, allow_empty: bool = False) -> int:
     """Write ``rows`` as CSV with a header as the new version of ``folder``; returns the
     count. Quotes are doubled and edge spaces kept, so the file reads back to the same
     texts. An empty input is refused as for JSON."""
-    n = rows.count()
-    if n == 0 and not allow_empty:
-        raise EmptySnapshotError(f"no rows to land in {folder}")
-    rows.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(versioned.new_version(folder))
+    _, n = versioned.write_counted(rows, folder, "csv", CSV_WRITE_OPTIONS, allow_empty=allow_empty)
     return n
 
 

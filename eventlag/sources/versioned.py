@@ -12,7 +12,8 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 PREFIX = "v="
 
@@ -67,6 +68,33 @@ def write_parquet(df: DataFrame, path: str) -> str:
     return folder
 
 
+class EmptyWriteError(RuntimeError):
+    """Raised when a write that must not be empty produced no rows."""
+
+
+def write_counted(
+    df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None, allow_empty: bool = False
+) -> tuple[str, int]:
+    """Write ``df`` as a new version of ``path`` and count its rows in the same pass.
+
+    When the write holds no rows and ``allow_empty`` is false, the version this call
+    just wrote is removed again and ``EmptyWriteError`` is raised, so the previous
+    version stays current. Returns the version folder and the row count.
+    """
+    spark = df.sparkSession
+    folder = new_version(path)
+    seen = Observation("rows")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").options(**(options or {})).format(
+        fmt
+    ).save(folder)
+    rows = int(seen.get["rows"])
+    if rows == 0 and not allow_empty:
+        p, fs = _fs(spark, folder)
+        fs.delete(p, True)
+        raise EmptyWriteError(f"refusing an empty write to {path}")
+    return folder, rows
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """The current version of the Parquet table at ``path``."""
     return spark.read.parquet(require_latest(spark, path))
