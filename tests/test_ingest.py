@@ -182,3 +182,37 @@ def test_json_snapshot_layouts(spark):
     assert rows == [("F-1", "", None), ("F-2", None, "Ashton")]
     with pytest.raises(ValueError):
         snapshots.read_json_snapshot(spark, folder, pages.RECORD_SCHEMA, layout="guess")
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_export_file_report_matches_plain_reading(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    rows = pq.read_table(f"{path}/outbreak_export.parquet").to_pylist()
+    files = {}
+    for r in rows:
+        files.setdefault(r["file_name"], []).append(r)
+    standard = list(OUTBREAK_HEADERS)
+    want = {}
+    for name, lines in files.items():
+        lines.sort(key=lambda r: r["line_no"])
+        head = lines[0]["line"]
+        names = [h for h in next(csv.reader([head.lstrip("\ufeff")])) if h != ""]
+        data = lines[1:]
+        pos = names.index("Primary Mode") if "Primary Mode" in names else None
+        food = 0
+        for r in data:
+            fields = next(csv.reader([r["line"]]), [])
+            if pos is not None and pos < len(fields) and fields[pos] == "Food":
+                food += 1
+        repeated = sum(1 for a, b in zip(data, data[1:]) if a["line"] == b["line"])
+        want[name] = (
+            head.startswith("\ufeff"),
+            [h for h in standard if h not in names],
+            [h for h in names if h not in standard],
+            names == standard,
+            len(data),
+            food,
+            repeated,
+        )
+    got = {r.file_name: tuple(r)[1:] for r in ingest.export_file_report(spark, path).collect()}
+    assert got == want

@@ -254,3 +254,28 @@ def test_match_plans_have_no_nested_loops_or_python(spark, small_dir):
         plan = _plan(df)
         for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "ArrowEvalPython", "BatchEvalPython"):
             assert bad not in plan
+
+
+def test_large_dictionary_path_equals_inline_path(spark, mid_dir):
+    from eventlag.operators.keywords import Dictionary, tag
+
+    recalls = jobs.stg_recalls(spark, mid_dir).select("recall_number", "reason_for_recall")
+    dictionary = load_dictionary(read_table(spark, mid_dir, PATHOGEN_KEYWORDS))
+    cols = ["fda_keyword", "pathogen_category"]
+    inline = tag(recalls, "reason_for_recall", Dictionary(dictionary), "fda_keyword", cols[1:])
+    joined = tag(recalls, "reason_for_recall", Dictionary(dictionary, limit=3), "fda_keyword", cols[1:])
+    assert not Dictionary(dictionary, limit=3).small
+    assert sorted(map(tuple, inline.collect()), key=repr) == sorted(map(tuple, joined.collect()), key=repr)
+
+
+def test_thousand_keyword_dictionary_compiles(spark):
+    from eventlag.operators.keywords import Dictionary, tag
+
+    # Made-up keywords: a thousand distinct words, one of which occurs in the text.
+    words = [(f"kw{i:04d}", f"kw{i:04d}", "Bacterial") for i in range(1000)]
+    dictionary = spark.createDataFrame(words, "pathogen_keyword string, fda_keyword string, pathogen_category string")
+    rows = spark.createDataFrame([("r1", "contains KW0420 here"), ("r2", None)], "recall_number string, reason_for_recall string")
+    d = Dictionary(dictionary)
+    assert d.small
+    got = tag(rows, "reason_for_recall", d, "fda_keyword").select("recall_number", "fda_keyword").collect()
+    assert [tuple(r) for r in got] == [("r1", "kw0420")]
