@@ -71,9 +71,10 @@ def start(
     out: str,
     checkpoint: str,
     available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     d = Dictionary(dictionary)
-    recalls = stage_recalls(raw_recall_stream(spark, source))
+    recalls = stage_recalls(raw_recall_stream(spark, source, files_per_batch))
     best = best_per_outbreak(candidate_stream(recalls, outbreaks, d))
 
     def log(batch: DataFrame, batch_id: int) -> None:

@@ -36,9 +36,14 @@ def _new_version(path: str):
 
 
 def start(
-    spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> list[StreamingQuery]:
-    keyed = raw_recall_stream(spark, source).select(
+    keyed = raw_recall_stream(spark, source, files_per_batch).select(
         window_start(F.col("ingested_at")).alias("window_start"), "classification", "recall_number"
     )
     rows = keyed.groupBy("window_start", "classification").agg(F.count(F.lit(1)).alias("rows"))
