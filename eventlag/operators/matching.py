@@ -88,9 +88,13 @@ def next_recall_per_probe(
         "product_description",
         "reason_for_recall",
     )
-    recall_type = recall_tags.select(payload.alias("p")).schema["p"].dataType
-    key_type = recall_tags.select(nulls_last_key("recall_number", *RECALL_TIEBREAK).alias("k")).schema["k"].dataType
-    entry_type = f"struct<key: {key_type.simpleString()}, recall: {recall_type.simpleString()}>"
+    # Types of the staged recall columns carried along (fixed by staging).
+    key_type = "struct<" + ",".join(f"n{i}:boolean,v{i}:string" for i in range(1 + len(RECALL_TIEBREAK))) + ">"
+    recall_type = (
+        "struct<recall_number:string,recall_initiation_date:date,recalling_firm:string,"
+        "classification:string,is_high_severity:boolean,product_description:string,reason_for_recall:string>"
+    )
+    entry_type = f"struct<key:{key_type},recall:{recall_type}>"
     # Recall rows and probe rows go through one aggregation: the best recall per
     # (keyword, day), and one row per distinct probe (keyword, outbreak date).
     rows = recall_tags.select(
@@ -154,26 +158,22 @@ def earliest_match(
         *[f"recall.{c}" for c in RECALL_TIEBREAK],
     )
     best = cands.groupBy(*OUTBREAK_SIDE).agg(
-        F.min(
-            F.struct(
-                rank.alias("key"),
-                F.col("recall").alias("recall"),
-                F.col("pathogen_category").alias("pathogen_category"),
-                F.col("days_to_recall").alias("days_to_recall"),
-            )
-        ).alias("__best")
+        F.min(F.struct(rank.alias("key"), "recall", "pathogen_category", "days_to_recall")).alias("__best")
     )
-    return best.select(
+    recall_cols = [
+        "recall_number",
+        "recall_initiation_date",
+        "recalling_firm",
+        "classification",
+        "is_high_severity",
+        "product_description",
+        "reason_for_recall",
+    ]
+    return best.selectExpr(
         *OUTBREAK_SIDE,
-        F.col("__best.recall.recall_number").alias("recall_number"),
-        F.col("__best.recall.recall_initiation_date").alias("recall_initiation_date"),
-        F.col("__best.recall.recalling_firm").alias("recalling_firm"),
-        F.col("__best.recall.classification").alias("classification"),
-        F.col("__best.recall.is_high_severity").alias("is_high_severity"),
-        F.col("__best.recall.product_description").alias("product_description"),
-        F.col("__best.recall.reason_for_recall").alias("reason_for_recall"),
-        F.col("__best.pathogen_category").alias("pathogen_category"),
-        F.col("__best.days_to_recall").alias("days_to_recall"),
+        *[f"__best.recall.{c} AS {c}" for c in recall_cols],
+        "__best.pathogen_category AS pathogen_category",
+        "__best.days_to_recall AS days_to_recall",
     ).select(*MATCH_COLUMNS)
 
 

@@ -27,8 +27,13 @@ def stage_recalls(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     text that is not exactly ``yyyyMMdd`` or names no real day becomes NULL. ``keep``
     names further raw columns to carry along unchanged (such as ``event_id``).
     """
-    initiated = parse_compact_date("recall_initiation_date")
-    return recall_filter(raw).select(
+    # Written as one SQL select list: the same expressions as the column functions
+    # (compact dates, severity flag), built in a single call.
+    def day(c: str) -> str:
+        return f"CASE WHEN length({c}) = 8 AND translate({c}, '0123456789', '') = '' THEN try_to_date({c}, 'yyyyMMdd') END"
+
+    init = day("recall_initiation_date")
+    return recall_filter(raw).selectExpr(
         "recall_number",
         "status",
         "classification",
@@ -41,12 +46,12 @@ def stage_recalls(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "country",
         "distribution_pattern",
         "voluntary_mandated",
-        initiated.alias("recall_initiation_date"),
-        parse_compact_date("report_date").alias("report_date"),
-        parse_compact_date("center_classification_date").alias("center_classification_date"),
-        F.year(initiated).alias("recall_year"),
-        F.month(initiated).alias("recall_month"),
-        severity_flag("classification").alias("is_high_severity"),
+        f"{init} AS recall_initiation_date",
+        f"{day('report_date')} AS report_date",
+        f"{day('center_classification_date')} AS center_classification_date",
+        f"year({init}) AS recall_year",
+        f"month({init}) AS recall_month",
+        "coalesce(classification = 'Class I', false) AS is_high_severity",
         "ingested_at",
         *keep,
     )

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from eventlag.schemas import DICTIONARY_SCHEMA, OUTBREAK_RAW_SCHEMA, RECALL_RAW_SCHEMA
 
 RECALL_RAW = "recall_raw"
 RECALL_PAGES = "recall_pages"
@@ -11,6 +14,32 @@ OUTBREAK_EXPORT = "outbreak_export"
 PATHOGEN_KEYWORDS = "pathogen_keywords"
 
 
+# Known layouts of the input tables; reading with them skips schema inference.
+SCHEMAS = {
+    RECALL_RAW: RECALL_RAW_SCHEMA,
+    OUTBREAK_RAW: OUTBREAK_RAW_SCHEMA,
+    PATHOGEN_KEYWORDS: DICTIONARY_SCHEMA,
+    RECALL_PAGES: T.StructType(
+        [
+            T.StructField("request_id", T.LongType()),
+            T.StructField("fetch_id", T.LongType()),
+            T.StructField("fetched_at", T.TimestampType()),
+            T.StructField("query_skip", T.LongType()),
+            T.StructField("page_limit", T.IntegerType()),
+            T.StructField("http_status", T.IntegerType()),
+            T.StructField("body", T.StringType()),
+        ]
+    ),
+    OUTBREAK_EXPORT: T.StructType(
+        [
+            T.StructField("file_name", T.StringType()),
+            T.StructField("line_no", T.LongType()),
+            T.StructField("line", T.StringType()),
+        ]
+    ),
+}
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -35,7 +64,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     scan. Large tables already scan as many splits and are left as they are.
     """
     path = table_path(folder, name)
-    df = spark.read.parquet(path)
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    df = reader.parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if table_bytes(spark, path) < cores * SMALL_TABLE_BYTES_PER_CORE:
         df = df.repartition(cores)
