@@ -58,8 +58,10 @@ def land_outbreaks(lines: DataFrame, root: str, run_date: str = DEFAULT_RUN_DATE
     width = exports.header_width(lines)
     kept = exports.food_outbreak_lines(lines, width)
     folder = outbreak_landing_folder(root, run_date)
+    # The export headers, plus where each row came from (the raw loader picks the 17
+    # fields by header and ignores the rest).
     snapshots.land_csv(
-        kept.select(*[F.col(n).alias(h) for h, n in OUTBREAK_HEADERS.items()]), folder
+        kept.select("file_name", "line_no", *[F.col(n).alias(h) for h, n in OUTBREAK_HEADERS.items()]), folder
     )
     per_file = exports.parse_exports(lines, width).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines_read"),
@@ -89,14 +91,45 @@ def load_raw_outbreaks(
 # Jobs over a folder of input tables.
 
 
+LANDED_RECORD_SCHEMA = (
+    "fetch_id bigint, query_skip bigint, record_index int, " + ", ".join(f"{f} string" for f in RECALL_FIELDS)
+)
+
+
 def recall_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record the recorded fetches take, with its fetch, offset and position."""
-    return pages.page_records(read_table(spark, folder, RECALL_PAGES))
+    """Replay every recorded fetch, land its records as one JSON snapshot per fetch date,
+    and return the landed records with their fetch, offset and position."""
+    from eventlag.plans.workspace import run_folder
+
+    replies = read_table(spark, folder, RECALL_PAGES)
+    landing = f"{run_folder(spark, 'recall_page_ingest')}/landing"
+    # One row per fetch date: bounded by the number of fetches, not by their size.
+    dates = [r[0].isoformat() for r in pages.fetch_dates(replies).select("fetch_date").distinct().collect()]
+    landed = []
+    for day in sorted(dates):
+        day_folder, _ = land_recalls(replies, landing, day)
+        landed.append(snapshots.read_json_snapshot(spark, day_folder, LANDED_RECORD_SCHEMA))
+    if not landed:
+        raise snapshots.EmptySnapshotError("no fetch to land")
+    out = landed[0]
+    for more in landed[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 def outbreak_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Food outbreak lines of the CSV exports, fields found by header."""
-    return exports.food_outbreak_lines(read_table(spark, folder, OUTBREAK_EXPORT))
+    """Food outbreak lines of the CSV exports, fields found by header, landed as one CSV
+    snapshot for run date 2026-08-03 and returned as landed."""
+    from eventlag.plans.workspace import run_folder
+
+    landing = f"{run_folder(spark, 'outbreak_export_ingest')}/landing"
+    day_folder, _ = land_outbreaks(read_table(spark, folder, OUTBREAK_EXPORT), landing)
+    snap = snapshots.read_csv_snapshot(spark, day_folder)
+    return snap.select(
+        F.col("file_name"),
+        F.col("line_no").cast("long").alias("line_no"),
+        *[F.col(f"`{h}`").alias(n) for h, n in OUTBREAK_HEADERS.items()],
+    )
 
 
 def page_fetch_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,8 +66,10 @@ def stg_outbreaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyword_seed_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The keyword dictionary as a table."""
-    return _dictionary(spark, folder)
+    """The keyword dictionary, published as the session view ``pathogen_mapping``."""
+    dictionary = _dictionary(spark, folder)
+    dictionary.createOrReplaceTempView("pathogen_mapping")
+    return dictionary
 
 
 def earliest_match(spark: SparkSession, folder: str) -> DataFrame:
