@@ -5,6 +5,7 @@ functions, so they stay inside whole-stage code generation.
 """
 
 from eventlag.functions.dates import (
+    compact_date_sql,
     days_between,
     epoch_day,
     month_start_date,
@@ -20,9 +21,11 @@ from eventlag.functions.text import (
     missing_to_null,
     nulls_last_key,
     severity_flag,
+    severity_sql,
 )
 
 __all__ = [
+    "compact_date_sql",
     "contains_ci",
     "days_between",
     "default_unknown",
@@ -36,6 +39,7 @@ __all__ = [
     "parse_compact_date",
     "rounded_ratio",
     "severity_flag",
+    "severity_sql",
     "utc_date",
     "whole_number",
 ]

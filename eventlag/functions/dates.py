@@ -8,15 +8,24 @@ from pyspark.sql import functions as F
 _MICROS_PER_DAY = 86_400_000_000
 
 
+def compact_date_sql(column: str) -> str:
+    """SQL for the date a text column spells as exactly eight ASCII digits ``yyyyMMdd``."""
+    return (
+        f"CASE WHEN length({column}) = 8 AND translate({column}, '0123456789', '') = '' "
+        f"THEN try_to_date({column}, 'yyyyMMdd') END"
+    )
+
+
 def parse_compact_date(text: Column | str) -> Column:
     """The calendar date spelled as exactly eight ASCII digits ``yyyyMMdd``.
 
     NULL, ``''``, other shapes (``2015-01-01``) and impossible dates (``20150231``)
     give NULL instead of failing the job.
     """
-    c = F.col(text) if isinstance(text, str) else text
-    eight_digits = (F.length(c) == 8) & (F.translate(c, "0123456789", "") == F.lit(""))
-    return F.when(eight_digits, F.try_to_date(c, "yyyyMMdd"))
+    if isinstance(text, str):
+        return F.expr(compact_date_sql(text))
+    eight_digits = (F.length(text) == 8) & (F.translate(text, "0123456789", "") == F.lit(""))
+    return F.when(eight_digits, F.try_to_date(text, "yyyyMMdd"))
 
 
 def month_start_date(year: Column, month: Column) -> Column:

@@ -43,9 +43,16 @@ def default_unknown(text: Column | str) -> Column:
     return F.coalesce(_col(text), F.lit("Unknown"))
 
 
+def severity_sql(column: str) -> str:
+    """SQL for the high-severity flag of a classification column."""
+    return f"coalesce({column} = 'Class I', false)"
+
+
 def severity_flag(classification: Column | str) -> Column:
     """True exactly for ``'Class I'`` (case and spaces count); false otherwise, NULL too."""
-    return F.coalesce(_col(classification) == F.lit("Class I"), F.lit(False))
+    if isinstance(classification, str):
+        return F.expr(severity_sql(classification))
+    return F.coalesce(classification == F.lit("Class I"), F.lit(False))
 
 
 def missing_to_null(text: Column | str, tokens: list[str] | None = None) -> Column:

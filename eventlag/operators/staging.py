@@ -5,12 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlag.functions import (
-    month_start_date,
-    parse_compact_date,
-    severity_flag,
-    whole_number,
-)
+from eventlag.functions import compact_date_sql, month_start_date, severity_sql, whole_number
 from eventlag.schemas import OUTBREAK_FIELDS, STG_OUTBREAK_COLUMNS, STG_RECALL_COLUMNS
 
 
@@ -27,11 +22,8 @@ def stage_recalls(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     text that is not exactly ``yyyyMMdd`` or names no real day becomes NULL. ``keep``
     names further raw columns to carry along unchanged (such as ``event_id``).
     """
-    # Written as one SQL select list: the same expressions as the column functions
-    # (compact dates, severity flag), built in a single call.
-    def day(c: str) -> str:
-        return f"CASE WHEN length({c}) = 8 AND translate({c}, '0123456789', '') = '' THEN try_to_date({c}, 'yyyyMMdd') END"
-
+    # One SQL select list, built in a single call.
+    day = compact_date_sql
     init = day("recall_initiation_date")
     return recall_filter(raw).selectExpr(
         "recall_number",
@@ -51,7 +43,7 @@ def stage_recalls(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         f"{day('center_classification_date')} AS center_classification_date",
         f"year({init}) AS recall_year",
         f"month({init}) AS recall_month",
-        "coalesce(classification = 'Class I', false) AS is_high_severity",
+        f"{severity_sql('classification')} AS is_high_severity",
         "ingested_at",
         *keep,
     )

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from eventlag.operators import clusters, estimates, incremental, matching, models, staging, versions
 from eventlag.operators.keywords import load_dictionary
 from eventlag.plans import jobs
-from eventlag.plans.refresh import weekly_refresh
 from eventlag.schemas import RECALL_FIELDS
 from eventlag.sources import versioned
 from eventlag.sources.tables import OUTBREAK_RAW, PATHOGEN_KEYWORDS, RECALL_RAW, read_table
