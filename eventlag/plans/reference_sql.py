@@ -18,6 +18,8 @@ _LAYERS = {
     "recall_quarantine": [],
     "outbreak_quarantine": [],
     "firm_recall_summary": [],
+    "recall_page_ingest": [],
+    "recall_change_history": [],
 }
 
 
