@@ -6,11 +6,12 @@ A candidate joins an outbreak ``o``, a dictionary row ``k`` and a recall ``r`` w
 ``window_days`` days after the outbreak date, both ends included.
 
 Listing every candidate grows with outbreaks times recalls. The earliest match does
-not need to: for a recall keyword and an outbreak date the winner does not depend on
-the outbreak, so recalls are reduced to the best one per (keyword, day) and each
-distinct (keyword, outbreak date) probe looks forward to the next recall day with a
-running ``last(ignorenulls)`` window. That window holds at most two rows per keyword
-and calendar day, whatever the data size, so a dominant keyword cannot skew it.
+not need to: for a recall keyword and an outbreak day the winner does not depend on the
+outbreak. Recalls are reduced to the best one per (keyword, day); each such recall day
+answers the outbreak days since the previous recall day of its keyword (at most the
+window back), a window over one row per keyword and day. Outbreaks then find their
+answer with one equi-join on (keyword, window-sized day bucket), so each outbreak row
+meets at most two interval rows per keyword and a dominant keyword cannot skew it.
 """
 
 from __future__ import annotations
@@ -69,16 +70,18 @@ def _dated_recall_tags(recalls: DataFrame, dictionary: Dictionary) -> DataFrame:
     return tag_recalls(rows, dictionary)
 
 
-def next_recall_per_probe(
-    recall_tags: DataFrame, probes: DataFrame, window_days: int | None
-) -> DataFrame:
-    """For each distinct (fda_keyword, outbreak_date) probe, the best recall on the first
-    day on or after it that has any, kept when at most ``window_days`` later.
+def recall_day_intervals(recall_tags: DataFrame, window_days: int) -> DataFrame:
+    """Per recall keyword and recall day: the best recall of that day and the outbreak
+    days it answers, ``[lo, hi]``.
 
-    Returns ``fda_keyword, outbreak_date, recall`` where ``recall`` is a struct of the
-    recall's columns. Within a day the best recall is the least by recall number, then
-    classification, firm, description and reason, NULLs last.
+    For a keyword, an outbreak on day ``d`` is answered by the first recall day ``r >= d``
+    when ``r - d <= window_days``. So recall day ``r`` answers the days after the previous
+    recall day up to ``r``, clipped to ``r - window_days``: intervals are disjoint and at
+    most ``window_days + 1`` long. Returns ``fda_keyword, __lo, __hi, __bucket, recall``
+    with one row per bucket of ``window_days + 1`` days the interval touches (at most two).
+    The window runs over one row per keyword and day, whatever the data size.
     """
+    width = window_days + 1
     payload = F.struct(
         "recall_number",
         "recall_initiation_date",
@@ -88,45 +91,37 @@ def next_recall_per_probe(
         "product_description",
         "reason_for_recall",
     )
-    # Types of the staged recall columns carried along (fixed by staging).
-    key_type = "struct<" + ",".join(f"n{i}:boolean,v{i}:string" for i in range(1 + len(RECALL_TIEBREAK))) + ">"
-    recall_type = (
-        "struct<recall_number:string,recall_initiation_date:date,recalling_firm:string,"
-        "classification:string,is_high_severity:boolean,product_description:string,reason_for_recall:string>"
+    day_best = recall_tags.groupBy(
+        "fda_keyword", epoch_day(F.col("recall_initiation_date")).alias("__day")
+    ).agg(
+        F.min(F.struct(nulls_last_key("recall_number", *RECALL_TIEBREAK).alias("key"), payload.alias("recall")))[
+            "recall"
+        ].alias("recall")
     )
-    entry_type = f"struct<key:{key_type},recall:{recall_type}>"
-    # Recall rows and probe rows go through one aggregation: the best recall per
-    # (keyword, day), and one row per distinct probe (keyword, outbreak date).
-    rows = recall_tags.select(
-        "fda_keyword",
-        F.col("recall_initiation_date").alias("__day"),
-        F.lit(0).alias("__probe"),
-        F.struct(nulls_last_key("recall_number", *RECALL_TIEBREAK).alias("key"), payload.alias("recall")).alias("e"),
-    ).unionByName(
-        probes.select(
-            "fda_keyword",
-            F.col("outbreak_date").alias("__day"),
-            F.lit(1).alias("__probe"),
-            F.lit(None).cast(entry_type).alias("e"),
+    previous = F.lag("__day").over(Window.partitionBy("fda_keyword").orderBy("__day"))
+    lo = F.greatest(F.coalesce(previous + 1, F.col("__day") - window_days), F.col("__day") - window_days)
+    return (
+        day_best.withColumn("__lo", lo)
+        .withColumn("__hi", F.col("__day"))
+        .withColumn(
+            "__bucket",
+            F.explode(F.array_distinct(F.array(F.floor(F.col("__lo") / width), F.floor(F.col("__hi") / width)))),
         )
+        .select("fda_keyword", "__lo", "__hi", "__bucket", "recall")
     )
-    events = rows.groupBy("fda_keyword", "__day", "__probe").agg(F.min("e")["recall"].alias("recall"))
-    # Latest day first; on one day the recall row precedes the probe, so the running
-    # last non-NULL recall seen is the one on the nearest day at or after the probe.
-    ahead = (
-        Window.partitionBy("fda_keyword")
-        .orderBy(F.col("__day").desc(), F.col("__probe").asc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    found = (
-        events.withColumn("__next", F.last("recall", ignorenulls=True).over(ahead))
-        .where((F.col("__probe") == 1) & F.col("__next").isNotNull())
-        .select("fda_keyword", F.col("__day").alias("outbreak_date"), F.col("__next").alias("recall"))
+
+
+def answered(o_tags: DataFrame, intervals: DataFrame, window_days: int) -> DataFrame:
+    """Tagged outbreak rows joined to the recall interval holding their date, with lag."""
+    width = window_days + 1
+    day = epoch_day(F.col("outbreak_date"))
+    probes = o_tags.withColumn("__d", day).withColumn("__bucket", F.floor(F.col("__d") / width))
+    return (
+        probes.join(intervals, ["fda_keyword", "__bucket"])
+        .where(F.col("__d").between(F.col("__lo"), F.col("__hi")))
+        .withColumn("days_to_recall", (F.col("__hi") - F.col("__d")).cast("int"))
+        .drop("__d", "__bucket", "__lo", "__hi")
     )
-    if window_days is not None:
-        lag = F.datediff(F.col("recall.recall_initiation_date"), F.col("outbreak_date"))
-        found = found.where(lag <= F.lit(window_days))
-    return found
 
 
 def earliest_match(
@@ -145,12 +140,7 @@ def earliest_match(
     d = as_dictionary(dictionary)
     o_tags = _dated_outbreak_tags(outbreaks, d)
     r_tags = _dated_recall_tags(recalls, d)
-    probes = o_tags.select("fda_keyword", "outbreak_date").distinct()
-    found = next_recall_per_probe(r_tags, probes, window_days)
-    cands = o_tags.join(found, ["fda_keyword", "outbreak_date"]).withColumn(
-        "days_to_recall",
-        F.datediff(F.col("recall.recall_initiation_date"), F.col("outbreak_date")).cast("int"),
-    )
+    cands = answered(o_tags, recall_day_intervals(r_tags, window_days), window_days)
     rank = nulls_last_key(
         "days_to_recall",
         "recall.recall_number",
@@ -217,19 +207,18 @@ def match_candidates(
     )
 
 
-def least_lag_per_outbreak(outbreaks: DataFrame, recalls: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Per dated, tagged outbreak: the least days to any keyword-sharing recall on or after
-    its date, however far (``outbreak_id, least_days``)."""
+def least_lag_per_outbreak(
+    outbreaks: DataFrame, recalls: DataFrame, dictionary: DataFrame, window_days: int
+) -> DataFrame:
+    """Per dated, tagged outbreak: the least days to a keyword-sharing recall on or after
+    its date, when at most ``window_days`` (``outbreak_id, least_days``)."""
     d = as_dictionary(dictionary)
     o_tags = _dated_outbreak_tags(outbreaks, d).select("outbreak_id", "outbreak_date", "fda_keyword")
     r_tags = _dated_recall_tags(recalls, d)
-    probes = o_tags.select("fda_keyword", "outbreak_date").distinct()
-    found = next_recall_per_probe(r_tags, probes, None)
-    lag = F.datediff(F.col("recall.recall_initiation_date"), F.col("outbreak_date"))
     return (
-        o_tags.join(found, ["fda_keyword", "outbreak_date"])
+        answered(o_tags, recall_day_intervals(r_tags, window_days), window_days)
         .groupBy("outbreak_id")
-        .agg(F.min(lag).cast("int").alias("least_days"))
+        .agg(F.min("days_to_recall").alias("least_days"))
     )
 
 
@@ -245,7 +234,9 @@ def match_window_sensitivity(
     forward look serves every window; an outbreak matches window ``W`` when that least
     lag is at most ``W``. Windows with no match keep a row with count 0.
     """
-    least = least_lag_per_outbreak(outbreaks, recalls, dictionary)
+    # The nearest recall on or after an outbreak does not depend on the window, so one
+    # look as far as the longest window serves them all.
+    least = least_lag_per_outbreak(outbreaks, recalls, dictionary, max(windows))
     spark = outbreaks.sparkSession
     wins = spark.createDataFrame([(int(w),) for w in windows], "window_days int")
     # The window list is a handful of parameters, so broadcasting it is bounded.
