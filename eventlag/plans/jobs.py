@@ -26,7 +26,7 @@ from eventlag.operators import (
     versions,
 )
 from eventlag.operators.keywords import Dictionary, load_dictionary
-from eventlag.plans.workspace import run_folder
+from eventlag.plans.workspace import derived_table, run_folder
 from eventlag.sources import pages
 from eventlag.sources.tables import (
     OUTBREAK_RAW,
@@ -34,6 +34,7 @@ from eventlag.sources.tables import (
     RECALL_PAGES,
     RECALL_RAW,
     read_table,
+    table_path,
 )
 
 
@@ -50,8 +51,14 @@ def _dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _matched(spark: SparkSession, folder: str) -> DataFrame:
-    return matching.earliest_match(
-        _outbreaks(spark, folder), _recalls(spark, folder), _dictionary(spark, folder)
+    # Computed once per state of the input tables and kept, so the marts and analyses
+    # read one stored match instead of each recomputing it.
+    inputs = [table_path(folder, t) for t in (OUTBREAK_RAW, RECALL_RAW, PATHOGEN_KEYWORDS)]
+    return derived_table(
+        spark,
+        "earliest_match",
+        inputs,
+        lambda: matching.earliest_match(_outbreaks(spark, folder), _recalls(spark, folder), _dictionary(spark, folder)),
     )
 
 

@@ -7,10 +7,14 @@ fresh temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from eventlag.sources import versioned
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,3 +36,34 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/eventlag/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the input tables' paths, sizes and modification times.
+
+    A rewritten input gets a new fingerprint, so results derived from it are built
+    again instead of being read stale.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        status = fs.getFileStatus(p)
+        parts.append(f"{status.getPath().toString()}|{fs.getContentSummary(p).getLength()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:16]
+
+
+def derived_table(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
+    """``build()`` computed once per state of ``inputs`` and kept as a table.
+
+    The result is written under the checkpoint folder, keyed by the inputs'
+    fingerprint; later calls over the same inputs read it instead of recomputing, as a
+    published layer would be read by the jobs downstream of it.
+    """
+    path = f"{checkpoint_root(spark).rstrip('/')}/eventlag/derived/{name}-{input_fingerprint(spark, inputs)}"
+    current = versioned.latest(spark, path)
+    if current is None:
+        current = versioned.write_parquet(build(), path)
+    return spark.read.parquet(current)

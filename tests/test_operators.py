@@ -278,3 +278,23 @@ def test_thousand_keyword_dictionary_compiles(spark):
     assert d.small
     got = tag(rows, "reason_for_recall", d, "fda_keyword").select("recall_number", "fda_keyword").collect()
     assert [tuple(r) for r in got] == [("r1", "kw0420")]
+
+
+def test_derived_table_is_reused_until_inputs_change(spark):
+    from eventlag.plans.workspace import derived_table
+
+    folder = tempfile.mkdtemp(prefix="derived-")
+    table = os.path.join(folder, "t.parquet")
+    spark.range(3).write.parquet(table)
+    builds = []
+
+    def build():
+        builds.append(1)
+        return spark.read.parquet(table).agg(F.count(F.lit(1)).alias("n"))
+
+    assert derived_table(spark, "count_t", [table], build).first()["n"] == 3
+    assert derived_table(spark, "count_t", [table], build).first()["n"] == 3
+    assert len(builds) == 1
+    spark.range(5).write.mode("append").parquet(table)
+    assert derived_table(spark, "count_t", [table], build).first()["n"] == 8
+    assert len(builds) == 2
