@@ -43,7 +43,14 @@ def _recalls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _outbreaks(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_outbreaks(read_table(spark, folder, OUTBREAK_RAW))
+    # Staged once per state of the raw table and kept: every job over the same input
+    # then sees the same outbreak ids, also for identical rows whose order is open.
+    return derived_table(
+        spark,
+        "stg_outbreaks",
+        [table_path(folder, OUTBREAK_RAW)],
+        lambda: staging.stage_outbreaks(read_table(spark, folder, OUTBREAK_RAW)),
+    )
 
 
 def _dictionary(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,9 +337,7 @@ def untagged_etiologies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _outbreaks_and_match(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Dictionary]:
-    staged = _outbreaks(spark, folder)
-    d = Dictionary(_dictionary(spark, folder))
-    return staged, matching.earliest_match(staged, _recalls(spark, folder), d), d
+    return _outbreaks(spark, folder), _matched(spark, folder), Dictionary(_dictionary(spark, folder))
 
 
 def matched_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
