@@ -298,3 +298,17 @@ def test_derived_table_is_reused_until_inputs_change(spark):
     spark.range(5).write.mode("append").parquet(table)
     assert derived_table(spark, "count_t", [table], build).first()["n"] == 8
     assert len(builds) == 2
+
+
+def test_numbering_spreads_a_hot_group_of_identical_rows(spark):
+    # Made-up rows: 3,000 identical rows plus 300 distinct ones.
+    rows = [("2010", "1", "Ohio")] * 3000 + [("2011", str(m % 12 + 1), f"S{m}") for m in range(300)]
+    df = spark.createDataFrame(rows, "year string, month string, state string")
+    order = [F.col(c).asc_nulls_last() for c in ("year", "month", "state")]
+    numbered = staging.number_rows(df, order, "rid", 8).withColumn("pid", F.spark_partition_id())
+    ids = sorted(r.rid for r in numbered.select("rid").collect())
+    assert ids == list(range(1, 3301))
+    biggest = numbered.groupBy("pid").count().agg(F.max("count")).first()[0]
+    assert biggest < 3000
+    first_2011 = numbered.where("year = '2011'").agg(F.min("rid")).first()[0]
+    assert first_2011 == 3001
