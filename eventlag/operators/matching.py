@@ -239,8 +239,10 @@ def match_window_sensitivity(
     least = least_lag_per_outbreak(outbreaks, recalls, dictionary, max(windows))
     spark = outbreaks.sparkSession
     wins = spark.createDataFrame([(int(w),) for w in windows], "window_days int")
-    # The window list is a handful of parameters, so broadcasting it is bounded.
-    per_window = least.join(F.broadcast(wins), F.col("least_days") <= F.col("window_days"))
+    # Each outbreak counts once for every window its least lag fits in.
+    per_window = least.withColumn("window_days", F.explode(F.array(*[F.lit(int(w)) for w in windows]))).where(
+        F.col("least_days") <= F.col("window_days")
+    )
     stats = per_window.groupBy("window_days").agg(
         F.count(F.lit(1)).alias("matched_outbreaks"),
         F.sum("least_days").alias("__sum"),
