@@ -258,3 +258,10 @@ def recall_fanout(matched: DataFrame) -> DataFrame:
         F.min(DAYS).alias("min_days"),
         F.max(DAYS).alias("max_days"),
     )
+
+
+def lag_by_firm(matched: DataFrame, names: DataFrame) -> DataFrame:
+    """Lag per recalling firm (spellings merged by ``names``: one row per firm text with
+    its ``firm_key`` and ``display_name``) over matched outbreaks with a firm."""
+    keyed = matched.join(names.select("recalling_firm", "firm_key", "display_name"), "recalling_firm")
+    return keyed.groupBy("firm_key").agg(F.first("display_name").alias("display_name"), *lag_columns())

@@ -399,3 +399,8 @@ def quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
         .unionByName(outbreak_side.select(F.lit("outbreak_raw").alias("table_name"), "reason", "rows"))
         .orderBy("table_name", "reason")
     )
+
+
+def lag_by_firm(spark: SparkSession, folder: str) -> DataFrame:
+    """Recall lag per recalling firm, spellings merged, over matched outbreaks."""
+    return summaries.lag_by_firm(_matched(spark, folder), firms.firm_names(_raw_recalls(spark, folder)))

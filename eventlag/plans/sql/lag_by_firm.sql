@@ -1,0 +1,15 @@
+-- Recall lag per firm key over matched outbreaks (DuckDB).
+WITH spelled AS (
+    SELECT recalling_firm, count(*) AS rows,
+           trim(regexp_replace(regexp_replace(lower(nfc_normalize(recalling_firm)), '[.,]', '', 'g'), '\s+', ' ', 'g')) AS firm_key
+    FROM recall_raw WHERE recalling_firm IS NOT NULL GROUP BY 1
+), names AS (
+    SELECT recalling_firm, firm_key,
+           first(recalling_firm ORDER BY rows DESC, recalling_firm) OVER (PARTITION BY firm_key) AS display_name
+    FROM spelled WHERE firm_key <> ''
+)
+SELECT n.firm_key, min(n.display_name) AS display_name, count(*)::BIGINT AS matched_outbreaks,
+       sign(sum(m.days_to_recall)) * ((20 * abs(sum(m.days_to_recall))::HUGEINT + count(*)) // (2 * count(*))) / 10.0 AS avg_days_to_recall,
+       median(m.days_to_recall)::DOUBLE AS median_days_to_recall
+FROM earliest_match m JOIN names n USING (recalling_firm)
+GROUP BY 1
