@@ -1,14 +1,12 @@
 """Where jobs keep intermediate results: the cluster's shared checkpoint folder.
 
-Jobs never pick a machine-local folder on a cluster. They read ``spark.checkpoint.dir``
-from the session; only a local-mode session without one (a laptop or a test) gets a
-fresh temporary folder.
+Jobs read ``spark.checkpoint.dir`` from the session. A session without one gets a folder
+under its warehouse, which every executor can reach as well.
 """
 
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
 from collections.abc import Callable
 
@@ -18,19 +16,12 @@ from eventlag.sources import versioned
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set from a temporary one only in local mode."""
+    """The session's checkpoint folder; set to one under the warehouse if there is none."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventlag-checkpoints-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/checkpoints")
+    return sc.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
