@@ -21,16 +21,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from eventlag.llm.storage import stored
 
 CAPACITY = 4096
 END_ID = 1
 
-_PLACED = StructType.fromDDL(
-    "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-)
+_PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, rank long"
 
 Packed = list[tuple[tuple[int, ...], int]]
@@ -183,7 +180,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACIT
             at = np.searchsorted(places.value[:, 0], length << 44 | rank, side="right") - 1
             found = places.value[at]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(found[:, 1] + rank), pa.array(found[:, 2])], _PLACED.names
+                [*batch.columns[:5], pa.array(found[:, 1] + rank), pa.array(found[:, 2])],
+                [*batch.schema.names[:5], "sequence_id", "offset"],
             )
 
     return ranked.select("doc_id", "piece", "start", "length", "ids_crc32", "rank").mapInArrow(placed, _PLACED)
