@@ -3,6 +3,7 @@
     python -m eventlag list
     python -m eventlag run earliest_match --tables /data/tables --out /data/out/matched
     python -m eventlag run mart_lag_by_pathogen --tables /data/tables --show 20
+    python -m eventlag refresh --tables /data/tables --root /data/lag --run-date 2026-08-10
 
 On a cluster, submit this module with ``spark-submit`` (the session comes from the
 submit settings); ``--master`` is for a local run.
@@ -13,6 +14,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from datetime import date
 
 from eventlag.plans import ingest, jobs, refresh
 
@@ -39,6 +41,12 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result here as Parquet (a new folder)")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     run.add_argument("--master", help="Spark master for a local run, e.g. local[8]")
+    week = sub.add_parser("refresh", help="run or resume the weekly refresh of one date")
+    week.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
+    week.add_argument("--root", required=True, help="folder that keeps all layers from week to week")
+    week.add_argument("--run-date", default=date.today().isoformat(), help="yyyy-MM-dd, today by default")
+    week.add_argument("--run-time", help="load time, yyyy-MM-dd HH:mm:ss; midnight of the run date by default")
+    week.add_argument("--master", help="Spark master for a local run, e.g. local[8]")
     args = parser.parse_args(argv)
 
     jobs_by_name = registry()
@@ -47,6 +55,13 @@ def main(argv: list[str] | None = None) -> int:
             doc = (inspect.getdoc(jobs_by_name[name]) or "").splitlines()
             print(f"{name:32s} {doc[0] if doc else ''}")
         return 0
+    if args.command == "refresh":
+        from eventlag.session import build_session
+
+        spark = build_session(args.master, app_name="eventlag-refresh")
+        run_time = args.run_time or f"{args.run_date} 00:00:00"
+        refresh.weekly_refresh(spark, args.tables, args.root, args.run_date, run_time).show(truncate=False)
+        return 0
     if args.job not in jobs_by_name:
         parser.error(f"unknown job {args.job!r}; see 'list'")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_clusters(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_clusters(edges: DataFrame) -> DataFrame:
     """``outbreak_id, cluster_id, cluster_outbreaks, cluster_recalls`` for every outbreak
     with at least one edge. ``edges`` holds ``outbreak_id, recall_number`` pairs."""
     e = (
@@ -25,7 +25,7 @@ def connected_clusters(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         .checkpoint(eager=True)
     )
     labels = e.select("outbreak_id").distinct().withColumn("label", F.col("outbreak_id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         per_recall = e.join(labels, "outbreak_id").groupBy("recall_number").agg(F.min("label").alias("label"))
         per_outbreak = e.join(per_recall, "recall_number").groupBy("outbreak_id").agg(
             F.min("label").alias("label")

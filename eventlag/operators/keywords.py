@@ -1,11 +1,10 @@
 """Keyword tagging: pair text rows with the dictionary rows whose keyword they contain.
 
-The test is a literal, case-insensitive substring test with no equality key. A
-dictionary of checked, small size (the usual case: tens of rows) is compiled into the
+The test is a literal, case-insensitive substring test with no equality key. The
+dictionary is reference data that people maintain by hand; it is compiled into the
 projection itself: one ``contains`` per keyword on the row's lower-cased text, the hits
 exploded into rows. That keeps tagging a narrow, code-generated step with no join,
-broadcast or shuffle. Past the size limit, tagging switches to an exact equi-join on
-the substrings of each distinct text, which scales with the dictionary.
+broadcast or shuffle, whatever the dictionary's size.
 """
 
 from __future__ import annotations
@@ -13,9 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dictionaries up to this many rows are compiled into the projection.
-MAX_INLINE_KEYWORDS = 1_000
-
 
 def load_dictionary(df: DataFrame) -> DataFrame:
     """The three dictionary columns, texts unchanged (case and spaces kept)."""
@@ -27,20 +23,11 @@ def load_dictionary(df: DataFrame) -> DataFrame:
 
 
 class Dictionary:
-    """A keyword dictionary with its size checked once.
-
-    ``rows`` holds the dictionary's rows when it is small enough to inline (its size is
-    bounded by ``MAX_INLINE_KEYWORDS``), else ``None``.
-    """
+    """A keyword dictionary, read once; ``rows`` holds its rows."""
 
-    def __init__(self, df: DataFrame, limit: int = MAX_INLINE_KEYWORDS):
+    def __init__(self, df: DataFrame):
         self.df = df
-        head = df.limit(limit + 1).collect()
-        self.rows = [r.asDict() for r in head] if len(head) <= limit else None
-
-    @property
-    def small(self) -> bool:
-        return self.rows is not None
+        self.rows = [r.asDict() for r in df.collect()]
 
 
 def as_dictionary(dictionary: DataFrame | Dictionary) -> Dictionary:
@@ -62,23 +49,17 @@ def tag(
     """
     d = as_dictionary(dictionary)
     cols = [keyword_col, *(carry or [])]
-    if d.small:
-        return _tag_inline(rows, text_col, d.rows, cols)
-    return _tag_by_substrings(rows, text_col, d.df.select(*cols), keyword_col)
+    return _tag_inline(rows, text_col, d.rows, cols)
 
 
 def distinct_keywords(dictionary: DataFrame | Dictionary, keyword_col: str) -> Dictionary:
     """The distinct values of one dictionary column, as a dictionary of its own."""
     d = as_dictionary(dictionary)
-    if d.small:
-        seen: dict[str, None] = {}
-        for r in d.rows:
-            seen.setdefault(r[keyword_col], None)
-        out = Dictionary.__new__(Dictionary)
-        out.df = d.df.select(keyword_col).distinct()
-        out.rows = [{keyword_col: k} for k in seen]
-        return out
-    return Dictionary(d.df.select(keyword_col).distinct())
+    seen = dict.fromkeys(r[keyword_col] for r in d.rows)
+    out = Dictionary.__new__(Dictionary)
+    out.df = d.df.select(keyword_col).distinct()
+    out.rows = [{keyword_col: k} for k in seen]
+    return out
 
 
 def sql_string(value: str) -> str:
@@ -106,39 +87,3 @@ def _tag_inline(rows: DataFrame, text_col: str, dict_rows: list[dict], cols: lis
     return rows.select("*", found).select(
         *[F.col(f"`{c}`") for c in rows.columns], *[F.col(f"__hit.{c}").alias(c) for c in cols]
     )
-
-
-def _tag_by_substrings(rows: DataFrame, text_col: str, kw: DataFrame, keyword_col: str) -> DataFrame:
-    """Exact tagging for a dictionary too large to inline.
-
-    Every substring of each distinct lower-cased text whose length equals some keyword
-    length is joined to the keywords on equality. The set of keyword lengths is bounded
-    by the longest keyword, so it is collected; all else stays distributed. An empty
-    keyword matches the empty substring that every text has.
-    """
-    kw = (
-        kw.where(F.col(keyword_col).isNotNull())
-        .withColumn("__kw", F.lower(F.col(keyword_col)))
-        .withColumn("__len", F.length("__kw"))
-    )
-    lengths = sorted(r[0] for r in kw.select("__len").distinct().collect())
-    texts = (
-        rows.select(F.lower(F.col(text_col)).alias("__text"))
-        .where(F.col("__text").isNotNull())
-        .distinct()
-    )
-    grams = (
-        texts.withColumn("__len", F.explode(F.array(*[F.lit(n) for n in lengths])))
-        .where(F.length("__text") >= F.col("__len"))
-        .withColumn(
-            "__pos", F.explode(F.sequence(F.lit(1), F.length("__text") - F.col("__len") + 1))
-        )
-        .select("__text", "__len", F.expr("substring(__text, __pos, __len)").alias("__kw"))
-        .distinct()
-    )
-    hits = grams.join(kw, ["__kw", "__len"]).drop("__kw", "__len")
-    return (
-        rows.withColumn("__text", F.lower(F.col(text_col)))
-        .join(hits, "__text")
-        .drop("__text")
-    )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlag.functions import compact_date_sql, month_start_date, severity_sql, whole_number
+from eventlag.plans.workspace import checkpoint_root
 from eventlag.schemas import OUTBREAK_FIELDS, STG_OUTBREAK_COLUMNS, STG_RECALL_COLUMNS
 
 
@@ -76,6 +77,9 @@ def number_rows(df: DataFrame, order: list[Column], id_col: str, partitions: int
         .withColumn(pid, F.spark_partition_id())
         .withColumn(pos, F.monotonically_increasing_id())
     )
+    # Counted and joined below: both must see one and the same partitioning.
+    checkpoint_root(df.sparkSession)
+    ranged = ranged.checkpoint()
     counts = ranged.groupBy(pid).agg(F.count(F.lit(1)).alias("__n"), F.min(pos).alias("__first"))
     before = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -101,7 +105,7 @@ def stage_outbreaks(raw: DataFrame, partitions: int | None = None) -> DataFrame:
     lead = ["year", "month", "state", "etiology"]
     order = [F.col(c).asc_nulls_last() for c in lead + [c for c in OUTBREAK_FIELDS if c not in lead]]
     if partitions is None:
-        partitions = max(1, raw.sparkSession.sparkContext.defaultParallelism)
+        partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = number_rows(kept, order, "outbreak_id", partitions)
     year = whole_number("year")
     month = whole_number("month")

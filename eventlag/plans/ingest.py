@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlag.schemas import OUTBREAK_HEADERS, PAGE_SIZE, RECALL_FIELDS, SKIP_CAP
-from eventlag.sources import exports, pages, raw, snapshots
+from eventlag.sources import exports, pages, raw, snapshots, versioned
 from eventlag.sources.tables import OUTBREAK_EXPORT, RECALL_PAGES, read_table
 
 DEFAULT_RUN_DATE = "2026-08-03"
@@ -107,7 +107,10 @@ def recall_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
     dates = [r[0].isoformat() for r in pages.fetch_dates(replies).select("fetch_date").distinct().collect()]
     landed = []
     for day in sorted(dates):
-        day_folder, _ = land_recalls(replies, landing, day)
+        try:
+            day_folder, _ = land_recalls(replies, landing, day)
+        except versioned.EmptyWriteError:
+            continue  # this fetch got no records; the others still count
         landed.append(snapshots.read_json_snapshot(spark, day_folder, LANDED_RECORD_SCHEMA))
     if not landed:
         raise snapshots.EmptySnapshotError("no fetch to land")

@@ -2,7 +2,7 @@
 
 ``folder`` holds the input tables as ``<name>.parquet``: ``recall_raw``, ``outbreak_raw``,
 ``recall_pages``, ``outbreak_export`` and ``pathogen_keywords``. Each function returns a
-lazy DataFrame; nothing runs until the caller writes or collects it.
+DataFrame that the caller writes or collects; some run a first part at once.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from eventlag.operators import (
     versions,
 )
 from eventlag.operators.keywords import Dictionary, load_dictionary
-from eventlag.plans.workspace import derived_table, run_folder
+from eventlag.plans.workspace import run_folder
 from eventlag.sources import pages
 from eventlag.sources.tables import (
     OUTBREAK_RAW,
@@ -34,7 +34,6 @@ from eventlag.sources.tables import (
     RECALL_PAGES,
     RECALL_RAW,
     read_table,
-    table_path,
 )
 
 
@@ -43,14 +42,7 @@ def _recalls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _outbreaks(spark: SparkSession, folder: str) -> DataFrame:
-    # Staged once per state of the raw table and kept: every job over the same input
-    # then sees the same outbreak ids, also for identical rows whose order is open.
-    return derived_table(
-        spark,
-        "stg_outbreaks",
-        [table_path(folder, OUTBREAK_RAW)],
-        lambda: staging.stage_outbreaks(read_table(spark, folder, OUTBREAK_RAW)),
-    )
+    return staging.stage_outbreaks(read_table(spark, folder, OUTBREAK_RAW))
 
 
 def _dictionary(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,15 +50,7 @@ def _dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _matched(spark: SparkSession, folder: str) -> DataFrame:
-    # Computed once per state of the input tables and kept, so the marts and analyses
-    # read one stored match instead of each recomputing it.
-    inputs = [table_path(folder, t) for t in (OUTBREAK_RAW, RECALL_RAW, PATHOGEN_KEYWORDS)]
-    return derived_table(
-        spark,
-        "earliest_match",
-        inputs,
-        lambda: matching.earliest_match(_outbreaks(spark, folder), _recalls(spark, folder), _dictionary(spark, folder)),
-    )
+    return matching.earliest_match(_outbreaks(spark, folder), _recalls(spark, folder), _dictionary(spark, folder))
 
 
 def stg_recalls(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Steps run in order and each writes its own folder under ``root``: land both
 snapshots, replace the raw tables and the dictionary, stage, check, match once, build
-the marts. A step whose folder already holds a complete version is skipped, so a
-restarted run resumes after the last completed step; an interrupted step left no
+the marts. A step whose folder for the run date already holds a complete version is
+skipped, so a restarted run resumes after the last completed step; an interrupted step left no
 complete version and simply runs again, so nothing is counted twice. Staged and matched layers are published as views and
 marts as tables, one database per layer.
 """
@@ -79,7 +79,7 @@ def run_refresh(
     run_date: str = ingest.DEFAULT_RUN_DATE,
     run_ts: str = raw.DEFAULT_RUN_TS,
 ) -> DataFrame:
-    """Run (or resume) the refresh under ``root`` and return row counts per relation."""
+    """Run (or resume) the refresh of ``run_date`` under ``root``; row counts per relation."""
     root = root.rstrip("/")
     landing = f"{root}/landing"
     paths = {
@@ -91,6 +91,9 @@ def run_refresh(
         "int_outbreak_recall_matched": f"{root}/silver/int_outbreak_recall_matched",
         **{m: f"{root}/gold/{m}" for m in MARTS},
     }
+    # Each run date has its own folders, so a new week does all steps again and replaces what
+    # is published, while a stopped or repeated run finds what it completed.
+    paths = {name: f"{path}/{run_date}" for name, path in paths.items()}
 
     recall_day = ingest.recall_landing_folder(landing, run_date)
     outbreak_day = ingest.outbreak_landing_folder(landing, run_date)
@@ -119,7 +122,7 @@ def run_refresh(
         return versioned.read_parquet(spark, path)
 
     def step(name: str, build: Callable[[], DataFrame]) -> Callable[[], None]:
-        return lambda: _parquet_step(spark, paths.get(name, f"{root}/checks/{name}"), build)
+        return lambda: _parquet_step(spark, paths.get(name, f"{root}/checks/{name}/{run_date}"), build)
 
     # Independent steps of each stage run as concurrent Spark jobs.
     _together(land_recalls, land_outbreaks)
@@ -157,20 +160,28 @@ def run_refresh(
     return out
 
 
-def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole refresh for run date 2026-08-03 from the recorded inputs in ``folder``."""
+def weekly_refresh(
+    spark: SparkSession,
+    folder: str,
+    root: str | None = None,
+    run_date: str = ingest.DEFAULT_RUN_DATE,
+    run_ts: str = raw.DEFAULT_RUN_TS,
+) -> DataFrame:
+    """The whole refresh from the recorded inputs in ``folder``, by default into a new folder."""
     from eventlag.plans.workspace import run_folder
 
-    root = run_folder(spark, "weekly_refresh")
+    root = root or run_folder(spark, "weekly_refresh")
     return run_refresh(
         spark,
         read_table(spark, folder, RECALL_PAGES),
         read_table(spark, folder, OUTBREAK_EXPORT),
         read_table(spark, folder, PATHOGEN_KEYWORDS),
         root,
+        run_date,
+        run_ts,
     )
 
 
-def quality_results(spark: SparkSession, root: str) -> DataFrame:
-    """The quality report a refresh under ``root`` stored."""
-    return versioned.read_parquet(spark, os.path.join(root, "checks", "quality_report"))
+def quality_results(spark: SparkSession, root: str, run_date: str = ingest.DEFAULT_RUN_DATE) -> DataFrame:
+    """The quality report that the refresh of ``run_date`` under ``root`` stored."""
+    return versioned.read_parquet(spark, os.path.join(root, "checks", "quality_report", run_date))

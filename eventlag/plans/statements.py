@@ -14,7 +14,6 @@ from importlib import resources
 _LAYERS = {
     "stg_recalls": [],
     "stg_outbreaks": [],
-    "earliest_match": ["stg_recalls", "stg_outbreaks"],
     "recall_quarantine": [],
     "outbreak_quarantine": [],
     "firm_recall_summary": [],

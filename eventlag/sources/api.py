@@ -74,13 +74,10 @@ class RecallApiReader(DataSourceReader):
         self.pages_per_partition = int(self.options.get("pages_per_partition", 10))
 
     def partitions(self) -> list[OffsetRange]:
-        first = fetch_page(self.options, 0)
-        if first is None:
-            return [OffsetRange(0, 0)]
-        total = ((json.loads(first).get("meta") or {}).get("results") or {}).get("total") or 0
-        last = min(int(total), self.cap)
+        # The walk ends at the first empty page, whatever total the API reports; a range past
+        # the end costs one request.
         step = self.page_size * self.pages_per_partition
-        return [OffsetRange(s, min(s + step, last)) for s in range(0, max(last, 1), step)]
+        return [OffsetRange(s, min(s + step, self.cap)) for s in range(0, self.cap, step)]
 
     def read(self, partition: OffsetRange) -> Iterator[tuple]:
         for skip in range(partition.start, partition.stop, self.page_size):

@@ -68,7 +68,7 @@ def read_json_snapshot(
     """
     if layout not in ("lines", "array"):
         raise ValueError(f"unknown JSON layout {layout!r}")
-    current = versioned.latest(spark, folder) or folder
+    current = versioned.require_latest(spark, folder)
     reader = spark.read.schema(schema)
     if layout == "array":
         reader = reader.option("multiLine", "true")

@@ -44,29 +44,7 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Tables smaller than this many bytes per core are spread over all cores after the scan.
-SMALL_TABLE_BYTES_PER_CORE = 8 * 1024 * 1024
-
-
-def table_bytes(spark: SparkSession, path: str) -> int:
-    """Stored size of a table (one file-system call)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength())
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan one table; filters and column choices of later steps reach the Parquet reader.
-
-    A small table (a few MB per core) may be stored as one file with one or two row
-    groups, which would leave most cores idle; it is spread over the cores after the
-    scan. Large tables already scan as many splits and are left as they are.
-    """
-    path = table_path(folder, name)
+    """Scan one table; filters and column choices of later steps reach the Parquet reader."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    df = reader.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if table_bytes(spark, path) < cores * SMALL_TABLE_BYTES_PER_CORE:
-        df = df.repartition(cores)
-    return df
+    return reader.parquet(table_path(folder, name))

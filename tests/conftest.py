@@ -1,13 +1,10 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from eventlag.session import build_session
 
-TABLES = ["recall_raw", "outbreak_raw", "recall_pages", "outbreak_export", "pathogen_keywords"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -44,27 +41,3 @@ def odd_dir(data_root):
     if not os.path.isdir(path):
         pytest.skip("no odd tables next to the scale folders")
     return path
-
-
-def duck(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    return con
-
-
-def normalise(rows):
-    out = []
-    for r in rows:
-        vals = []
-        for v in r:
-            if isinstance(v, float):
-                v = round(v, 9)
-            elif getattr(v, "tzinfo", None) is not None:
-                v = v.replace(tzinfo=None)
-            elif isinstance(v, list):
-                v = tuple(v)
-            vals.append(v)
-        out.append(tuple(vals))
-    return sorted(out, key=repr)

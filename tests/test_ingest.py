@@ -216,3 +216,14 @@ def test_export_file_report_matches_plain_reading(spark, request, folder):
         )
     got = {r.file_name: tuple(r)[1:] for r in ingest.export_file_report(spark, path).collect()}
     assert got == want
+
+
+def test_api_walk_does_not_trust_the_reported_total(spark):
+    from eventlag.sources.api import read_recall_api
+
+    # Made-up pages: the first reports no total, the second one that is too low.
+    folder = tempfile.mkdtemp(prefix="pages-")
+    for skip, meta in ((0, {}), (100, {"results": {"total": 3}})):
+        with open(os.path.join(folder, f"{skip}.json"), "w", encoding="utf-8") as fh:
+            json.dump({"meta": meta, "results": [{"recall_number": f"F-{skip + i}"} for i in range(3)]}, fh)
+    assert read_recall_api(spark, pages_dir=folder).count() == 6

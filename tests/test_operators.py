@@ -255,18 +255,6 @@ def test_match_plans_have_no_nested_loops_or_python(spark, small_dir):
             assert bad not in plan
 
 
-def test_large_dictionary_path_equals_inline_path(spark, mid_dir):
-    from eventlag.operators.keywords import Dictionary, tag
-
-    recalls = jobs.stg_recalls(spark, mid_dir).select("recall_number", "reason_for_recall")
-    dictionary = load_dictionary(read_table(spark, mid_dir, PATHOGEN_KEYWORDS))
-    cols = ["fda_keyword", "pathogen_category"]
-    inline = tag(recalls, "reason_for_recall", Dictionary(dictionary), "fda_keyword", cols[1:])
-    joined = tag(recalls, "reason_for_recall", Dictionary(dictionary, limit=3), "fda_keyword", cols[1:])
-    assert not Dictionary(dictionary, limit=3).small
-    assert sorted(map(tuple, inline.collect()), key=repr) == sorted(map(tuple, joined.collect()), key=repr)
-
-
 def test_thousand_keyword_dictionary_compiles(spark):
     from eventlag.operators.keywords import Dictionary, tag
 
@@ -275,31 +263,10 @@ def test_thousand_keyword_dictionary_compiles(spark):
     dictionary = spark.createDataFrame(words, "pathogen_keyword string, fda_keyword string, pathogen_category string")
     rows = spark.createDataFrame([("r1", "contains KW0420 here"), ("r2", None)], "recall_number string, reason_for_recall string")
     d = Dictionary(dictionary)
-    assert d.small
     got = tag(rows, "reason_for_recall", d, "fda_keyword").select("recall_number", "fda_keyword").collect()
     assert [tuple(r) for r in got] == [("r1", "kw0420")]
 
 
-def test_derived_table_is_reused_until_inputs_change(spark):
-    from eventlag.plans.workspace import derived_table
-
-    folder = tempfile.mkdtemp(prefix="derived-")
-    table = os.path.join(folder, "t.parquet")
-    spark.range(3).write.parquet(table)
-    builds = []
-
-    def build():
-        builds.append(1)
-        return spark.read.parquet(table).agg(F.count(F.lit(1)).alias("n"))
-
-    assert derived_table(spark, "count_t", [table], build).first()["n"] == 3
-    assert derived_table(spark, "count_t", [table], build).first()["n"] == 3
-    assert len(builds) == 1
-    spark.range(5).write.mode("append").parquet(table)
-    assert derived_table(spark, "count_t", [table], build).first()["n"] == 8
-    assert len(builds) == 2
-
-
 def test_numbering_spreads_a_hot_group_of_identical_rows(spark):
     # Made-up rows: 3,000 identical rows plus 300 distinct ones.
     rows = [("2010", "1", "Ohio")] * 3000 + [("2011", str(m % 12 + 1), f"S{m}") for m in range(300)]
@@ -312,3 +279,14 @@ def test_numbering_spreads_a_hot_group_of_identical_rows(spark):
     assert biggest < 3000
     first_2011 = numbered.where("year = '2011'").agg(F.min("rid")).first()[0]
     assert first_2011 == 3001
+
+
+def test_numbering_without_exchange_reuse_and_with_a_column_outside_the_order(spark, mid_dir):
+    raw = read_table(spark, mid_dir, OUTBREAK_RAW)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        order = [F.col(c).asc_nulls_last() for c in ("year", "month", "state")]
+        ids = [r.rid for r in staging.number_rows(raw, order, "rid", 8).select("rid").collect()]
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert sorted(ids) == list(range(1, raw.count() + 1))
