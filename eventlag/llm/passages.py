@@ -32,6 +32,8 @@ SLOT_BITS = 27
 BLOCK_BITS = 20
 #: Bytes of segments that are sorted together, about; an anchor with more is split.
 SORT_BYTES = 4 << 20
+#: Anchors are least hashes, so only their low bits are spread evenly.
+_SLOT = np.uint64((1 << SLOT_BITS) - 1)
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -86,8 +88,7 @@ def _anchor_counts(units: Units):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in texts.joined(list(texts.text_bytes(batch.column("text")))):
-                slots = segments(units, data, offsets)[0] >> np.uint64(64 - SLOT_BITS)
-                slot, n = np.unique(slots, return_counts=True)
+                slot, n = np.unique(segments(units, data, offsets)[0] & _SLOT, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(np.minimum(n, 2).astype(np.int32))], ["slot", "n"])
 
     return run
@@ -121,7 +122,7 @@ def _cut_segments(units: Units, bits):
             at = 0
             for part, data, offsets in texts.joined(list(texts.text_bytes(batch.column("text")))):
                 anchor, owner, first, count, firsts, starts, ends = segments(units, data, offsets)
-                slot = anchor >> np.uint64(64 - SLOT_BITS)
+                slot = anchor & _SLOT
                 often = (bits.value[(slot >> np.uint64(3)).astype(np.int64)] >> (7 - (slot & np.uint64(7))).astype(np.uint8)) & 1
                 chosen = np.flatnonzero(often)
                 anchor, owner, first, count = anchor[chosen], owner[chosen], first[chosen], count[chosen]
