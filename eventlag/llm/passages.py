@@ -5,8 +5,8 @@ its short run with the least hash. Equal windows have equal anchors, so only win
 share an anchor need to meet. Neighbouring windows mostly share one, and travel together as
 one segment.
 
-1. Anchors are counted over the whole collection. A bit map of fixed size keeps which occur
-   more than once; a false bit only costs work.
+1. Anchors are counted over the whole collection. Bit maps of fixed size keep which occur
+   more than once and which do so in different segments; a false bit only costs work.
 2. Segments with such anchors are cut out of the texts. Equal segments are merged before
    they move, with their number and least document.
 3. Segments with one anchor meet in one place, where a sorter decides which of their windows
@@ -84,35 +84,56 @@ def segments(units: Units, data: np.ndarray, offsets: np.ndarray) -> tuple[np.nd
     return hashes[anchor[new]], owner[new], window[new], np.diff(np.append(new, len(owner))), firsts, starts, ends
 
 
-def _anchor_counts(units: Units):
+def _names(units: Units, data: np.ndarray, first, count, starts, ends) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes that each segment spans and a hash of them."""
+    last = first + count + units.window - 2
+    a = first if starts is None else starts[first]
+    b = last + 1 if ends is None else ends[last]
+    return a, b, texts.range_hashes(data, a, b) if len(a) else np.zeros(0, np.uint64)
+
+
+def _anchor_uses(units: Units):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in texts.joined(list(texts.text_bytes(batch.column("text")))):
-                slot, n = np.unique(segments(units, data, offsets)[0] & _SLOT, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(np.minimum(n, 2).astype(np.int32))], ["slot", "n"])
+                anchor, _, first, count, _, starts, ends = segments(units, data, offsets)
+                name = _names(units, data, first, count, starts, ends)[2]
+                yield pa.RecordBatch.from_arrays([pa.array((anchor & _SLOT).astype(np.int32)), pa.array(name.view(np.int64))], ["slot", "name"])
 
     return run
 
 
 def _slot_bits(table: pa.Table) -> pa.Table:
     slots = table.column("slot").to_numpy()
-    bits = np.zeros(1 << BLOCK_BITS, np.uint8)
-    bits[slots & ((1 << BLOCK_BITS) - 1)] = 1
-    return pa.table({"block": pa.array([int(slots[0]) >> BLOCK_BITS], pa.int32()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+    bits = np.zeros((2, 1 << BLOCK_BITS), np.uint8)
+    bits[:, slots & ((1 << BLOCK_BITS) - 1)] = 1
+    bits[1, slots[~table.column("varied").to_numpy()] & ((1 << BLOCK_BITS) - 1)] = 0
+    packed = [pa.array([np.packbits(b).tobytes()], pa.binary()) for b in bits]
+    return pa.table({"block": pa.array([int(slots[0]) >> BLOCK_BITS], pa.int32()), "often": packed[0], "varied": packed[1]})
 
 
 def repeated_anchors(docs: DataFrame, units: Units) -> np.ndarray:
-    """Bit map of the anchors that occur more than once: 16 MB, whatever the collection."""
-    counts = docs.select("text").mapInArrow(_anchor_counts(units), "slot int, n int")
-    often = counts.groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").select("slot")
-    blocks = often.groupBy(F.shiftright("slot", BLOCK_BITS)).applyInArrow(_slot_bits, "block int, bits binary").collect()
-    bits = np.zeros((1 << SLOT_BITS) // 8, np.uint8)
+    """Two bit maps: anchors that occur more than once, and those whose segments differ.
+
+    They take 16 MB each, whatever the collection.
+    """
+    uses = docs.select("text").mapInArrow(_anchor_uses(units), "slot int, name long")
+    often = uses.groupBy("slot").agg(F.count(F.lit(1)).alias("n"), F.min("name").alias("a"), F.max("name").alias("b"))
+    marked = often.where("n > 1").select("slot", (F.col("a") != F.col("b")).alias("varied"))
+    blocks = marked.groupBy(F.shiftright("slot", BLOCK_BITS)).applyInArrow(_slot_bits, "block int, often binary, varied binary").collect()
+    bits = np.zeros((2, (1 << SLOT_BITS) // 8), np.uint8)
     size = (1 << BLOCK_BITS) // 8
     for b in blocks:
-        bits[b["block"] * size : (b["block"] + 1) * size] = np.frombuffer(b["bits"], np.uint8)
+        for kind, name in enumerate(("often", "varied")):
+            bits[kind, b["block"] * size : (b["block"] + 1) * size] = np.frombuffer(b[name], np.uint8)
     return bits
 
 
+def _marked(bits: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    slot = (anchor & _SLOT).astype(np.int64)
+    return (bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
+
+
 def _cut_segments(units: Units, bits):
     schema = ["row_key", "doc_id", "anchor", "first", "windows", "segment", "content"]
 
@@ -122,18 +143,14 @@ def _cut_segments(units: Units, bits):
             at = 0
             for part, data, offsets in texts.joined(list(texts.text_bytes(batch.column("text")))):
                 anchor, owner, first, count, firsts, starts, ends = segments(units, data, offsets)
-                slot = anchor & _SLOT
-                often = (bits.value[(slot >> np.uint64(3)).astype(np.int64)] >> (7 - (slot & np.uint64(7))).astype(np.uint8)) & 1
-                chosen = np.flatnonzero(often)
+                chosen = np.flatnonzero(_marked(bits.value[0], anchor))
                 anchor, owner, first, count = anchor[chosen], owner[chosen], first[chosen], count[chosen]
-                last = first + count + units.window - 2
-                a = first if starts is None else starts[first]
-                b = last + 1 if ends is None else ends[last]
-                name = texts.range_hashes(data, a, b) if len(a) else np.zeros(0, np.uint64)
-                # Within these texts one copy of each segment is enough.
+                a, b, name = _names(units, data, first, count, starts, ends)
+                # Only segments that have to be compared need their content, and one copy within these texts.
                 _, fresh = np.unique(name, return_index=True)
                 once = np.zeros(len(name), bool)
                 once[fresh] = True
+                once &= _marked(bits.value[1], anchor)
                 raw = data.tobytes()
                 content = [raw[x:y] if o else None for x, y, o in zip(a.tolist(), b.tolist(), once.tolist(), strict=True)]
                 for i in range(0, len(name), 20_000):
@@ -197,7 +214,7 @@ def repeated_stretches(docs: DataFrame, units: Units, compare, everywhere: Colum
         F.min("anchor").alias("anchor"), F.min("doc_id").alias("least_doc"), F.count(F.lit(1)).alias("copies"), F.max("content").alias("content")
     )
     merged = stored(merged, "merged-segments")
-    weights = merged.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("content")).alias("bytes")).where("n > 1")
+    weights = merged.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum(F.coalesce(F.length("content"), F.lit(0))).alias("bytes")).where("n > 1 and bytes > 0")
     parts = F.greatest(F.lit(1), F.ceil(F.col("bytes") / (4 * SORT_BYTES))).cast("int")
     shared = merged.join(weights.select("anchor", parts.alias("parts")), "anchor").withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
     solved = spread(shared.select("anchor", "part", "parts", "segment", "least_doc", "content")).sortWithinPartitions("anchor", "part")
