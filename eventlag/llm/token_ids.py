@@ -18,7 +18,7 @@ _WORD = regex.compile(r"[^\p{White_Space}]+")
 _ODD_SPACE = regex.compile(r"[\x1c-\x1f\x85]")
 _SIMPLE = regex.compile(r"[!-~À-ÿ]+")
 #: Words kept at most before the cache starts anew.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 1_000_000
 
 
 class TokenIds(dict):
@@ -30,6 +30,7 @@ class TokenIds(dict):
         rules = json.loads(self.tokenizer.to_str())
         self.pieces = regex.compile(rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.model = self.tokenizer.model
+        self.known: dict[str, bytes] = {}
         # The byte-level alphabet: printable bytes stand for themselves, others follow from 256 on.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
@@ -37,16 +38,24 @@ class TokenIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         if _SIMPLE.fullmatch(word) and "<|" not in word:
-            ids = [
-                token.id
-                for piece in self.pieces.findall(word.lower())
-                for token in self.model.tokenize("".join(map(self.letters.__getitem__, piece.encode())))
-            ]
+            low = word.lower()
+            found = self._piece(low) if low.isalpha() else b"".join(map(self._piece, self.pieces.findall(low)))
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            found = b"".join(i.to_bytes(4, "little") for i in ids)
         if len(self) >= CACHE_WORDS:
             self.clear()
-        found = self[word] = b"".join(i.to_bytes(4, "little") for i in ids)
+        self[word] = found
+        return found
+
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a piece that the tokenizer's rules do not split any further."""
+        found = self.known.get(piece)
+        if found is None:
+            if len(self.known) >= CACHE_WORDS:
+                self.known.clear()
+            letters = piece if piece.isascii() else "".join(map(self.letters.__getitem__, piece.encode()))
+            found = self.known[piece] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(letters)])
         return found
 
     def encode(self, text: str) -> bytes:
