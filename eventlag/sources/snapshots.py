@@ -68,8 +68,9 @@ def read_json_snapshot(
     """
     if layout not in ("lines", "array"):
         raise ValueError(f"unknown JSON layout {layout!r}")
-    current = versioned.require_latest(spark, folder)
     reader = spark.read.schema(schema)
+    # Arrays come from elsewhere, in plain folders; what this package lands has versions.
+    current = versioned.require_latest(spark, folder) if layout == "lines" else folder
     if layout == "array":
         reader = reader.option("multiLine", "true")
     return reader.json(current)

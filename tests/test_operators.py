@@ -234,7 +234,7 @@ def test_refresh_rerun_gives_same_counts(spark, small_dir):
     assert first == again and len(first) == 10
     assert spark.table("gold.mart_lag_by_pathogen").count() == first["mart_lag_by_pathogen"]
     assert spark.table("bronze.stg_fda_recalls").count() == first["stg_fda_recalls"]
-    matched = versioned.read_parquet(spark, f"{root}/silver/int_outbreak_recall_matched")
+    matched = versioned.read_parquet(spark, f"{root}/silver/int_outbreak_recall_matched/2026-08-03")
     assert matched.agg(F.sum("days_to_recall")).first()[0] is not None or first["int_outbreak_recall_matched"] == 0
 
 
