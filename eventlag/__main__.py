@@ -20,12 +20,12 @@ from eventlag.plans import ingest, jobs, refresh
 
 
 def registry() -> dict:
-    """Every job of ``(spark, folder)`` the package offers, by name."""
+    """Every job of ``(spark, folder)`` the package offers, by name; some take a ``root`` too."""
     found = {}
     for module in (jobs, ingest):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if not name.startswith("_") and fn.__module__ == module.__name__ and params == ["spark", "folder"]:
+            if not name.startswith("_") and fn.__module__ == module.__name__ and params in (["spark", "folder"], ["spark", "folder", "root"]):
                 found[name] = fn
     found["weekly_refresh"] = refresh.weekly_refresh
     return found
@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
+    run.add_argument("--root", help="folder where the job keeps its state from run to run, if it has any")
     run.add_argument("--out", help="write the result here as Parquet (a new folder)")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     run.add_argument("--master", help="Spark master for a local run, e.g. local[8]")
@@ -46,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     week.add_argument("--root", required=True, help="folder that keeps all layers from week to week")
     week.add_argument("--run-date", default=date.today().isoformat(), help="yyyy-MM-dd, today by default")
     week.add_argument("--run-time", help="load time, yyyy-MM-dd HH:mm:ss; midnight of the run date by default")
+    week.add_argument("--recall-api", help="fetch the recalls from this address instead of recorded replies")
+    week.add_argument("--outbreak-csv", nargs="+", help="read the outbreaks from these CSV exports instead of recorded lines")
     week.add_argument("--master", help="Spark master for a local run, e.g. local[8]")
     args = parser.parse_args(argv)
 
@@ -60,7 +63,9 @@ def main(argv: list[str] | None = None) -> int:
 
         spark = build_session(args.master, app_name="eventlag-refresh")
         run_time = args.run_time or f"{args.run_date} 00:00:00"
-        refresh.weekly_refresh(spark, args.tables, args.root, args.run_date, run_time).show(truncate=False)
+        refresh.weekly_refresh(
+            spark, args.tables, args.root, args.run_date, run_time, args.recall_api, args.outbreak_csv
+        ).show(truncate=False)
         return 0
     if args.job not in jobs_by_name:
         parser.error(f"unknown job {args.job!r}; see 'list'")
@@ -71,7 +76,7 @@ def main(argv: list[str] | None = None) -> int:
 
     already_running = SparkSession.getActiveSession() is not None
     spark = build_session(args.master, app_name=f"eventlag-{args.job}")
-    result = jobs_by_name[args.job](spark, args.tables)
+    result = jobs_by_name[args.job](spark, args.tables, **({"root": args.root} if args.root else {}))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     if args.show:

@@ -56,13 +56,13 @@ def stage_next_load(raw: DataFrame, table_path: str, whole: bool = False) -> int
     append it to the staged table. Returns the new bound, or None when nothing is new."""
     spark = raw.sparkSession
     mark = watermark(spark, table_path)
-    micros = F.unix_micros("ingested_at")
-    newer = raw if mark is None else raw.where(micros > F.lit(mark))
-    bound_col = F.max(micros) if whole else F.min(micros)
-    bound = newer.agg(bound_col.alias("b")).first()["b"]
+    # Plain timestamp comparisons reach the Parquet scan, so a run skips the loads before it.
+    loaded = F.col("ingested_at")
+    newer = raw if mark is None else raw.where(loaded > F.timestamp_micros(F.lit(mark)))
+    bound = newer.agg(F.unix_micros(F.max(loaded) if whole else F.min(loaded)).alias("b")).first()["b"]
     if bound is None:
         return None
-    batch = newer.where(micros <= F.lit(bound))
+    batch = newer.where(loaded <= F.timestamp_micros(F.lit(bound)))
     versioned.write_parquet(stage_recalls(batch), f"{table_path.rstrip('/')}/{PREFIX}{bound}")
     return int(bound)
 

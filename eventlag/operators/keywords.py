@@ -9,7 +9,7 @@ broadcast or shuffle, whatever the dictionary's size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -49,7 +49,7 @@ def tag(
     """
     d = as_dictionary(dictionary)
     cols = [keyword_col, *(carry or [])]
-    return _tag_inline(rows, text_col, d.rows, cols)
+    return _tag_inline(rows, text_col, d, cols)
 
 
 def distinct_keywords(dictionary: DataFrame | Dictionary, keyword_col: str) -> Dictionary:
@@ -67,12 +67,13 @@ def sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _tag_inline(rows: DataFrame, text_col: str, dict_rows: list[dict], cols: list[str]) -> DataFrame:
-    """Tag with the dictionary written into one SQL expression (parsed once)."""
+def keyword_hits(text_col: str, dictionary: Dictionary, keyword_col: str, cols: list[str]) -> Column:
+    """An array with the ``cols`` of every dictionary row whose keyword the text contains,
+    written as one SQL expression (parsed once); empty for NULL texts."""
     text = f"lower(`{text_col.replace('`', '``')}`)"
     hits = []
-    for r in dict_rows:
-        kw = r[cols[0]]
+    for r in dictionary.rows:
+        kw = r[keyword_col]
         if kw is None:
             continue
         fields = ", ".join(
@@ -80,10 +81,12 @@ def _tag_inline(rows: DataFrame, text_col: str, dict_rows: list[dict], cols: lis
         )
         hits.append(f"CASE WHEN contains({text}, lower({sql_string(kw)})) THEN named_struct({fields}) END")
     if not hits:
-        return rows.where(F.lit(False)).select(
-            "*", *[F.lit(None).cast("string").alias(c) for c in cols]
-        )
-    found = F.expr(f"explode(array_compact(array({', '.join(hits)})))").alias("__hit")
+        return F.array().cast(f"array<struct<{', '.join(f'{c}: string' for c in cols)}>>")
+    return F.expr(f"array_compact(array({', '.join(hits)}))")
+
+
+def _tag_inline(rows: DataFrame, text_col: str, dictionary: Dictionary, cols: list[str]) -> DataFrame:
+    found = F.explode(keyword_hits(text_col, dictionary, cols[0], cols)).alias("__hit")
     return rows.select("*", found).select(
         *[F.col(f"`{c}`") for c in rows.columns], *[F.col(f"__hit.{c}").alias(c) for c in cols]
     )

@@ -6,6 +6,8 @@ accuracy can be measured on rows they did not see.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -25,6 +27,8 @@ from pyspark.sql import functions as F
 from eventlag.functions import default_unknown
 from eventlag.operators.keywords import Dictionary, as_dictionary, tag
 
+#: The classifier's answer for reasons that are not about a pathogen.
+NO_PATHOGEN = "None"
 LAG_FEATURES = ["pathogen_category", "food_category", "classification", "state"]
 
 
@@ -74,38 +78,47 @@ def tagged_reasons(staged: DataFrame, dictionary: DataFrame | Dictionary) -> Dat
 
 
 def reason_classifier(staged: DataFrame, dictionary: DataFrame | Dictionary) -> DataFrame:
-    """Pathogen category for recall reasons no keyword catches, learned from reasons the
-    dictionary tags with exactly one category (TF-IDF words, logistic regression).
+    """Pathogen category, or ``None``, for each distinct recall reason, keywords aside.
+
+    Reasons that the dictionary tags with one category are examples of it; reasons without a
+    keyword are examples of ``None``, though some name a pathogen in other words. Keywords are
+    cut from the texts, so the model learns from what is written around them. Two models, each
+    fitted on one half of the reasons, score the other half: a reason is never judged by a
+    model that saw it, and an untagged one that reads like a pathogen recall gets a category.
 
-    Returns one row per distinct reason: ``reason_for_recall, source`` (``train``,
-    ``test`` for held-out tagged reasons, ``untagged``), ``keyword_category`` (the
-    dictionary's answer, NULL when untagged), ``predicted_category`` and ``probability``.
+    Returns ``reason_for_recall, source`` (``tagged`` or ``untagged``), ``keyword_category``
+    (NULL when untagged), ``predicted_category`` and ``probability``. Reasons with keywords of
+    several categories are left out.
     """
-    reasons = tagged_reasons(staged, dictionary)
-    single = F.size("categories") == 1
-    rows = reasons.select(
-        "reason_for_recall",
-        F.when(single, F.col("categories")[0]).alias("keyword_category"),
-        F.when(F.size("categories") == 0, "untagged")
-        .when(single & holdout(F.col("reason_for_recall")), "test")
-        .when(single, "train")
-        .otherwise("ambiguous")
-        .alias("source"),
-    ).where(F.col("source") != "ambiguous")
-    train = rows.where(F.col("source") == "train")
-    tokens = RegexTokenizer(inputCol="reason_for_recall", outputCol="words", pattern=r"[^\p{L}\p{N}]+")
-    tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16)
-    idf = IDF(inputCol="tf", outputCol="features")
-    featurize = Pipeline(stages=[tokens, tf, idf]).fit(train)
-    indexer = StringIndexer(inputCol="keyword_category", outputCol="label").fit(train)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, family="multinomial")
-    classifier = lr.fit(indexer.transform(featurize.transform(train)))
-    to_name = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
-    scored = to_name.transform(classifier.transform(featurize.transform(rows)))
-    return scored.select(
+    d = as_dictionary(dictionary)
+    keywords = sorted({r["fda_keyword"] for r in d.rows if r["fda_keyword"]}, key=len, reverse=True)
+    masked = F.col("reason_for_recall")
+    if keywords:
+        masked = F.regexp_replace(masked, "(?i)" + "|".join(re.escape(k) for k in keywords), " ")
+    rows = tagged_reasons(staged, d).where(F.size("categories") <= 1).select(
         "reason_for_recall",
-        "source",
-        "keyword_category",
-        "predicted_category",
-        F.array_max(vector_to_array("probability")).alias("probability"),
-    )
+        masked.alias("text"),
+        F.when(F.size("categories") == 0, "untagged").otherwise("tagged").alias("source"),
+        F.try_element_at("categories", F.lit(1)).alias("keyword_category"),
+        holdout(F.col("reason_for_recall"), 50).alias("second_half"),
+    ).withColumn("category", F.coalesce("keyword_category", F.lit(NO_PATHOGEN)))
+    steps = [
+        StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep"),
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16, binary=True),
+        IDF(inputCol="tf", outputCol="features"),
+        LogisticRegression(maxIter=50, regParam=0.01, family="multinomial"),
+    ]
+    scored = None
+    for half in (False, True):
+        model = Pipeline(stages=steps).fit(rows.where(F.col("second_half") != half))
+        to_name = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=model.stages[0].labels)
+        part = to_name.transform(model.transform(rows.where(F.col("second_half") == half))).select(
+            "reason_for_recall",
+            "source",
+            "keyword_category",
+            "predicted_category",
+            F.array_max(vector_to_array("probability")).alias("probability"),
+        )
+        scored = part if scored is None else scored.unionByName(part)
+    return scored

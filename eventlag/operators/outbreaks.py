@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlag.operators.keywords import Dictionary, as_dictionary, tag
+from eventlag.operators.keywords import Dictionary, as_dictionary, keyword_hits, tag
 from eventlag.operators.ordering import sorted_summary
 
 UNTAGGED = "Untagged"
@@ -35,16 +35,13 @@ def state_year_counts(outbreaks: DataFrame) -> DataFrame:
 def outbreak_categories(outbreaks: DataFrame, dictionary: DataFrame | Dictionary) -> DataFrame:
     """Each staged outbreak with each distinct pathogen category its etiology is tagged
     with, or ``Untagged``; columns of ``outbreaks`` plus ``pathogen_category``."""
-    d = as_dictionary(dictionary)
-    hits = tag(
-        outbreaks.select("outbreak_id", "pathogen_raw"), "pathogen_raw", d, "pathogen_keyword",
-        ["pathogen_category"],
-    ).select("outbreak_id", "pathogen_category").distinct()
-    tagged = outbreaks.join(hits, "outbreak_id")
-    untagged = outbreaks.join(hits, "outbreak_id", "left_anti").withColumn(
-        "pathogen_category", F.lit(UNTAGGED)
+    dictionary = as_dictionary(dictionary)
+    hits = F.array_distinct(
+        keyword_hits("pathogen_raw", dictionary, "pathogen_keyword", ["pathogen_category"])
     )
-    return tagged.unionByName(untagged)
+    untagged = F.array(F.struct(F.lit(UNTAGGED).alias("pathogen_category")))
+    found = F.explode(F.when(_tagged(dictionary), hits).otherwise(untagged)).alias("__hit")
+    return outbreaks.select("*", found).select(*outbreaks.columns, "__hit.pathogen_category")
 
 
 def outbreaks_by_year_category(outbreaks: DataFrame, dictionary: DataFrame | Dictionary) -> DataFrame:
@@ -79,19 +76,19 @@ def severity_rates(outbreaks: DataFrame, dictionary: DataFrame | Dictionary) ->
     )
 
 
+def _tagged(dictionary: DataFrame | Dictionary) -> Column:
+    """Whether an outbreak's etiology holds at least one dictionary pathogen keyword."""
+    return F.size(keyword_hits("pathogen_raw", as_dictionary(dictionary), "pathogen_keyword", ["pathogen_keyword"])) > 0
+
+
 def tagged_outbreaks(outbreaks: DataFrame, dictionary: DataFrame | Dictionary) -> DataFrame:
     """Staged outbreaks whose etiology holds at least one dictionary pathogen keyword."""
-    d = as_dictionary(dictionary)
-    hits = tag(
-        outbreaks.select("outbreak_id", "pathogen_raw"), "pathogen_raw", d, "pathogen_keyword"
-    ).select("outbreak_id").distinct()
-    return outbreaks.join(hits, "outbreak_id", "left_semi")
+    return outbreaks.where(_tagged(dictionary))
 
 
 def untagged_etiologies(outbreaks: DataFrame, dictionary: DataFrame | Dictionary) -> DataFrame:
     """Etiology texts no keyword covers, with their outbreaks and illnesses."""
-    rest = outbreaks.join(tagged_outbreaks(outbreaks, dictionary).select("outbreak_id"), "outbreak_id", "left_anti")
-    return rest.groupBy("pathogen_raw").agg(
+    return outbreaks.where(~_tagged(dictionary)).groupBy("pathogen_raw").agg(
         F.count(F.lit(1)).alias("outbreaks"), F.sum("illnesses").cast("long").alias("total_illnesses")
     )
 

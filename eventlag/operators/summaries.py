@@ -30,8 +30,9 @@ def total_columns(*cols: str) -> list[Column]:
     return [F.sum(c).cast("long").alias(f"total_{c}") for c in cols]
 
 
-def _by_avg(df: DataFrame, keys: list[str]) -> DataFrame:
-    return sorted_summary(df, F.col("avg_days_to_recall").asc(), *[F.col(k).asc_nulls_last() for k in keys])
+def by_lag(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Shortest mean lag first, ties by ``keys``. Keys can be free text, so this is a distributed sort."""
+    return df.orderBy(F.col("avg_days_to_recall").asc(), *[F.col(k).asc_nulls_last() for k in keys])
 
 
 def mart_lag_by_pathogen(matched: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def mart_lag_by_pathogen(matched: DataFrame) -> DataFrame:
         F.max(DAYS).alias("max_days_to_recall"),
         *total_columns("illnesses", "hospitalizations", "deaths"),
     )
-    return _by_avg(out, ["pathogen_category", "primary_pathogen"])
+    return by_lag(out, ["pathogen_category", "primary_pathogen"])
 
 
 def mart_lag_by_year(matched: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def mart_lag_by_food_category(matched: DataFrame) -> DataFrame:
     out = matched.groupBy(
         default_unknown("food_category").alias("food_category"), "pathogen_category"
     ).agg(*lag_columns(), *total_columns("illnesses", "hospitalizations", "deaths"))
-    return _by_avg(out, ["food_category", "pathogen_category"])
+    return by_lag(out, ["food_category", "pathogen_category"])
 
 
 def mart_recall_severity(matched: DataFrame) -> DataFrame:
@@ -92,12 +93,12 @@ def mart_recall_severity(matched: DataFrame) -> DataFrame:
     out = matched.groupBy(*keys).agg(
         *lag_columns(), *total_columns("illnesses", "hospitalizations", "deaths")
     )
-    return _by_avg(out, keys)
+    return by_lag(out, keys)
 
 
 def lag_by_pathogen_category(matched: DataFrame) -> DataFrame:
     """Mean and median lag per pathogen category."""
-    return _by_avg(matched.groupBy("pathogen_category").agg(*lag_columns()), ["pathogen_category"])
+    return by_lag(matched.groupBy("pathogen_category").agg(*lag_columns()), ["pathogen_category"])
 
 
 def era_label(year: Column, cuts: tuple[int, ...]) -> Column:
@@ -155,7 +156,7 @@ def lag_by_pathogen_year(matched: DataFrame) -> DataFrame:
 def lag_by_state(matched: DataFrame) -> DataFrame:
     """Lag per outbreak state (exact text, NULL its own group)."""
     out = matched.groupBy("state").agg(*lag_columns(), *total_columns("illnesses"))
-    return _by_avg(out, ["state"])
+    return by_lag(out, ["state"])
 
 
 def illness_weighted_lag(matched: DataFrame) -> DataFrame:

@@ -162,7 +162,7 @@ def bucket_of(recall_number: Column, buckets: int) -> Column:
 def write_current_table(current: DataFrame, path: str, buckets: int = 64) -> str:
     """Store the current recall table as a new version, partitioned by recall-number bucket."""
     folder = versioned.new_version(path)
-    current.withColumn("bucket", bucket_of(F.col("recall_number"), buckets)).write.mode(
+    current.withColumn("bucket", bucket_of(F.col("recall_number"), buckets)).repartition("bucket").write.mode(
         "errorifexists"
     ).partitionBy("bucket").parquet(folder)
     return folder
@@ -209,7 +209,7 @@ def upsert_into(path: str, fetched: DataFrame, run_ts: str = DEFAULT_RUN_TS, buc
     if counts.get("inserted", 0) + counts.get("replaced", 0) > 0:
         touched = merged.where(F.col("action") != "kept").select("bucket").distinct()
         rewrite = merged.join(touched, "bucket", "left_semi").drop("action")
-        rewrite.select(*RECALL_FIELDS, "ingested_at", "bucket").write.mode("errorifexists").partitionBy(
+        rewrite.select(*RECALL_FIELDS, "ingested_at", "bucket").repartition("bucket").write.mode("errorifexists").partitionBy(
             "bucket"
         ).parquet(versioned.new_version(path))
     return {k: counts.get(k, 0) for k in ("inserted", "replaced", "kept")}

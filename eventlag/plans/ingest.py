@@ -6,15 +6,21 @@ are passed in once, so a run that crosses midnight still reads the folder it wro
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventlag.schemas import OUTBREAK_HEADERS, PAGE_SIZE, RECALL_FIELDS, SKIP_CAP
+from eventlag.plans.workspace import run_folder
 from eventlag.sources import exports, pages, raw, snapshots, versioned
+from eventlag.sources.api import read_recall_api
 from eventlag.sources.tables import OUTBREAK_EXPORT, RECALL_PAGES, read_table
 
+log = logging.getLogger(__name__)
+
 DEFAULT_RUN_DATE = "2026-08-03"
 
 
@@ -70,13 +76,41 @@ def land_outbreaks(lines: DataFrame, root: str, run_date: str = DEFAULT_RUN_DATE
     return folder, per_file
 
 
+def land_recall_api(spark: SparkSession, root: str, run_date: str, **options: str) -> str:
+    """Fetch all records of the live API and land them as the snapshot of ``run_date``.
+
+    ``options`` are those of the ``recall_api`` source, such as ``url``. Returns the folder.
+    """
+    folder = recall_landing_folder(root, run_date)
+    n = snapshots.land_json(read_recall_api(spark, **options), folder)
+    log.info("landed %s recall records in %s", n, folder)
+    return folder
+
+
+def land_outbreak_files(spark: SparkSession, paths: list[str], root: str, run_date: str) -> str:
+    """Land the food outbreaks of CSV export files as the snapshot of ``run_date``.
+
+    Each file has its own header line, so files may order their columns differently; a column
+    that a file lacks is empty. Returns the folder.
+    """
+    rows = None
+    for path in paths:
+        table = spark.read.options(**snapshots.CSV_READ_OPTIONS).csv(path)
+        part = raw.conform(table, list(OUTBREAK_HEADERS)).where("`Primary Mode` = 'Food'")
+        rows = part if rows is None else rows.unionByName(part)
+    if rows is None:
+        raise snapshots.EmptySnapshotError("no export files to land")
+    folder = outbreak_landing_folder(root, run_date)
+    log.info("landed %s outbreaks in %s", snapshots.land_csv(rows, folder), folder)
+    return folder
+
+
 def load_raw_recalls(
     spark: SparkSession, landing_folder: str, table_path: str, run_ts: str = raw.DEFAULT_RUN_TS
 ) -> LoadReport:
     """Replace the raw recall table with the day's landed records (22 texts + load time)."""
     snap = snapshots.read_json_snapshot(spark, landing_folder, pages.RECORD_SCHEMA)
-    counts = raw.replace_table(raw.raw_recalls(snap, run_ts), table_path)
-    return LoadReport("raw_fda_recalls", counts)
+    return _load("raw_fda_recalls", snap, lambda rows: raw.raw_recalls(rows, run_ts), table_path)
 
 
 def load_raw_outbreaks(
@@ -84,8 +118,16 @@ def load_raw_outbreaks(
 ) -> LoadReport:
     """Replace the raw outbreak table with the day's landed CSV rows (17 texts + load time)."""
     snap = snapshots.read_csv_snapshot(spark, landing_folder)
-    counts = raw.replace_table(raw.raw_outbreaks(snap, run_ts), table_path)
-    return LoadReport("raw_cdc_outbreaks", counts)
+    return _load("raw_cdc_outbreaks", snap, lambda rows: raw.raw_outbreaks(rows, run_ts), table_path)
+
+
+def _load(step: str, snapshot: DataFrame, conform: Callable[[DataFrame], DataFrame], table_path: str) -> LoadReport:
+    """Replaces a raw table; rows read are counted at the snapshot, rows written at the table."""
+    read = Observation(step)
+    written = raw.replace_table(conform(snapshot.observe(read, F.count(F.lit(1)).alias("rows"))), table_path)
+    report = LoadReport(step, {"rows_read": int(read.get["rows"]), "rows_written": written})
+    log.info("%s: %s", step, report.counts)
+    return report
 
 
 # Jobs over a folder of input tables.
@@ -96,13 +138,16 @@ LANDED_RECORD_SCHEMA = (
 )
 
 
-def recall_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def recall_page_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Replay every recorded fetch, land its records as one JSON snapshot per fetch date,
-    and return the landed records with their fetch, offset and position."""
-    from eventlag.plans.workspace import run_folder
+    and return the landed records with their fetch, offset and position.
 
+    Pages, records, reported total and cap flag of each fetch go to ``reports/fetches``.
+    """
     replies = read_table(spark, folder, RECALL_PAGES)
-    landing = f"{run_folder(spark, 'recall_page_ingest')}/landing"
+    root = (root or run_folder(spark, "recall_page_ingest")).rstrip("/")
+    landing = f"{root}/landing"
+    versioned.write_parquet(pages.fetch_audit(replies), f"{root}/reports/fetches")
     # One row per fetch date: bounded by the number of fetches, not by their size.
     dates = [r[0].isoformat() for r in pages.fetch_dates(replies).select("fetch_date").distinct().collect()]
     landed = []
@@ -120,13 +165,15 @@ def recall_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def outbreak_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def outbreak_export_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Food outbreak lines of the CSV exports, fields found by header, landed as one CSV
-    snapshot for run date 2026-08-03 and returned as landed."""
-    from eventlag.plans.workspace import run_folder
+    snapshot for run date 2026-08-03 and returned as landed.
 
-    landing = f"{run_folder(spark, 'outbreak_export_ingest')}/landing"
-    day_folder, _ = land_outbreaks(read_table(spark, folder, OUTBREAK_EXPORT), landing)
+    Lines read and kept of each file go to ``reports/export_files``.
+    """
+    root = (root or run_folder(spark, "outbreak_export_ingest")).rstrip("/")
+    day_folder, per_file = land_outbreaks(read_table(spark, folder, OUTBREAK_EXPORT), f"{root}/landing")
+    versioned.write_parquet(per_file, f"{root}/reports/export_files")
     snap = snapshots.read_csv_snapshot(spark, day_folder)
     return snap.select(
         F.col("file_name"),
@@ -150,21 +197,17 @@ def export_file_report(spark: SparkSession, folder: str) -> DataFrame:
     return exports.export_file_report(read_table(spark, folder, OUTBREAK_EXPORT))
 
 
-def recall_raw_load(spark: SparkSession, folder: str) -> DataFrame:
+def recall_raw_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Land the run date's fetch, load it as the raw recall table and return that table."""
-    from eventlag.plans.workspace import run_folder
-
-    root = run_folder(spark, "recall_raw_load")
+    root = (root or run_folder(spark, "recall_raw_load")).rstrip("/")
     landing, _ = land_recalls(read_table(spark, folder, RECALL_PAGES), f"{root}/landing")
     load_raw_recalls(spark, landing, f"{root}/raw/fda_recalls")
     return raw.read_raw(spark, f"{root}/raw/fda_recalls")
 
 
-def outbreak_raw_load(spark: SparkSession, folder: str) -> DataFrame:
+def outbreak_raw_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Land the outbreak exports, load them as the raw outbreak table and return it."""
-    from eventlag.plans.workspace import run_folder
-
-    root = run_folder(spark, "outbreak_raw_load")
+    root = (root or run_folder(spark, "outbreak_raw_load")).rstrip("/")
     landing, _ = land_outbreaks(read_table(spark, folder, OUTBREAK_EXPORT), f"{root}/landing")
     load_raw_outbreaks(spark, landing, f"{root}/raw/cdc_outbreaks")
     return raw.read_raw(spark, f"{root}/raw/cdc_outbreaks")
@@ -180,8 +223,6 @@ def load_step_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows read, kept and written by each landing and raw-load step of run date
     2026-08-03, from the recorded replies and exports in ``folder``. For the recall
     landing, rows read are API replies and rows kept are the records taken from them."""
-    from eventlag.plans.workspace import run_folder
-
     root = run_folder(spark, "load_step_counts")
     replies = read_table(spark, folder, RECALL_PAGES)
     lines = read_table(spark, folder, OUTBREAK_EXPORT)
@@ -194,7 +235,7 @@ def load_step_counts(spark: SparkSession, folder: str) -> DataFrame:
     parsed = exports.parse_exports(lines)
     parts = [
         _measure(pages.pages_of_date(replies, DEFAULT_RUN_DATE), "land_recalls", "rows_read"),
-        _measure(recall_snapshot, "land_recalls", "rows_kept"),
+        _measure(pages.page_records(pages.pages_of_date(replies, DEFAULT_RUN_DATE)), "land_recalls", "rows_kept"),
         _measure(recall_snapshot, "land_recalls", "rows_written"),
         _measure(parsed, "land_outbreaks", "rows_read"),
         _measure(parsed.where(F.col("primary_mode") == "Food"), "land_outbreaks", "rows_kept"),

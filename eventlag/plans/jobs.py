@@ -2,11 +2,16 @@
 
 ``folder`` holds the input tables as ``<name>.parquet``: ``recall_raw``, ``outbreak_raw``,
 ``recall_pages``, ``outbreak_export`` and ``pathogen_keywords``. Each function returns a
-DataFrame that the caller writes or collects; some run a first part at once.
+DataFrame that the caller writes or collects; some run a first part at once. The marts, the
+dictionary and the quarantines also replace their table in the session's catalog. Jobs with a
+``root`` keep their state in that folder from run to run; without one they start afresh.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +31,8 @@ from eventlag.operators import (
     versions,
 )
 from eventlag.operators.keywords import Dictionary, load_dictionary
-from eventlag.plans.workspace import run_folder
-from eventlag.sources import pages
+from eventlag.plans.workspace import publish, run_folder
+from eventlag.sources import pages, versioned
 from eventlag.sources.tables import (
     OUTBREAK_RAW,
     PATHOGEN_KEYWORDS,
@@ -36,6 +41,8 @@ from eventlag.sources.tables import (
     read_table,
 )
 
+log = logging.getLogger(__name__)
+
 
 def _recalls(spark: SparkSession, folder: str) -> DataFrame:
     return staging.stage_recalls(read_table(spark, folder, RECALL_RAW))
@@ -64,10 +71,8 @@ def stg_outbreaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyword_seed_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The keyword dictionary, published as the session view ``pathogen_mapping``."""
-    dictionary = _dictionary(spark, folder)
-    dictionary.createOrReplaceTempView("pathogen_mapping")
-    return dictionary
+    """The keyword dictionary, published as the table ``raw.pathogen_mapping``."""
+    return publish(_dictionary(spark, folder), "raw", "pathogen_mapping")
 
 
 def earliest_match(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,20 +94,31 @@ def match_window_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _gold(matched: DataFrame, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return publish(build(matched), "gold", build.__name__)
+
+
 def mart_lag_by_pathogen(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.mart_lag_by_pathogen(_matched(spark, folder))
+    """Lag per pathogen, published as a gold table."""
+    mart = _gold(_matched(spark, folder), summaries.mart_lag_by_pathogen)
+    return summaries.by_lag(mart, ["pathogen_category", "primary_pathogen"])
 
 
 def mart_lag_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.mart_lag_by_year(_matched(spark, folder))
+    """Lag per outbreak year, published as a gold table."""
+    return _gold(_matched(spark, folder), summaries.mart_lag_by_year).orderBy("outbreak_year")
 
 
 def mart_lag_by_food_category(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.mart_lag_by_food_category(_matched(spark, folder))
+    """Lag per food category, published as a gold table."""
+    mart = _gold(_matched(spark, folder), summaries.mart_lag_by_food_category)
+    return summaries.by_lag(mart, ["food_category", "pathogen_category"])
 
 
 def mart_recall_severity(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.mart_recall_severity(_matched(spark, folder))
+    """Lag per recall class, published as a gold table."""
+    mart = _gold(_matched(spark, folder), summaries.mart_recall_severity)
+    return summaries.by_lag(mart, ["classification", "is_high_severity", "pathogen_category"])
 
 
 def lag_by_pathogen_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,12 +173,20 @@ def check_failure_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def recall_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Raw recall rows set aside, with the rule each one fails."""
-    return quality.recall_quarantine(read_table(spark, folder, RECALL_RAW))
+    return _set_aside(quality.recall_quarantine(_raw_recalls(spark, folder)), "recalls")
 
 
 def outbreak_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Raw food outbreak rows set aside, with the rule each one fails."""
-    return quality.outbreak_quarantine(read_table(spark, folder, OUTBREAK_RAW))
+    return _set_aside(quality.outbreak_quarantine(read_table(spark, folder, OUTBREAK_RAW)), "outbreaks")
+
+
+def _set_aside(rows: DataFrame, name: str) -> DataFrame:
+    """Publishes quarantined rows as ``quarantine.<name>`` and logs the count of each reason."""
+    kept = publish(rows, "quarantine", name)
+    for r in quality.reason_counts(kept).collect():
+        log.info("quarantine.%s: %s rows, %s", name, r["rows"], r["reason"])
+    return kept
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,9 +226,16 @@ def recall_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return versions.restatements(versions.change_history(_raw_recalls(spark, folder)))
 
 
-def recall_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The current recall table after merging the latest fetch by recall number."""
-    return versions.merge_actions(_current(spark, folder), _fetched(spark, folder)).drop("action")
+def recall_upsert_merge(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The current recall table after merging the latest fetch into it by recall number.
+
+    The table is built from the raw loads if ``root`` does not hold it yet.
+    """
+    table = f"{(root or run_folder(spark, 'recall_upsert_merge')).rstrip('/')}/current_recalls"
+    if versioned.latest(spark, table) is None:
+        versions.write_current_table(_current(spark, folder), table)
+    log.info("current recalls: %s", versions.upsert_into(table, _fetched(spark, folder)))
+    return versions.read_current_table(spark, table)
 
 
 def recall_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,7 +384,7 @@ def lag_mean_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_recall_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Outbreaks grouped into clusters linked through shared candidate recalls."""
-    return clusters.connected_clusters(match_candidates(spark, folder))
+    return clusters.recall_clusters(_outbreaks(spark, folder), _recalls(spark, folder), _dictionary(spark, folder))
 
 
 def lag_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,9 +397,9 @@ def recall_reason_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return models.reason_classifier(_recalls(spark, folder), _dictionary(spark, folder))
 
 
-def incremental_stage_recalls(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage raw recalls load by load into a persistent table and return the table."""
-    table = run_folder(spark, "incremental_stage_recalls")
+def incremental_stage_recalls(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stage the raw recall loads that ``root`` does not hold yet, one by one; all staged rows."""
+    table = root or run_folder(spark, "incremental_stage_recalls")
     raw_recalls = _raw_recalls(spark, folder)
     incremental.stage_all_loads(raw_recalls, table)
     return incremental.read_staged(spark, table)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from eventlag.operators import matching, quality, staging, summaries
 from eventlag.operators.keywords import load_dictionary
 from eventlag.plans import ingest
+from eventlag.plans.workspace import register_table, run_folder
 from eventlag.sources import raw, versioned
 from eventlag.sources.tables import OUTBREAK_EXPORT, PATHOGEN_KEYWORDS, RECALL_PAGES, read_table
 
@@ -66,8 +67,7 @@ def _publish(spark: SparkSession, root: str, name: str, path: str) -> None:
     if kind == "view":
         spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{current}`")
     else:
-        spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-        spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{current}'")
+        register_table(spark, layer, name, current)
 
 
 def run_refresh(
@@ -166,11 +166,20 @@ def weekly_refresh(
     root: str | None = None,
     run_date: str = ingest.DEFAULT_RUN_DATE,
     run_ts: str = raw.DEFAULT_RUN_TS,
+    recall_api: str | None = None,
+    outbreak_files: list[str] | None = None,
 ) -> DataFrame:
-    """The whole refresh from the recorded inputs in ``folder``, by default into a new folder."""
-    from eventlag.plans.workspace import run_folder
+    """The whole refresh from the recorded inputs in ``folder``, by default into a new folder.
 
-    root = root or run_folder(spark, "weekly_refresh")
+    With ``recall_api`` (an address) or ``outbreak_files`` (CSV exports) that side is landed from
+    there instead, unless the run date has been landed already.
+    """
+    root = (root or run_folder(spark, "weekly_refresh")).rstrip("/")
+    landing = f"{root}/landing"
+    if recall_api and not _done(spark, ingest.recall_landing_folder(landing, run_date)):
+        ingest.land_recall_api(spark, landing, run_date, url=recall_api)
+    if outbreak_files and not _done(spark, ingest.outbreak_landing_folder(landing, run_date)):
+        ingest.land_outbreak_files(spark, outbreak_files, landing, run_date)
     return run_refresh(
         spark,
         read_table(spark, folder, RECALL_PAGES),

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from eventlag.sources import versioned
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -23,3 +25,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/eventlag/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def register_table(spark: SparkSession, layer: str, name: str, folder: str) -> None:
+    """Makes ``layer.name`` stand for the Parquet files in ``folder``; files of an earlier
+    table of that name stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
+    spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{folder}'")
+
+
+def publish(rows: DataFrame, layer: str, name: str) -> DataFrame:
+    """Replaces the table ``layer.name``, kept under the warehouse, with ``rows`` and returns it."""
+    spark = rows.sparkSession
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    folder = versioned.write_parquet(rows, f"{warehouse}/eventlag/{layer}/{name}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+    register_table(spark, layer, name, folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -50,15 +50,15 @@ def raw_outbreaks(snapshot: DataFrame, run_ts: str = DEFAULT_RUN_TS) -> DataFram
     ).withColumn("ingested_at", timestamp_literal(run_ts))
 
 
-def replace_table(rows: DataFrame, path: str, allow_empty: bool = False) -> dict[str, int]:
+def replace_table(rows: DataFrame, path: str, allow_empty: bool = False) -> int:
     """Make the Parquet table at ``path`` hold exactly ``rows``, creating it if absent.
 
     The rows become the table's new current version; nothing is appended to the old
     one. An empty input raises ``EmptySnapshotError`` and keeps the old rows current.
-    Returns rows read and written.
+    Returns the rows written.
     """
     _, n = versioned.write_counted(rows, path, allow_empty=allow_empty)
-    return {"rows_read": n, "rows_written": n}
+    return n
 
 
 def read_raw(spark, path: str) -> DataFrame:

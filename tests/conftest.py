@@ -12,7 +12,7 @@ def spark():
     session = build_session(
         "local[4]",
         app_name="eventlag-tests",
-        **{"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": checkpoints},
+        **{"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": checkpoints, "spark.sql.warehouse.dir": f"{checkpoints}/warehouse"},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

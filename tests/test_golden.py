@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from eventlag.operators import matching, quality, staging, summaries
+from eventlag.operators import matching, outbreaks, quality, staging, summaries
 from eventlag.schemas import DEFAULT_DICTIONARY, OUTBREAK_FIELDS, RECALL_FIELDS
 
 N = None
@@ -165,3 +165,52 @@ def test_window_sensitivity_agrees_at_180(golden):
     rows = {r.window_days: r for r in matching.match_window_sensitivity(outbreaks, recalls, dictionary).collect()}
     assert rows[180].matched_outbreaks == matched.count()
     assert rows[30].matched_outbreaks == 6
+
+
+def _floats(rows):
+    return {tuple(float(v) if hasattr(v, "as_tuple") else v for v in r) for r in rows}
+
+
+def test_lag_analyses(golden):
+    matched = golden[3]
+    assert _floats(_rows(summaries.lag_by_pathogen_year(matched))) == {
+        ("Bacterial", 2010, 2, 90.0, 90.0, 14),
+        ("Bacterial", 2012, 2, 15.0, 15.0, 30),
+        ("Bacterial", 2013, 1, 7.0, 7.0, 6),
+        ("Viral", 2012, 2, 15.0, 15.0, 40),
+    }
+    assert [tuple(r) for r in summaries.lag_by_state(matched).collect()] == [
+        ("Maine", 1, 7.0, 7.0, 6),
+        ("Iowa", 1, 10.0, 10.0, None),
+        ("Utah", 3, 16.7, 15.0, 70),
+        ("Ohio", 2, 90.0, 90.0, 14),
+    ]
+    # Bacterial: (10 * 0 + 4 * 180 + 30 * 20 + 6 * 7) / 50 days; the outbreak without a count is left out.
+    assert _floats(_rows(summaries.illness_weighted_lag(matched))) == {("Bacterial", 4, 50, 27.2), ("Viral", 2, 40, 15.0)}
+    assert _rows(summaries.lag_histogram(matched)) == [(0, 2, 2 / 7), (10, 3, 5 / 7), (20, 1, 6 / 7), (180, 1, 1.0)]
+    assert _floats(_rows(summaries.lag_rolling_mean(matched))) == {(2010, 2, 2, 90.0), (2012, 4, 6, 40.0), (2013, 1, 5, 13.4)}
+    trend = {r[0]: r[1:] for r in _rows(summaries.lag_trend(matched))}
+    assert trend["Viral"] == (2, None)
+    assert trend["Bacterial"] == (5, pytest.approx(-1114 / 36))
+    won = {r.recall_number: (r.outbreaks_won, r.min_days, r.max_days) for r in summaries.recall_fanout(matched).collect()}
+    assert won["F-17"] == (2, 15, 15) and won["F-11"] == (1, 180, 180) and len(won) == 6
+
+
+def test_outbreak_analyses(golden):
+    staged, _, dictionary, matched = golden
+    assert set(_rows(outbreaks.state_year_counts(staged))) == {
+        ("Ohio", 2010, 2, 14, 0), ("Texas", 2010, 1, 7, 0), ("Iowa", 2012, 1, None, 1),
+        ("Utah", 2012, 3, 70, 0), ("Maine", 2013, 2, 9, 1), ("Idaho", 2013, 1, 9, 0),
+    }
+    listed = [tuple(r) for r in outbreaks.outbreak_pathogens(staged).where("outbreak_id = 5").orderBy("position").collect()]
+    assert listed == [(5, 1, "Norovirus Genogroup II"), (5, 2, "Salmonella enterica")]
+    # An outbreak with keywords of two categories counts once in each.
+    assert set(_rows(outbreaks.outbreaks_by_year_category(staged, dictionary))) == {
+        (2010, "Bacterial", 3, 21), (2012, "Bacterial", 2, 30), (2012, "Viral", 3, 70),
+        (2013, "Bacterial", 2, 15), (2013, "Viral", 1, 6), (2013, "Untagged", 1, 3),
+    }
+    assert _rows(outbreaks.untagged_etiologies(staged, dictionary)) == [("Vibrio parahaemolyticus", 1, 3)]
+    reasons = {(r.outbreak_id, r.reason) for r in outbreaks.unmatched_outbreaks(staged, matched, dictionary).collect()}
+    assert reasons == {(3, "no_recall_in_window"), (10, "no_date")}
+    shares = {r.outbreak_year: (r.tagged_outbreaks, r.matched_outbreaks) for r in outbreaks.matched_share_by_year(staged, matched, dictionary).collect()}
+    assert shares == {2010: (3, 2), 2012: (4, 4), 2013: (2, 1)}

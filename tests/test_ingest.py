@@ -227,3 +227,57 @@ def test_api_walk_does_not_trust_the_reported_total(spark):
         with open(os.path.join(folder, f"{skip}.json"), "w", encoding="utf-8") as fh:
             json.dump({"meta": meta, "results": [{"recall_number": f"F-{skip + i}"} for i in range(3)]}, fh)
     assert read_recall_api(spark, pages_dir=folder).count() == 6
+
+
+def test_live_sources_land_and_load(spark):
+    # Made-up API pages and export files; the second file orders its columns differently.
+    root, folder = tempfile.mkdtemp(prefix="live-"), tempfile.mkdtemp(prefix="pages-")
+    with open(os.path.join(folder, "0.json"), "w", encoding="utf-8") as fh:
+        json.dump({"results": [{"recall_number": "F-1", "state": ""}, {"recall_number": "F-2"}]}, fh)
+    landed = ingest.land_recall_api(spark, root, "2026-08-10", pages_dir=folder)
+    report = ingest.load_raw_recalls(spark, landed, f"{root}/recalls")
+    assert report.counts == {"rows_read": 2, "rows_written": 2}
+    assert {(r.recall_number, r.state) for r in raw.read_raw(spark, f"{root}/recalls").collect()} == {("F-1", ""), ("F-2", None)}
+
+    heads = list(OUTBREAK_HEADERS)
+    for name, order, mark in (("a.csv", heads, "\ufeff"), ("b.csv", heads[::-1], "")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(mark)
+            out = csv.DictWriter(fh, order)
+            out.writeheader()
+            for mode in ("Food", "Water"):
+                out.writerow({h: f'{name}, "{h}"' for h in heads} | {"Primary Mode": mode})
+    files = [os.path.join(folder, n) for n in ("a.csv", "b.csv")]
+    landed = ingest.land_outbreak_files(spark, files, root, "2026-08-10")
+    ingest.load_raw_outbreaks(spark, landed, f"{root}/outbreaks")
+    rows = raw.read_raw(spark, f"{root}/outbreaks").collect()
+    assert sorted(r.year for r in rows) == [f'{n}, "{heads[list(OUTBREAK_HEADERS.values()).index("year")]}"' for n in ("a.csv", "b.csv")]
+    assert {r.primary_mode for r in rows} == {"Food"}
+
+
+def test_jobs_with_a_root_go_on_from_their_last_run(spark, small_dir):
+    from eventlag.plans import jobs
+
+    root = tempfile.mkdtemp(prefix="root-")
+    first = jobs.recall_upsert_merge(spark, small_dir, f"{root}/merge").count()
+    files = sorted(os.listdir(f"{root}/merge/current_recalls"))
+    assert jobs.recall_upsert_merge(spark, small_dir, f"{root}/merge").count() == first
+    assert sorted(os.listdir(f"{root}/merge/current_recalls")) == files
+    staged = jobs.incremental_stage_recalls(spark, small_dir, f"{root}/staged").count()
+    runs = sorted(os.listdir(f"{root}/staged"))
+    assert jobs.incremental_stage_recalls(spark, small_dir, f"{root}/staged").count() == staged
+    assert sorted(os.listdir(f"{root}/staged")) == runs
+
+
+def test_jobs_replace_their_tables(spark, small_dir):
+    from eventlag.plans import jobs
+
+    made = {
+        "gold.mart_lag_by_pathogen": jobs.mart_lag_by_pathogen,
+        "raw.pathogen_mapping": jobs.keyword_seed_load,
+        "quarantine.recalls": jobs.recall_quarantine,
+    }
+    for name, job in made.items():
+        job(spark, small_dir)
+        rows = job(spark, small_dir).count()
+        assert spark.table(name).count() == rows

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+import random
 import tempfile
 
 import pytest
@@ -121,19 +122,38 @@ def _components(edges):
     return out
 
 
-def test_clusters_match_union_find(spark, small_dir):
-    cands = jobs.match_candidates(spark, small_dir).select("outbreak_id", "recall_number")
-    edges = {(r.outbreak_id, r.recall_number) for r in cands.collect() if r.recall_number is not None}
-    got = {r.outbreak_id: (r.cluster_id, r.cluster_outbreaks, r.cluster_recalls) for r in clusters.connected_clusters(cands).collect()}
+@pytest.mark.parametrize("folder", ["small_dir", "mid_dir", "odd_dir"])
+def test_clusters_match_union_find(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    pairs = jobs.match_candidates(spark, path).select("outbreak_id", "recall_number").distinct()
+    edges = {(r.outbreak_id, r.recall_number) for r in pairs.collect() if r.recall_number is not None}
+    got = {r.outbreak_id: tuple(r)[1:] for r in jobs.shared_recall_clusters(spark, path).collect()}
     assert got == _components(edges)
 
 
+def test_clusters_of_sparse_recalls_match_union_find(spark):
+    # Made-up outbreaks and recalls, far enough apart to leave many small clusters.
+    draw = random.Random(4)
+    names = ["Salmonella", "Listeria", "Norovirus"]
+    day = lambda: dt.date(2000, 1, 1) + dt.timedelta(draw.randrange(9000))
+    outbreaks = [(i, day(), ";".join(draw.sample(names, draw.choice([1, 1, 1, 2])))) for i in range(60)]
+    recalls = [(f"F-{draw.randrange(50)}", day(), draw.choice(names)) for _ in range(60)] + [(None, day(), names[0])]
+    edges = {
+        (o, r) for o, d, p in outbreaks for r, e, k in recalls if r and k in p and 0 <= (e - d).days <= 180
+    }
+    dictionary = spark.createDataFrame([(n, n, "x") for n in names], "pathogen_keyword string, fda_keyword string, pathogen_category string")
+    found = clusters.recall_clusters(
+        spark.createDataFrame(outbreaks, "outbreak_id long, outbreak_date date, pathogen_raw string"),
+        spark.createDataFrame(recalls, "recall_number string, recall_initiation_date date, reason_for_recall string"),
+        dictionary,
+    )
+    got = {r.outbreak_id: tuple(r)[1:] for r in found.collect()}
+    assert got == _components(edges) and len({c for c, _, _ in got.values()}) > 5
+
+
 def test_chain_graph_converges(spark):
-    # A long chain: outbreak i shares recall i with outbreak i + 1.
-    edges = [(i, f"R{i}") for i in range(1, 60)] + [(i + 1, f"R{i}") for i in range(1, 60)]
-    df = spark.createDataFrame(edges, "outbreak_id long, recall_number string")
-    rows = clusters.connected_clusters(df).collect()
-    assert {r.cluster_id for r in rows} == {1} and rows[0].cluster_outbreaks == 60 and rows[0].cluster_recalls == 59
+    links = spark.createDataFrame([(i, i + 1) for i in range(1, 120)], "a long, b long")
+    assert {r.label for r in clusters.linked_groups(links).collect()} == {1}
 
 
 @pytest.fixture(scope="module")
@@ -191,14 +211,14 @@ def test_lag_model_beats_the_mean_on_held_out_rows(matched_mid):
     assert test.count() > 0 and model_err < base_err
 
 
-def test_reason_classifier_held_out_accuracy(spark, mid_dir):
-    staged = jobs.stg_recalls(spark, mid_dir)
+def test_reason_classifier_tells_pathogens_from_other_reasons(spark, mid_dir):
     dictionary = load_dictionary(read_table(spark, mid_dir, PATHOGEN_KEYWORDS))
-    scored = models.reason_classifier(staged, dictionary)
-    test = scored.where("source = 'test'")
-    acc = test.agg(F.avg((F.col("predicted_category") == F.col("keyword_category")).cast("double"))).first()[0]
-    assert test.count() > 0 and acc >= 0.8
-    assert scored.where("source = 'untagged' and predicted_category is null").count() == 0
+    found = {r.reason_for_recall: r for r in models.reason_classifier(jobs.stg_recalls(spark, mid_dir), dictionary).collect()}
+    tagged = [r for r in found.values() if r.source == "tagged"]
+    assert sum(r.predicted_category != "None" for r in tagged) >= 0.9 * len(tagged)
+    others = [r for t, r in found.items() if r.source == "untagged" and t.startswith(("Undeclared", "Mislabeling"))]
+    assert others and sum(r.predicted_category == "None" for r in others) >= 0.9 * len(others)
+    assert found["Possible E.coli O157:H7 contamination"].predicted_category == "Bacterial"
 
 
 def test_incremental_staging_resumes_without_repeats(spark, mid_dir):
