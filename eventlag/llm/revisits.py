@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlag.llm.storage import stored
+
 #: Headers of a "not modified" answer that must not replace those of the stored response.
 FIXED_HEADERS = [
     "connection", "content-encoding", "content-length", "content-range", "content-type", "keep-alive",
@@ -61,6 +63,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.when(~F.coalesce("is_revisit", F.lit(False)), F.sha2(F.coalesce("body", F.lit("")), 256)).alias("sha"),
         F.length(F.coalesce("body", F.lit(""))).cast("long").alias("chars"),
     ).withColumn("hour", F.expr("at div 3600000000"))
+    slim = stored(slim, "captures")  # read twice below; bodies are hashed once
     full = F.when(~F.col("is_revisit") & F.col("at").isNotNull(), F.struct("at", "record_id", "entries", "sha", "chars"))
     events = slim.withColumn("response", full)
 
