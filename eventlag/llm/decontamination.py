@@ -1,11 +1,10 @@
 """Documents that contain benchmark items, exactly or with a few words changed.
 
-The CGK random walk turns a sequence of words into a longer one by repeating words at
-random, in the same way for equal words, so that sequences with a small edit distance stay
-close in Hamming distance. Sampling a few places of the walk gives a key that a window and an
-item with few edits often share; several walks make it near certain. Windows start at every
-word of a document and are as long as the item. Keys only pick candidates: the edit distance
-in words decides.
+An item may differ from a passage by a fixed number of edits. Cut into one block more than
+that, it has at least one block that no edit touches, wherever the edits are. So every
+passage holds a block of its item word for word, and looking up all runs of words of a
+document among the blocks finds all of them. A block only says about where a passage starts:
+the edit distance in words decides.
 """
 
 from __future__ import annotations
@@ -20,12 +19,8 @@ from pyspark.sql import functions as F
 
 from eventlag.llm import texts
 
-WALKS = 8
-SAMPLES = 3
-#: Longest stretch of the walk that samples come from; never longer than the shortest item.
-REACH = 16
-#: Share of the two walks that must agree before the edit distance is worked out.
-LEAST_EQUAL = 0.5
+#: Longest run of words that is looked up; of a longer block the first words are.
+MOST_BLOCK_WORDS = 8
 #: Items that are handled at a time; larger benchmarks take several passes over the documents.
 ITEMS_PER_PASS = 100_000
 
@@ -38,31 +33,17 @@ def plain_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return texts.range_hashes(low, starts, ends), starts, ends
 
 
-def walk_steps(words: np.ndarray, walk: int) -> np.ndarray:
-    """Bits that say, for each word and each step of a walk, whether the walk moves on."""
-    return texts.mixed(words + np.uint64((2 * walk + 1) * 0xC2B2AE3D27D4EB4F % 2**64))
-
-
-def walked(words: np.ndarray, steps: np.ndarray, starts: np.ndarray, reach: int) -> np.ndarray:
-    """The first ``reach`` words of the walk from each start, one row for each."""
-    rows = np.empty((len(starts), reach), np.uint64)
-    at = starts
-    for step in range(reach):
-        rows[:, step] = words[at]
-        if step < reach - 1:
-            at = at + ((steps[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
-    return rows
-
-
-def edit_distance(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
+def edit_distance(item: np.ndarray, window: np.ndarray, anywhere: bool = False) -> tuple[int, int]:
     """Least edits that turn ``item`` into a prefix of ``window``, and that prefix's length.
 
+    With ``anywhere``, words of the window before the passage cost nothing.
     Bit-parallel over the words of the item; one step for each word of the window.
     """
     masks: dict[int, int] = defaultdict(int)
     for i, w in enumerate(item.tolist()):
         masks[w] |= 1 << i
     n = len(item)
+    edge = 0 if anywhere else 1
     full, top = (1 << n) - 1, 1 << (n - 1)
     up, down, score = full, 0, n
     best = (n, 0)
@@ -71,7 +52,7 @@ def edit_distance(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
         d = ((((x & up) + up) ^ up) | x) & full
         right, left = (down | ~(d | up)) & full, up & d
         score += bool(right & top) - bool(left & top)
-        right, left = (right << 1 | 1) & full, (left << 1) & full
+        right, left = (right << 1 | edge) & full, (left << 1) & full
         up, down = (left | ~(d | right)) & full, right & d
         if score < best[0]:
             best = (score, j)
@@ -79,58 +60,30 @@ def edit_distance(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
 
 
 class ItemIndex:
-    """Keys of all benchmark items for each length class and walk."""
+    """Blocks of all benchmark items: where each run of words stands in which items."""
 
     def __init__(self, items: list[tuple[int, str]], edits: float, least_words: int):
         self.edits = edits
         self.items: list[tuple[int, np.ndarray]] = []
-        classes: dict[int, list[int]] = defaultdict(list)
+        blocks: dict[int, list[tuple[np.ndarray, ...]]] = defaultdict(list)
         for item_id, text in items:
             words, _, _ = plain_words(np.frombuffer((text or "").encode(), np.uint8))
-            if len(words) >= least_words:
-                classes[min(REACH, len(words) // 8 * 8 or len(words))].append(len(self.items))
+            if len(words) >= max(1, least_words):
+                count = int(edits * len(words)) + 1
+                size = min(MOST_BLOCK_WORDS, len(words) // count)
+                places = np.arange(count) * len(words) // count
+                blocks[size].append((texts.runs(words, size)[places], np.full(count, len(self.items)), places))
                 self.items.append((item_id, words))
         self.different = [set(words.tolist()) for _, words in self.items]
         self.tables = []
-        draw = np.random.default_rng(11)
-        for reach, members in sorted(classes.items()):
-            for walk in range(WALKS):
-                # The first sample comes early, so that most windows are dropped after a step or two.
-                places = np.sort(np.append(draw.integers(3), 3 + draw.choice(reach - 3, SAMPLES - 1, replace=False)))
-                seen: list[np.ndarray] = [np.zeros(1 << 16, bool) for _ in places]
-                keys: dict[int, list[tuple[int, np.ndarray]]] = defaultdict(list)
-                for m in members:
-                    words, start = self.items[m][1], np.zeros(1, np.int64)
-                    steps = walk_steps(words, walk)
-                    samples = self._samples(words, steps, places, start, None)[1]
-                    for table, s in zip(seen, samples, strict=True):
-                        table[s & np.uint64(0xFFFF)] = True
-                    keys[int(self._key(samples)[0])].append((m, walked(words, steps, start, reach)[0]))
-                self.tables.append((reach, walk, places, seen, np.array(sorted(keys), np.uint64), keys))
-
-    @staticmethod
-    def _key(samples: list[np.ndarray]) -> np.ndarray:
-        total = np.zeros(len(samples[0]), np.uint64)
-        for s in samples:
-            total = texts.mixed(total + s)
-        return total
-
-    @staticmethod
-    def _samples(words, steps, places, starts, seen) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Walks from all ``starts`` together; drops a walk once a sampled word fits no item."""
-        at, found, next_place = starts, [], 0
-        for step in range(int(places[-1]) + 1):
-            if step == places[next_place]:
-                sample = words[at]
-                if seen is not None:
-                    fits = seen[next_place][sample & np.uint64(0xFFFF)]
-                    starts, at, sample = starts[fits], at[fits], sample[fits]
-                    found = [s[fits] for s in found]
-                found.append(sample)
-                next_place += 1
-            if step < places[-1]:
-                at = at + ((steps[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
-        return starts, found
+        for size, parts in sorted(blocks.items()):
+            keys, members, places = (np.concatenate(x) for x in zip(*parts, strict=True))
+            order = np.argsort(keys, kind="stable")
+            known, first = np.unique(keys[order], return_index=True)
+            # Most runs of a document are in no item; their low bits mostly tell.
+            seen = np.zeros(1 << max(16, (16 * len(known)).bit_length()), bool)
+            seen[known & np.uint64(len(seen) - 1)] = True
+            self.tables.append((size, seen, known, np.append(first, len(keys)), members[order], places[order]))
 
     def matches(self, documents: list[np.ndarray]) -> list[list[tuple[int, int, int, int]]]:
         """For each text, ``(item_id, edits, first byte, last byte)`` of each passage close to an item."""
@@ -146,33 +99,42 @@ class ItemIndex:
         return found
 
     def _candidates(self, words: np.ndarray, firsts: np.ndarray) -> dict[int, set[tuple[int, int]]]:
-        """``(item, word)`` places where a passage may start, by text; ``firsts`` are the texts' first words."""
+        """``(item, word)`` by text: about where the item starts; ``firsts`` are the texts' first words."""
         found: dict[int, set[tuple[int, int]]] = defaultdict(set)
-        padded = np.concatenate((words, np.zeros(REACH, np.uint64)))
-        for reach, walk, places, seen, known, keys in self.tables:
-            steps = walk_steps(padded, walk)
-            at, samples = self._samples(padded, steps, places, np.arange(len(words)), seen)
-            key = self._key(samples)
-            hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, key), len(known) - 1)] == key)
-            embedded = walked(padded, steps, at[hits], reach)
-            owners = np.searchsorted(firsts, at[hits], side="right") - 1
-            for i, own, text in zip(hits.tolist(), embedded, owners.tolist(), strict=True):
-                for m, item in keys[int(key[i])]:
-                    if np.count_nonzero(own == item) >= LEAST_EQUAL * reach:
-                        found[text].add((m, int(at[i] - firsts[text])))
+        for size, seen, known, bounds, members, places in self.tables:
+            keys = texts.runs(words, size)
+            at = np.flatnonzero(seen[keys & np.uint64(len(seen) - 1)])
+            spot = np.minimum(np.searchsorted(known, keys[at]), len(known) - 1)
+            owner = np.searchsorted(firsts, at, side="right") - 1
+            hit = (known[spot] == keys[at]) & (at + size <= firsts[owner + 1])
+            at, spot, owner = at[hit], spot[hit], owner[hit]
+            for text, word, a, b in zip(owner.tolist(), (at - firsts[owner]).tolist(), bounds[spot], bounds[spot + 1], strict=True):
+                found[text].update(zip(members[a:b].tolist(), (word - places[a:b]).tolist(), strict=True))
         return found
 
     def _confirmed(self, candidates, words, starts, ends) -> list[tuple[int, int, int, int]]:
+        ranges: dict[int, list[list[int]]] = defaultdict(list)
+        for m, i in sorted(candidates):
+            # Edits before the block move the start by at most their number.
+            most = int(self.edits * len(self.items[m][1]))
+            low, high = max(0, i - most), min(len(words), i + most + 1)
+            if ranges[m] and low <= ranges[m][-1][1]:
+                ranges[m][-1][1] = max(high, ranges[m][-1][1])
+            elif low < high:
+                ranges[m].append([low, high])
         confirmed: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
-        for m, i in candidates:
+        for m, low, high in ((m, *r) for m, own in ranges.items() for r in own):
             item = self.items[m][1]
             most = int(self.edits * len(item))
-            window = words[i : i + len(item) + most]
-            if len(self.different[m] - set(window.tolist())) > most:
-                continue  # each word that the window lacks costs an edit
-            edits, length = edit_distance(item, window)
-            if edits <= most and length:
-                confirmed[m].append((edits, i, i + length))
+            around = words[low : high + len(item) + most]
+            if len(self.different[m] - set(around.tolist())) > most:
+                continue  # each word that the passage lacks costs an edit
+            if edit_distance(item, around, anywhere=True)[0] > most:
+                continue
+            for i in range(low, high):
+                edits, length = edit_distance(item, words[i : i + len(item) + most])
+                if edits <= most and length:
+                    confirmed[m].append((edits, i, i + length))
         result = []
         for m, passages in confirmed.items():
             taken: list[tuple[int, int]] = []

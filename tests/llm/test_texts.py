@@ -140,6 +140,26 @@ def test_passages_are_found_with_edits_and_clean_texts_left_alone(spark, documen
     assert contaminated_passages(documents, benchmark.limit(0)).collect() == []
 
 
+def test_passages_are_found_wherever_the_edits_are(spark):
+    draw = random.Random(6)
+    items = {n: [f"word{draw.randrange(999)}" for _ in range(n)] for n in (5, 15, 32, 50)}
+    texts, want = [], []
+    for n, item in items.items():
+        k = n // 5
+        spread = [i * n // k for i in range(k)]
+        for gone in (range(k), range(n - k, n), spread, *(draw.sample(range(n), k) for _ in range(10))):
+            for edit in (lambda w: [], lambda w: ["changed"], lambda w: ["added", w]):
+                edited = [w for i, word in enumerate(item) for w in (edit(word) if i in gone else [word])]
+                want.append((len(texts), n))
+                texts.append(" ".join(["before", *edited, "after"]))
+    texts.append(" ".join(w for i, w in enumerate(items[50]) if i % 4))  # 13 of 50 words are gone
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = contaminated_passages(documents, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == want
+    assert all(r.n_edits <= r.item_id // 5 for r in found)
+
+
 def test_neighbours_reach_recall_and_skip_unusable_vectors(spark):
     draw = random.Random(7)
     vectors = [(i, [draw.gauss(0, 1) for _ in range(8)]) for i in range(300)]
