@@ -9,7 +9,6 @@ inside an encoding is reported as a span of the original.
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import re
 import zlib
@@ -29,6 +28,10 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+_LINES = re.compile(r"[A-Za-z0-9+/_-]{20,}(?:\r?\n[A-Za-z0-9+/_-]+)+={0,2}")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+#: ASCII characters in UTF-16, of either byte order.
+_WIDE = re.compile(rb"(?:[\t\n\r -~]\0){8,}[\t\n\r -~]?")
 
 #: A layer that unpacks to more than this many bytes stays closed and is counted as such.
 MAX_UNPACKED = 64 << 20
@@ -51,62 +54,102 @@ def find_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
-def _readable(data: bytes) -> str | None:
-    """Decoded bytes as text: unpacked if compressed; None if they are no text."""
+def _unpacked(data: bytes) -> bytes:
+    """``data``, unpacked if they are compressed."""
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0:
         unpack = zlib.decompressobj(47)
         try:
-            data = unpack.decompress(data, MAX_UNPACKED)
+            plain = unpack.decompress(data, MAX_UNPACKED)
         except zlib.error:
-            return None
+            return data
         if unpack.unconsumed_tail:
             raise _TooLarge
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\n\r" for c in text) else None
+        return plain
+    return data
+
+
+def _characters(data: bytes) -> tuple[str, np.ndarray]:
+    """``data`` as text, whatever its character set, and the byte that each character starts at.
+
+    Secrets and encodings are ASCII, which UTF-8, UTF-16 and most older sets share, so every
+    other byte can stand for itself.
+    """
+    if b"\0" not in data:
+        return data.decode("latin-1"), np.arange(len(data))
+    raw = np.frombuffer(data, np.uint8)
+    kept = np.ones(len(raw), bool)
+    for m in _WIDE.finditer(data):
+        kept[m.start() : m.end()] = raw[m.start() : m.end()] != 0
+    return raw[kept].tobytes().decode("latin-1"), np.flatnonzero(kept)
 
 
-def _percent(run: str) -> str | None:
-    return _readable(bytes.fromhex(run.replace("%", "")))
+def _percent(run: str) -> bytes:
+    return bytes.fromhex(run.replace("%", ""))
 
 
-def _escape(run: str) -> str | None:
+def _escape(run: str) -> bytes | str:
     width = 6 if run[1] == "u" else 4
     codes = [int(run[i + 2 : i + width], 16) for i in range(0, len(run), width)]
     if width == 4:
-        return _readable(bytes(codes))
+        return bytes(codes)
     return b"".join(c.to_bytes(2, "little") for c in codes).decode("utf-16-le", "replace")
 
 
-def _base64(run: str) -> str | None:
-    core = run.rstrip("=").replace("-", "+").replace("_", "/")
-    try:
-        return _readable(base64.b64decode(core + "=" * (-len(core) % 4)))
-    except (binascii.Error, ValueError):
-        return None
+def _base64(run: str) -> bytes:
+    core = run.rstrip("=").replace("-", "+").replace("_", "/").replace("\r", "").replace("\n", "")
+    core = core[: len(core) - (len(core) % 4 == 1)]  # one character alone holds no byte
+    return base64.b64decode(core + "=" * (-len(core) % 4))
+
+
+def _runs(pattern: re.Pattern) -> Callable[[str], Iterator[tuple[int, int]]]:
+    return lambda text: (m.span() for m in pattern.finditer(text))
 
 
-#: How to find each encoding, how to decode a run of it, and characters per decoded unit.
-_WRAPPINGS: tuple[tuple[str, re.Pattern, Callable[[str], str | None]], ...] = (
-    ("%", _PERCENT, _percent),
-    ("\\", _ESCAPE, _escape),
-    ("", _BASE64, _base64),
+def _even_lines(text: str) -> Iterator[tuple[int, int]]:
+    """Base64 over several lines of one length, the last of which may be shorter.
+
+    Other words that stand on the line before or after are no part of it.
+    """
+    for m in _LINES.finditer(text):
+        lines = [x.span() for x in _LINE.finditer(text, *m.span())]
+        sizes = [b - a for a, b in lines] + [0, 0]
+        first = 0
+        while first < len(lines):
+            last = first
+            while sizes[last + 1] == sizes[first]:
+                last += 1
+            if last > first or sizes[first + 1] != sizes[first + 2]:
+                last += 0 < sizes[last + 1] < sizes[first]
+            if last > first:
+                yield lines[first][0], lines[last][1]
+            first = last + 1
+
+
+#: A character that each encoding needs, how to find its runs and how to decode one.
+_WRAPPINGS: tuple[tuple[str, Callable[[str], Iterator[tuple[int, int]]], Callable[[str], bytes | str]], ...] = (
+    ("%", _runs(_PERCENT), _percent),
+    ("\\", _runs(_ESCAPE), _escape),
+    ("", _runs(_BASE64), _base64),
+    ("\n", _runs(_LINES), _base64),
+    ("\n", _even_lines, _base64),
 )
 
 
-def _unwrapped(text: str, starts: np.ndarray, ends: np.ndarray, pattern: re.Pattern, decode) -> tuple | None:
+def _unwrapped(text: str, starts: np.ndarray, ends: np.ndarray, runs, decode) -> tuple | None:
     """``text`` with every run of one encoding decoded, and where its characters came from."""
     parts, from_starts, from_ends, at = [], [], [], 0
-    for m in pattern.finditer(text):
-        plain = decode(m[0])
-        if plain is None:
+    for a, b in runs(text):
+        plain = decode(text[a:b])
+        if isinstance(plain, bytes):
+            data = _unpacked(plain)
+            plain, spots = _characters(data)
+            spots = np.append(spots, len(data))
+        else:
+            spots = np.arange(len(plain) + 1)
+        if not plain:
             continue
-        a, b = m.span()
         parts += [text[at:a], plain]
-        n = len(plain)
-        edges = a + np.arange(n + 1) * (b - a) // n  # in step with the encoded characters
+        edges = a + spots * (b - a) // spots[-1]  # in step with the encoded characters
         from_starts += [starts[at:a], starts[edges[:-1]]]
         from_ends += [ends[at:a], ends[np.maximum(edges[1:], edges[:-1] + 1) - 1]]
         at = b
@@ -130,11 +173,11 @@ def scan(text: str) -> tuple[list[Span], list[Span], int]:
     work = [(text, places, places + 1)]
     while work:
         layer, starts, ends = work.pop()
-        for mark, pattern, decode in _WRAPPINGS:
+        for mark, runs, decode in _WRAPPINGS:
             if mark not in layer:
                 continue
             try:
-                inner = _unwrapped(layer, starts, ends, pattern, decode)
+                inner = _unwrapped(layer, starts, ends, runs, decode)
             except _TooLarge:
                 closed += 1
                 continue

@@ -4,6 +4,7 @@ import base64
 import collections
 import gzip
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -20,7 +21,7 @@ from eventlag.llm.quality import keep_good, quality_scores
 from eventlag.llm.repeated_bytes import drop_repeated_bytes
 from eventlag.llm.repeated_words import drop_repeated_words
 from eventlag.llm.revisits import resolve_revisits
-from eventlag.llm.secret_scan import redact_secrets, scan_secrets
+from eventlag.llm.secret_scan import KINDS, redact_secrets, scan, scan_secrets
 from eventlag.llm.toxicity import toxicity_scores
 
 # Columns beyond doc_id and text have names that results use too.
@@ -198,6 +199,24 @@ def test_secrets_behind_encodings(spark, documents, rows, nothing):
     assert scan_secrets(documents).count() == len(rows) and scan_secrets(nothing).count() == 0
 
 
+def test_secrets_in_any_character_set_and_over_lines():
+    # Made-up credentials.
+    plain = "password=Abcdefgh1234567"
+    encoded = lambda data: base64.b64encode(data).decode()
+    for data in (
+        plain.encode("utf-16-le"), plain.encode("utf-16-be"), plain.encode("utf-16"), b"\xef\xbb\xbf" + plain.encode(),
+        f"a\u00a0b \U0001f468\u200d\U0001f469 {plain}".encode(), f"\f{plain}\0".encode(), f"é {plain}".encode("latin-1"),
+    ):
+        base, spans, _ = scan(f"run {encoded(data)} now")
+        assert not base and [KINDS[k] for _, k, _ in spans] == ["assign"]
+    words = " ".join(random.Random(8).choices(["".join(x) for x in itertools.permutations("uvwxyz", 5)], k=3000))
+    packed = encoded(gzip.compress(f"{words} {plain}".encode()))
+    for size, before in ((76, ""), (64, "a_name_of_some_length.and_a_longer_name_behind_it\n"), (76, "data: ")):
+        lines = "\n".join(packed[i : i + size] for i in range(0, len(packed), size))
+        assert [KINDS[k] for _, k, _ in scan(f"{before}{lines}\nafter it")[1]] == ["assign"]
+    assert scan(f"data: {packed[:50]}\n" + "\r\n".join(packed[i : i + 76] for i in range(50, len(packed), 76)))[1]
+
+
 def test_packing_fills_sequences_without_gaps(documents, rows, nothing):
     from tokenizers import Tokenizer
 
