@@ -217,6 +217,24 @@ def test_secrets_in_any_character_set_and_over_lines():
     assert scan(f"data: {packed[:50]}\n" + "\r\n".join(packed[i : i + 76] for i in range(50, len(packed), 76)))[1]
 
 
+def test_secrets_in_and_beside_large_compressed_data(spark, monkeypatch):
+    # Made-up credentials.
+    plain = b"password=Abcdefgh1234567"
+    encoded = lambda data: base64.b64encode(data).decode()
+    filler = b"nothing to see, " * (70 << 16)  # 70 MB
+    text = encoded(gzip.compress(filler + plain, 1))
+    assert scan(f"see {text} end")[1:] == ([(4, 0, 4 + len(text))], [])
+    inner = encoded(gzip.compress(os.urandom(3 << 20) + plain)).encode()
+    text = encoded(gzip.compress(filler[:999] + inner + filler[:99]))
+    assert scan(text)[1:] == ([(0, 0, len(text))], [])
+    rows = [(1, f"a {encoded(gzip.compress(filler, 1))} b {encoded(plain)}")]
+    masked = redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")).first()
+    assert masked.text.endswith(" b [secret]")
+    monkeypatch.setattr("eventlag.llm.secret_scan.MAX_RUN", 1 << 20)
+    large = encoded(gzip.compress(b"A" * (3 << 20)))
+    assert scan(large)[1:] == ([], [(0, len(large))])
+
+
 def test_packing_fills_sequences_without_gaps(documents, rows, nothing):
     from tokenizers import Tokenizer
 
