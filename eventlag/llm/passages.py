@@ -10,8 +10,9 @@ one segment.
 2. Segments with such anchors are cut out of the texts. Equal segments are merged before
    they move, with their number and least document.
 3. Segments with one anchor meet in one place, where a sorter decides which of their windows
-   occur elsewhere. All windows of a segment hold its anchor, so those form one stretch. An
-   anchor with very many segments is split: each part looks after a share of the windows.
+   occur elsewhere. All windows of a segment hold its anchor, so those form one stretch.
+   Segments of an anchor that has too many to meet send a hash of each window instead, and
+   those are counted.
 4. The stretches go back to their documents, which drop them.
 """
 
@@ -30,7 +31,8 @@ from eventlag.llm.storage import stored
 
 SLOT_BITS = 27
 BLOCK_BITS = 20
-#: Bytes of segments that are sorted together, about; an anchor with more is split.
+#: Bytes of segments that are sorted together, about. Windows of an anchor with four times as
+#: many are counted one by one.
 SORT_BYTES = 4 << 20
 #: Anchors are least hashes, so only their low bits are spread evenly.
 _SLOT = np.uint64((1 << SLOT_BITS) - 1)
@@ -162,28 +164,63 @@ def _sorted_groups(compare):
         rows: list[tuple] = []
         size, last = 0, None
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("anchor", "part", "parts", "segment", "least_doc", "content")]
+            columns = [batch.column(c).to_pylist() for c in ("anchor", "segment", "least_doc", "content")]
             for row in zip(*columns, strict=True):
-                if size > SORT_BYTES and row[:2] != last:
+                if size > SORT_BYTES and row[0] != last:
                     yield solve(rows)
                     rows, size = [], 0
                 rows.append(row)
-                size += len(row[5])
-                last = row[:2]
+                size += len(row[3])
+                last = row[0]
         if rows:
             yield solve(rows)
 
     return run
 
 
-def repeated_stretches(docs: DataFrame, units: Units, compare, everywhere: Column, spread) -> DataFrame:
+def _window_names(units: Units):
+    """Anchor, hash and place of every window of each segment."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("anchor", "segment", "least_doc")]
+            done = 0
+            for part, data, offsets in texts.joined(list(texts.text_bytes(batch.column("content")))):
+                starts, ends = units.bounds(data)
+                values = data if starts is None else texts.range_hashes(data, starts, ends)
+                firsts = offsets if starts is None else np.searchsorted(starts, offsets)
+                count = np.diff(firsts) - (1 if starts is None else 0) - units.window + 1
+                owner = np.repeat(np.arange(len(part)), count)
+                place = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+                at = firsts[owner] + place
+                name = texts.range_hashes(values, at, at + units.window).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(c[done + owner]) for c in columns), pa.array(name), pa.array(place)],
+                    ["anchor", "segment", "least_doc", "name", "place"],
+                )
+                done += len(part)
+
+    return run
+
+
+def _counted_windows(segments: DataFrame, units: Units, elsewhere: Column) -> DataFrame:
+    """``segment, low, high`` like a sorter's, with work and memory that do not depend on common anchors."""
+    windows = segments.select("anchor", "segment", "least_doc", "content").mapInArrow(
+        _window_names(units), "anchor long, segment long, least_doc long, name long, place long"
+    )
+    counts = windows.groupBy("anchor", "name").agg(F.count(F.lit(1)).alias("holders"), F.min("least_doc").alias("earliest")).where("holders > 1")
+    return windows.join(counts, ["anchor", "name"]).where(elsewhere).groupBy("segment").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+
+
+def repeated_stretches(docs: DataFrame, units: Units, compare, everywhere: Column, elsewhere: Column, spread) -> DataFrame:
     """``row_key, starts, ends``: the units of each text that repeated windows cover.
 
     ``docs`` has ``row_key``, ``doc_id`` (never null) and ``text``. ``compare`` gets segments as ``(anchor,
-    part, parts, segment, least_doc, content)`` and returns names, first and last window of
-    the stretch that occurs in other segments. ``everywhere`` says, from ``copies``, ``doc_id`` and ``least_doc``,
+    segment, least_doc, content)`` and returns names, first and last window of the stretch
+    that occurs in other segments. ``elsewhere`` says the same of a window, from the number of its ``holders``,
+    their ``earliest`` document and the segment's own ``least_doc``. ``everywhere`` says, from ``copies``, ``doc_id`` and ``least_doc``,
     whether all windows of a segment count as repeated in a document. ``spread`` moves
-    segments so that those with one anchor and part lie together.
+    segments so that those with one anchor lie together.
     """
     bits = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, units))
     cut = stored(
@@ -198,10 +235,14 @@ def repeated_stretches(docs: DataFrame, units: Units, compare, everywhere: Colum
     )
     merged = stored(merged, "merged-segments")
     weights = merged.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("content")).alias("bytes")).where("n > 1")
-    parts = F.greatest(F.lit(1), F.ceil(F.col("bytes") / (4 * SORT_BYTES))).cast("int")
-    shared = merged.join(weights.select("anchor", parts.alias("parts")), "anchor").withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
-    solved = spread(shared.select("anchor", "part", "parts", "segment", "least_doc", "content")).sortWithinPartitions("anchor", "part")
+    # Each of these has many megabytes of the collection, so they are few.
+    common = [r["anchor"] for r in weights.where(F.col("bytes") > 4 * SORT_BYTES).select("anchor").collect()]
+    is_common = F.col("anchor").isin(common)
+    shared = merged.where(~is_common).join(weights.where(~is_common).select("anchor"), "anchor")
+    solved = spread(shared.select("anchor", "segment", "least_doc", "content")).sortWithinPartitions("anchor")
     found = solved.mapInArrow(_sorted_groups(compare), "segment long, low long, high long")
+    if common:
+        found = found.unionByName(_counted_windows(merged.where(is_common), units, elsewhere))
     stretch = found.groupBy("segment").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     known = stored(
         merged.select("segment", "least_doc", "copies").join(stretch, "segment", "left").where("copies > 1 or low is not null"), "stretches"

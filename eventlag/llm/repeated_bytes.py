@@ -62,7 +62,7 @@ def _repeated_windows(window: int):
     step = window // TOKENS
 
     def compare(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        contents = [np.frombuffer(r[5], np.uint8) for r in rows]
+        contents = [np.frombuffer(r[3], np.uint8) for r in rows]
         data = np.concatenate(contents)
         lengths = np.array([len(c) for c in contents])
         offsets = np.concatenate(([0], np.cumsum(lengths)))
@@ -70,10 +70,6 @@ def _repeated_windows(window: int):
         count = lengths - window + 1
         owner = np.repeat(np.arange(len(rows)), count)
         start = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + offsets[owner]
-        parts = np.array([r[2] for r in rows])
-        if parts.max() > 1:
-            mine = tokens[start] % parts[owner].astype(np.uint64) == np.array([r[1] for r in rows], np.uint64)[owner]
-            owner, start = owner[mine], start[mine]
         order, _ = sort_suffixes(tokens, start, step, TOKENS)
         low = np.full(len(rows), np.iinfo(np.int64).max)
         high = np.full(len(rows), -1)
@@ -81,7 +77,7 @@ def _repeated_windows(window: int):
         np.minimum.at(low, owner[order], place)
         np.maximum.at(high, owner[order], place)
         hit = high >= 0
-        return np.array([r[3] for r in rows])[hit], low[hit], high[hit]
+        return np.array([r[1] for r in rows])[hit], low[hit], high[hit]
 
     return compare
 
@@ -119,7 +115,7 @@ def drop_repeated_bytes(documents: DataFrame, window: int = 200) -> DataFrame:
     units = Units(window, RUN, lambda data: (None, None), _run_hashes)
     found = repeated_stretches(
         docs.select("row_key", "doc_id", "text"), units, _repeated_windows(window), F.col("copies") > 1,
-        lambda rows: rows.repartitionByRange("anchor", "part"),
+        F.col("holders") > 1, lambda rows: rows.repartitionByRange("anchor"),
     )
     return docs.select("row_key", "given_id", "text").join(found, "row_key", "left").select("given_id", "text", "starts", "ends").mapInArrow(
         _remaining, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"

@@ -50,10 +50,10 @@ def window_ranges(index: FMIndex, symbols: np.ndarray, offsets: np.ndarray, wind
 
 def _earlier_windows(window: int):
     def compare(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        data = np.frombuffer(b"\n".join(r[5] for r in rows), np.uint8)
+        data = np.frombuffer(b"\n".join(r[3] for r in rows), np.uint8)
         starts, ends = texts.word_bounds(data)
         words = texts.range_hashes(data, starts, ends)
-        sizes = np.array([len(r[5]) + 1 for r in rows])
+        sizes = np.array([len(r[3]) + 1 for r in rows])
         offsets = np.append(np.searchsorted(starts, np.cumsum(sizes) - sizes), len(words))
         owner = np.repeat(np.arange(len(rows)), np.diff(offsets))
         whole = np.arange(len(words)) + window <= offsets[owner + 1]
@@ -65,13 +65,10 @@ def _earlier_windows(window: int):
 
         # Least document of the places that share a window, in the index's order.
         name = names[index.order]
-        docs = np.array([r[4] for r in rows])
+        docs = np.array([r[2] for r in rows])
         document = np.where(whole, docs[owner], np.iinfo(np.int64).max)[index.order]
         low, high = window_ranges(index, symbols.astype(np.int64), offsets, window)
         asked = np.flatnonzero(whole)
-        parts = np.array([r[2] for r in rows])
-        if parts.max() > 1:
-            asked = asked[names[asked] % parts[owner[asked]].astype(np.uint64) == np.array([r[1] for r in rows], np.uint64)[owner[asked]]]
         low, high, wanted = low[asked], high[asked], names[asked]
         # Different words can share a symbol: within a range, narrow down to the window's own name.
         last = high
@@ -89,7 +86,7 @@ def _earlier_windows(window: int):
         np.minimum.at(start, owner[hit], hit - offsets[owner[hit]])
         np.maximum.at(end, owner[hit], hit - offsets[owner[hit]])
         found = end >= 0
-        return np.array([r[3] for r in rows])[found], start[found], end[found]
+        return np.array([r[1] for r in rows])[found], start[found], end[found]
 
     return compare
 
@@ -128,7 +125,7 @@ def drop_repeated_words(documents: DataFrame, window: int = 50) -> DataFrame:
     units = Units(window, run, texts.word_bounds, _word_runs(run))
     found = repeated_stretches(
         docs.select("row_key", "doc_id", "text"), units, _earlier_windows(window), F.col("doc_id") > F.col("least_doc"),
-        lambda rows: rows.repartition("anchor", "part"),
+        F.col("earliest") < F.col("least_doc"), lambda rows: rows.repartition("anchor"),
     ).withColumnsRenamed({"starts": "first", "ends": "last"})
     return docs.select("row_key", "given_id", "text").join(found, "row_key", "left").select("given_id", "text", "first", "last").mapInArrow(
         _remaining, "doc_id long, n_words long, n_removed long, kept_sha256 string"

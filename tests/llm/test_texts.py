@@ -4,6 +4,7 @@ import base64
 import collections
 import gzip
 import hashlib
+import importlib
 import itertools
 import os
 import random
@@ -126,6 +127,34 @@ def test_repeated_words_equal_a_table_of_all_windows(documents, rows, nothing):
     assert drop_repeated_words(nothing).collect() == []
 
 
+@pytest.mark.parametrize("drop, sorter", [(drop_repeated_bytes, "repeated_bytes._repeated_windows"), (drop_repeated_words, "repeated_words._earlier_windows")])
+def test_segments_of_a_common_anchor_do_not_meet(monkeypatch, documents, spark, drop, sorter):
+    draw = random.Random(4)
+    some = lambda n: " ".join(str(draw.randrange(10**6)) for _ in range(n))
+    line = some(60)
+    common = spark.createDataFrame([(1000 + i, f"{some(60)} {line} {some(60)}", 0.0, "", 0) for i in range(40)], SCHEMA)
+    both = documents.unionByName(common)
+    want = collections.Counter(map(tuple, drop(both).collect()))
+    module, name = sorter.split(".")
+    whole = getattr(importlib.import_module(f"eventlag.llm.{module}"), name)
+
+    def small(window):
+        compare = whole(window)
+
+        def checked(rows):
+            sizes = collections.Counter()
+            for row in rows:
+                sizes[row[0]] += len(row[-1])
+            assert max(sizes.values()) <= 4000
+            return compare(rows)
+
+        return checked
+
+    monkeypatch.setattr(f"eventlag.llm.{sorter}", small)
+    monkeypatch.setattr("eventlag.llm.passages.SORT_BYTES", 1000)
+    assert collections.Counter(map(tuple, drop(both).collect())) == want
+
+
 def test_passages_are_found_with_edits_and_clean_texts_left_alone(spark, documents, nothing):
     draw = random.Random(5)
     item = [f"word{draw.randrange(999)}" for _ in range(30)]
