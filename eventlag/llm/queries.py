@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlag.llm.decontamination import contaminated_passages
+from eventlag.llm.inner_products import largest_products
 from eventlag.llm.near_duplicates import near_duplicates
 from eventlag.llm.neighbours import nearest_neighbours
 from eventlag.llm.packing import pack_documents
@@ -15,6 +16,7 @@ from eventlag.llm.repeated_bytes import drop_repeated_bytes
 from eventlag.llm.repeated_words import drop_repeated_words
 from eventlag.llm.secret_scan import scan_secrets
 from eventlag.llm.toxicity import toxicity_scores
+from eventlag.llm.whitening import whitened_vectors
 from eventlag.sources.tables import table_path
 
 
@@ -71,3 +73,23 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets in every document."""
     return scan_secrets(table(spark, folder, "documents"))
+
+
+def whole_vectors(embeddings: DataFrame, added: int = 0) -> DataFrame:
+    """``vec_id, vector``: components in whole 64ths plus ``added``, so that sums over them are exact.
+
+    Vectors that are null or hold a null or non-finite component are left out.
+    """
+    finite = embeddings.where("embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
+    return finite.selectExpr("vec_id", f"transform(embedding, x -> floor(64 * double(x)) + {added}) as vector")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 leading principal components of all, scaled to unit variance."""
+    return whitened_vectors(whole_vectors(table(spark, folder, "embeddings"), 1_000_000), 32)
+
+
+def embedding_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty other embeddings with the largest inner product for every twentieth one."""
+    vectors = whole_vectors(table(spark, folder, "embeddings"))
+    return largest_products(vectors, vectors.where("vec_id % 20 = 0"), 20)
