@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlag.operators.keywords import Dictionary, as_dictionary, keyword_hits, tag
+from eventlag.operators.keywords import Dictionary, as_dictionary, tag, with_hits
 from eventlag.operators.ordering import sorted_summary
 
 UNTAGGED = "Untagged"
@@ -35,13 +35,10 @@ def state_year_counts(outbreaks: DataFrame) -> DataFrame:
 def outbreak_categories(outbreaks: DataFrame, dictionary: DataFrame | Dictionary) -> DataFrame:
     """Each staged outbreak with each distinct pathogen category its etiology is tagged
     with, or ``Untagged``; columns of ``outbreaks`` plus ``pathogen_category``."""
-    dictionary = as_dictionary(dictionary)
-    hits = F.array_distinct(
-        keyword_hits("pathogen_raw", dictionary, "pathogen_keyword", ["pathogen_category"])
-    )
-    untagged = F.array(F.struct(F.lit(UNTAGGED).alias("pathogen_category")))
-    found = F.explode(F.when(_tagged(dictionary), hits).otherwise(untagged)).alias("__hit")
-    return outbreaks.select("*", found).select(*outbreaks.columns, "__hit.pathogen_category")
+    hits = with_hits(outbreaks, "pathogen_raw", dictionary, ["pathogen_keyword", "pathogen_category"])
+    found = F.array_distinct("__hits.pathogen_category")
+    untagged = F.when(F.size("__hits") > 0, found).otherwise(F.array(F.lit(UNTAGGED)))
+    return hits.select(*outbreaks.columns, F.explode(untagged).alias("pathogen_category"))
 
 
 def outbreaks_by_year_category(outbreaks: DataFrame, dictionary: DataFrame | Dictionary) -> DataFrame:
@@ -76,19 +73,19 @@ def severity_rates(outbreaks: DataFrame, dictionary: DataFrame | Dictionary) ->
     )
 
 
-def _tagged(dictionary: DataFrame | Dictionary) -> Column:
-    """Whether an outbreak's etiology holds at least one dictionary pathogen keyword."""
-    return F.size(keyword_hits("pathogen_raw", as_dictionary(dictionary), "pathogen_keyword", ["pathogen_keyword"])) > 0
+def _with_tagged(outbreaks: DataFrame, dictionary: DataFrame | Dictionary, tagged: bool) -> DataFrame:
+    hits = with_hits(outbreaks, "pathogen_raw", dictionary, ["pathogen_keyword"])
+    return hits.where((F.size("__hits") > 0) == F.lit(tagged)).drop("__hits")
 
 
 def tagged_outbreaks(outbreaks: DataFrame, dictionary: DataFrame | Dictionary) -> DataFrame:
     """Staged outbreaks whose etiology holds at least one dictionary pathogen keyword."""
-    return outbreaks.where(_tagged(dictionary))
+    return _with_tagged(outbreaks, dictionary, True)
 
 
 def untagged_etiologies(outbreaks: DataFrame, dictionary: DataFrame | Dictionary) -> DataFrame:
     """Etiology texts no keyword covers, with their outbreaks and illnesses."""
-    return outbreaks.where(~_tagged(dictionary)).groupBy("pathogen_raw").agg(
+    return _with_tagged(outbreaks, dictionary, False).groupBy("pathogen_raw").agg(
         F.count(F.lit(1)).alias("outbreaks"), F.sum("illnesses").cast("long").alias("total_illnesses")
     )
 

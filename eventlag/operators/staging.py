@@ -92,6 +92,12 @@ def number_rows(df: DataFrame, order: list[Column], id_col: str, partitions: int
     )
 
 
+def dated_outbreaks(raw: DataFrame) -> DataFrame:
+    """``outbreak_date, pathogen_raw, ingested_at`` of the rows that staging keeps, not numbered."""
+    month = month_start_date(whole_number("year"), whole_number("month"))
+    return outbreak_filter(raw).select(month.alias("outbreak_date"), F.col("etiology").alias("pathogen_raw"), "ingested_at")
+
+
 def stage_outbreaks(raw: DataFrame, partitions: int | None = None) -> DataFrame:
     """Typed food outbreaks, numbered 1..N.
 
@@ -130,6 +136,7 @@ def stage_outbreaks(raw: DataFrame, partitions: int | None = None) -> DataFrame:
 
 __all__ = [
     "STG_RECALL_COLUMNS",
+    "dated_outbreaks",
     "number_rows",
     "outbreak_filter",
     "recall_filter",

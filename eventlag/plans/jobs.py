@@ -29,6 +29,7 @@ from eventlag.operators import (
     staging,
     summaries,
     versions,
+    waits,
 )
 from eventlag.operators.keywords import Dictionary, load_dictionary
 from eventlag.plans.workspace import publish, run_folder
@@ -419,3 +420,34 @@ def quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
 def lag_by_firm(spark: SparkSession, folder: str) -> DataFrame:
     """Recall lag per recalling firm, spellings merged, over matched outbreaks."""
     return summaries.lag_by_firm(_matched(spark, folder), firms.firm_names(_raw_recalls(spark, folder)))
+
+
+def recall_reason_allergen_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of food recalls per year that name an allergen, and no pathogen, as the reason."""
+    return recalls.allergen_share(_current(spark, folder), _dictionary(spark, folder))
+
+
+def _waiting(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    outbreak_rows = staging.dated_outbreaks(read_table(spark, folder, OUTBREAK_RAW))
+    return outbreak_rows, _recalls(spark, folder), _dictionary(spark, folder)
+
+
+def match_chance_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of outbreaks with a recall after them against the share with one before them."""
+    return waits.match_chance_baseline(*_waiting(spark, folder))
+
+
+def recall_wait_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of outbreaks that still wait for a recall, day by day, per category and era."""
+    return waits.recall_wait_curve(*_waiting(spark, folder))
+
+
+def lag_as_known_by_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Lag per pathogen category as it stood after each weekly load."""
+    loads = _raw_recalls(spark, folder).select("ingested_at").union(read_table(spark, folder, OUTBREAK_RAW).select("ingested_at"))
+    return waits.lag_as_known_by_load(*_waiting(spark, folder), loads)
+
+
+def outbreak_recall_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per outbreak the days on which candidate recalls began, with their numbers."""
+    return waits.outbreak_recall_timeline(_outbreaks(spark, folder), _recalls(spark, folder), _dictionary(spark, folder))
