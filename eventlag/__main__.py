@@ -16,7 +16,7 @@ import inspect
 import sys
 from datetime import date
 
-from eventlag.plans import ingest, jobs, refresh
+from eventlag.plans import ingest, jobs, refresh, weeks
 
 
 def registry() -> dict:
@@ -25,9 +25,11 @@ def registry() -> dict:
     for module in (jobs, ingest):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if not name.startswith("_") and fn.__module__ == module.__name__ and params in (["spark", "folder"], ["spark", "folder", "root"]):
+            if not name.startswith("_") and fn.__module__ == module.__name__ and params[:2] == ["spark", "folder"] and params[2:] in ([], ["root"], ["matched"]):
                 found[name] = fn
     found["weekly_refresh"] = refresh.weekly_refresh
+    found["refresh_by_run_date"] = weeks.refresh_by_run_date
+    found["archive_refresh"] = weeks.archive_refresh
     return found
 
 

@@ -5,6 +5,9 @@
 DataFrame that the caller writes or collects; some run a first part at once. The marts, the
 dictionary and the quarantines also replace their table in the session's catalog. Jobs with a
 ``root`` keep their state in that folder from run to run; without one they start afresh.
+
+``earliest_match`` publishes its rows as ``silver.int_outbreak_recall_matched``. The marts compute
+the match themselves unless they are given the name of a published one, as ``lag_marts`` does.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlag.operators import (
+    archive,
     clusters,
     estimates,
     firms,
@@ -37,6 +41,7 @@ from eventlag.sources import pages, versioned
 from eventlag.sources.tables import (
     OUTBREAK_RAW,
     PATHOGEN_KEYWORDS,
+    RECALL_FETCHES,
     RECALL_PAGES,
     RECALL_RAW,
     read_table,
@@ -77,8 +82,8 @@ def keyword_seed_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def earliest_match(spark: SparkSession, folder: str) -> DataFrame:
-    """Each food outbreak's earliest keyword-sharing recall within 180 days."""
-    return _matched(spark, folder)
+    """Each food outbreak's earliest keyword-sharing recall within 180 days, published for the marts."""
+    return publish(_matched(spark, folder), "silver", "int_outbreak_recall_matched", view=True)
 
 
 def match_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,33 +100,45 @@ def match_window_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _gold(matched: DataFrame, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    return publish(build(matched), "gold", build.__name__)
+def _gold(spark: SparkSession, folder: str, matched: str | None, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    rows = spark.table(matched) if matched else _matched(spark, folder)
+    return publish(build(rows), "gold", build.__name__)
 
 
-def mart_lag_by_pathogen(spark: SparkSession, folder: str) -> DataFrame:
+def mart_lag_by_pathogen(spark: SparkSession, folder: str, matched: str | None = None) -> DataFrame:
     """Lag per pathogen, published as a gold table."""
-    mart = _gold(_matched(spark, folder), summaries.mart_lag_by_pathogen)
+    mart = _gold(spark, folder, matched, summaries.mart_lag_by_pathogen)
     return summaries.by_lag(mart, ["pathogen_category", "primary_pathogen"])
 
 
-def mart_lag_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def mart_lag_by_year(spark: SparkSession, folder: str, matched: str | None = None) -> DataFrame:
     """Lag per outbreak year, published as a gold table."""
-    return _gold(_matched(spark, folder), summaries.mart_lag_by_year).orderBy("outbreak_year")
+    return _gold(spark, folder, matched, summaries.mart_lag_by_year).orderBy("outbreak_year")
 
 
-def mart_lag_by_food_category(spark: SparkSession, folder: str) -> DataFrame:
+def mart_lag_by_food_category(spark: SparkSession, folder: str, matched: str | None = None) -> DataFrame:
     """Lag per food category, published as a gold table."""
-    mart = _gold(_matched(spark, folder), summaries.mart_lag_by_food_category)
+    mart = _gold(spark, folder, matched, summaries.mart_lag_by_food_category)
     return summaries.by_lag(mart, ["food_category", "pathogen_category"])
 
 
-def mart_recall_severity(spark: SparkSession, folder: str) -> DataFrame:
+def mart_recall_severity(spark: SparkSession, folder: str, matched: str | None = None) -> DataFrame:
     """Lag per recall class, published as a gold table."""
-    mart = _gold(_matched(spark, folder), summaries.mart_recall_severity)
+    mart = _gold(spark, folder, matched, summaries.mart_recall_severity)
     return summaries.by_lag(mart, ["classification", "is_high_severity", "pathogen_category"])
 
 
+def lag_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """All four gold marts from one match; the rows of each."""
+    earliest_match(spark, folder)
+    rows = None
+    for mart in (mart_lag_by_pathogen, mart_lag_by_year, mart_lag_by_food_category, mart_recall_severity):
+        built = mart(spark, folder, "silver.int_outbreak_recall_matched")
+        count = built.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(mart.__name__).alias("mart"), "rows")
+        rows = count if rows is None else rows.unionByName(count)
+    return rows
+
+
 def lag_by_pathogen_category(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.lag_by_pathogen_category(_matched(spark, folder))
 
@@ -451,3 +468,10 @@ def lag_as_known_by_load(spark: SparkSession, folder: str) -> DataFrame:
 def outbreak_recall_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Per outbreak the days on which candidate recalls began, with their numbers."""
     return waits.outbreak_recall_timeline(_outbreaks(spark, folder), _recalls(spark, folder), _dictionary(spark, folder))
+
+
+def recall_archive_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """One lasting recall table from all recorded fetches, published as ``silver.recall_archive``."""
+    replies = read_table(spark, folder, RECALL_FETCHES)
+    kept = archive.archive_of(pages.page_records(replies), pages.fetch_dates(replies))
+    return publish(archive.archived_recalls(kept), "silver", "recall_archive")

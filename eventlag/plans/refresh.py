@@ -53,7 +53,7 @@ def _parquet_step(spark: SparkSession, path: str, build: Callable[[], DataFrame]
         versioned.write_parquet(build(), path)
 
 
-def _together(*steps: Callable[[], None]) -> None:
+def together(*steps: Callable[[], None]) -> None:
     """Run independent steps as concurrent Spark jobs; re-raise the first failure."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         for future in [pool.submit(s) for s in steps]:
@@ -125,13 +125,13 @@ def run_refresh(
         return lambda: _parquet_step(spark, paths.get(name, f"{root}/checks/{name}/{run_date}"), build)
 
     # Independent steps of each stage run as concurrent Spark jobs.
-    _together(land_recalls, land_outbreaks)
-    _together(load_recalls, load_outbreaks, load_seed)
-    _together(
+    together(land_recalls, land_outbreaks)
+    together(load_recalls, load_outbreaks, load_seed)
+    together(
         step("stg_fda_recalls", lambda: staging.stage_recalls(read(paths["raw_fda_recalls"]))),
         step("stg_cdc_outbreaks", lambda: staging.stage_outbreaks(read(paths["raw_cdc_outbreaks"]))),
     )
-    _together(
+    together(
         step(
             "quality_report",
             lambda: quality.quality_report(read(paths["stg_fda_recalls"]), read(paths["stg_cdc_outbreaks"])),
@@ -144,7 +144,7 @@ def run_refresh(
             ),
         ),
     )
-    _together(
+    together(
         *[step(mart, lambda b=build: b(read(paths["int_outbreak_recall_matched"]))) for mart, build in MARTS.items()]
     )
 

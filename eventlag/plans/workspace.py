@@ -34,11 +34,15 @@ def register_table(spark: SparkSession, layer: str, name: str, folder: str) -> N
     spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{folder}'")
 
 
-def publish(rows: DataFrame, layer: str, name: str) -> DataFrame:
-    """Replaces the table ``layer.name``, kept under the warehouse, with ``rows`` and returns it."""
+def publish(rows: DataFrame, layer: str, name: str, view: bool = False) -> DataFrame:
+    """Replaces ``layer.name``, a table or a view of files under the warehouse, with ``rows`` and
+    returns it."""
     spark = rows.sparkSession
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     folder = versioned.write_parquet(rows, f"{warehouse}/eventlag/{layer}/{name}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-    register_table(spark, layer, name, folder)
+    if view:
+        spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{folder}`")
+    else:
+        register_table(spark, layer, name, folder)
     return spark.read.schema(rows.schema).parquet(folder)

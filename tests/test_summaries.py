@@ -3,6 +3,7 @@
 import pytest
 
 from eventlag.operators import summaries
+from eventlag.plans import jobs
 
 # outbreak year, pathogen category, food category, days to recall
 MATCHES = [
@@ -32,3 +33,14 @@ def test_lag_by_era_cuts_before_2011_and_2018(matched):
 def test_slowest_food_categories_ranks_exact_means(matched):
     rows = [(r["rank"], r.food_category) for r in summaries.slowest_food_categories(matched).collect()]
     assert rows == [(1, "Fish"), (2, "Unknown")]
+
+
+def test_all_marts_come_from_one_match(spark, small_dir, monkeypatch):
+    calls = []
+    whole = jobs.matching.earliest_match
+    monkeypatch.setattr(jobs.matching, "earliest_match", lambda *a: calls.append(a) or whole(*a))
+    sizes = {r.mart: r.rows for r in jobs.lag_marts(spark, small_dir).collect()}
+    assert len(calls) == 1 and len(sizes) == 4
+    alone = jobs.mart_lag_by_year(spark, small_dir).collect()
+    assert len(calls) == 2 and len(alone) == sizes["mart_lag_by_year"]
+    assert jobs.mart_lag_by_year(spark, small_dir, "silver.int_outbreak_recall_matched").collect() == alone
