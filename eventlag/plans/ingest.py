@@ -40,40 +40,50 @@ def outbreak_landing_folder(root: str, run_date: str) -> str:
     return snapshots.day_folder(root, "cdc", "outbreaks", run_date)
 
 
+class _Counted:
+    """Counts rows while they pass on their way to a write."""
+
+    def __init__(self) -> None:
+        self.seen = Observation()
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return rows.observe(self.seen, F.count(F.lit(1)).alias("rows"))
+
+    @property
+    def rows(self) -> int:
+        return int(self.seen.get["rows"])
+
+
 def land_recalls(
     reply_table: DataFrame,
     root: str,
     run_date: str = DEFAULT_RUN_DATE,
     page_size: int = PAGE_SIZE,
     cap: int = SKIP_CAP,
-) -> tuple[str, DataFrame]:
+) -> tuple[str, LoadReport]:
     """Replay the fetches that started on ``run_date`` and land their records as one
-    JSON snapshot folder. Returns the folder and the per-fetch audit (pages, records,
-    reported total, cap flag). A date with no records is refused."""
-    day_pages = pages.pages_of_date(reply_table, run_date)
-    records = pages.page_records(day_pages, page_size, cap)
+    JSON snapshot folder. Returns the folder and the replies read, records kept and records
+    written. A date with no records is refused."""
+    read, kept = _Counted(), _Counted()
+    records = pages.page_records(read(pages.pages_of_date(reply_table, run_date)), page_size, cap)
     folder = recall_landing_folder(root, run_date)
-    snapshots.land_json(records, folder)
-    return folder, pages.fetch_audit(day_pages, page_size, cap)
+    written = snapshots.land_json(kept(records), folder)
+    return folder, LoadReport("land_recalls", {"rows_read": read.rows, "rows_kept": kept.rows, "rows_written": written})
 
 
-def land_outbreaks(lines: DataFrame, root: str, run_date: str = DEFAULT_RUN_DATE) -> tuple[str, DataFrame]:
+def land_outbreaks(lines: DataFrame, root: str, run_date: str = DEFAULT_RUN_DATE) -> tuple[str, LoadReport]:
     """Parse the CSV export lines by header, keep food outbreaks and land them as one CSV
-    snapshot under their export headers. Returns the folder and lines read and kept per
-    file."""
-    width = exports.header_width(lines)
-    kept = exports.food_outbreak_lines(lines, width)
+    snapshot under their export headers. Returns the folder and the lines read, kept and
+    written."""
+    read, kept = _Counted(), _Counted()
+    food = kept(read(exports.parse_exports(lines)).where(F.col("primary_mode") == "Food"))
     folder = outbreak_landing_folder(root, run_date)
     # The export headers, plus where each row came from (the raw loader picks the 17
     # fields by header and ignores the rest).
-    snapshots.land_csv(
-        kept.select("file_name", "line_no", *[F.col(n).alias(h) for h, n in OUTBREAK_HEADERS.items()]), folder
-    )
-    per_file = exports.parse_exports(lines, width).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(F.col("primary_mode") == "Food").alias("lines_kept"),
+    written = snapshots.land_csv(
+        food.select("file_name", "line_no", *[F.col(n).alias(h) for h, n in OUTBREAK_HEADERS.items()]), folder
     )
-    return folder, per_file
+    return folder, LoadReport("land_outbreaks", {"rows_read": read.rows, "rows_kept": kept.rows, "rows_written": written})
 
 
 def land_recall_api(spark: SparkSession, root: str, run_date: str, **options: str) -> str:
@@ -123,9 +133,9 @@ def load_raw_outbreaks(
 
 def _load(step: str, snapshot: DataFrame, conform: Callable[[DataFrame], DataFrame], table_path: str) -> LoadReport:
     """Replaces a raw table; rows read are counted at the snapshot, rows written at the table."""
-    read = Observation(step)
-    written = raw.replace_table(conform(snapshot.observe(read, F.count(F.lit(1)).alias("rows"))), table_path)
-    report = LoadReport(step, {"rows_read": int(read.get["rows"]), "rows_written": written})
+    read = _Counted()
+    written = raw.replace_table(conform(read(snapshot)), table_path)
+    report = LoadReport(step, {"rows_read": read.rows, "rows_written": written})
     log.info("%s: %s", step, report.counts)
     return report
 
@@ -142,18 +152,22 @@ def recall_page_ingest(spark: SparkSession, folder: str, root: str | None = None
     """Replay every recorded fetch, land its records as one JSON snapshot per fetch date,
     and return the landed records with their fetch, offset and position.
 
-    Pages, records, reported total and cap flag of each fetch go to ``reports/fetches``.
+    Pages taken, records, reported total and cap flag of each fetch go to ``reports/fetches``.
     """
     replies = read_table(spark, folder, RECALL_PAGES)
     root = (root or run_folder(spark, "recall_page_ingest")).rstrip("/")
     landing = f"{root}/landing"
-    versioned.write_parquet(pages.fetch_audit(replies), f"{root}/reports/fetches")
-    # One row per fetch date: bounded by the number of fetches, not by their size.
-    dates = [r[0].isoformat() for r in pages.fetch_dates(replies).select("fetch_date").distinct().collect()]
+    taken = F.coalesce(F.expr(f"last_skip_taken div {PAGE_SIZE} + 1"), F.lit(0))
+    versioned.write_parquet(pages.fetch_audit(replies).withColumn("pages_taken", taken), f"{root}/reports/fetches")
+    # One row per fetch, whatever its size.
+    dates: dict[str, list[int]] = {}
+    for r in pages.fetch_dates(replies).collect():
+        dates.setdefault(r["fetch_date"].isoformat(), []).append(r["fetch_id"])
     landed = []
-    for day in sorted(dates):
+    for day, fetches in sorted(dates.items()):
         try:
-            day_folder, _ = land_recalls(replies, landing, day)
+            # The filter reaches the scan, so each reply is parsed for its own date only.
+            day_folder, _ = land_recalls(replies.where(F.col("fetch_id").isin(fetches)), landing, day)
         except versioned.EmptyWriteError:
             continue  # this fetch got no records; the others still count
         landed.append(snapshots.read_json_snapshot(spark, day_folder, LANDED_RECORD_SCHEMA))
@@ -169,11 +183,12 @@ def outbreak_export_ingest(spark: SparkSession, folder: str, root: str | None =
     """Food outbreak lines of the CSV exports, fields found by header, landed as one CSV
     snapshot for run date 2026-08-03 and returned as landed.
 
-    Lines read and kept of each file go to ``reports/export_files``.
+    Header and line checks of each file go to ``reports/export_files``.
     """
     root = (root or run_folder(spark, "outbreak_export_ingest")).rstrip("/")
-    day_folder, per_file = land_outbreaks(read_table(spark, folder, OUTBREAK_EXPORT), f"{root}/landing")
-    versioned.write_parquet(per_file, f"{root}/reports/export_files")
+    lines = read_table(spark, folder, OUTBREAK_EXPORT)
+    day_folder, _ = land_outbreaks(lines, f"{root}/landing")
+    versioned.write_parquet(exports.export_file_report(lines), f"{root}/reports/export_files")
     snap = snapshots.read_csv_snapshot(spark, day_folder)
     return snap.select(
         F.col("file_name"),
@@ -213,43 +228,38 @@ def outbreak_raw_load(spark: SparkSession, folder: str, root: str | None = None)
     return raw.read_raw(spark, f"{root}/raw/cdc_outbreaks")
 
 
-def _measure(df: DataFrame, step: str, measure: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("value")).select(
-        F.lit(step).alias("step"), F.lit(measure).alias("measure"), "value"
-    )
+def outbreak_file_load(
+    spark: SparkSession, paths: list[str], root: str, run_date: str = DEFAULT_RUN_DATE, run_ts: str = raw.DEFAULT_RUN_TS
+) -> DataFrame:
+    """Land the food outbreaks of downloaded CSV exports, load them as the raw outbreak table and
+    return it. Fields come through unchanged, line breaks included."""
+    root = root.rstrip("/")
+    landing = land_outbreak_files(spark, paths, f"{root}/landing", run_date)
+    load_raw_outbreaks(spark, landing, f"{root}/raw/cdc_outbreaks", run_ts)
+    return raw.read_raw(spark, f"{root}/raw/cdc_outbreaks")
 
 
-def load_step_counts(spark: SparkSession, folder: str) -> DataFrame:
+def load_step_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rows read, kept and written by each landing and raw-load step of run date
-    2026-08-03, from the recorded replies and exports in ``folder``. For the recall
-    landing, rows read are API replies and rows kept are the records taken from them."""
-    root = run_folder(spark, "load_step_counts")
-    replies = read_table(spark, folder, RECALL_PAGES)
-    lines = read_table(spark, folder, OUTBREAK_EXPORT)
-    recall_day, _ = land_recalls(replies, f"{root}/landing")
-    outbreak_day, _ = land_outbreaks(lines, f"{root}/landing")
-    load_raw_recalls(spark, recall_day, f"{root}/raw/fda_recalls")
-    load_raw_outbreaks(spark, outbreak_day, f"{root}/raw/cdc_outbreaks")
-    recall_snapshot = snapshots.read_json_snapshot(spark, recall_day, pages.RECORD_SCHEMA)
-    outbreak_snapshot = snapshots.read_csv_snapshot(spark, outbreak_day)
-    parsed = exports.parse_exports(lines)
-    parts = [
-        _measure(pages.pages_of_date(replies, DEFAULT_RUN_DATE), "land_recalls", "rows_read"),
-        _measure(pages.page_records(pages.pages_of_date(replies, DEFAULT_RUN_DATE)), "land_recalls", "rows_kept"),
-        _measure(recall_snapshot, "land_recalls", "rows_written"),
-        _measure(parsed, "land_outbreaks", "rows_read"),
-        _measure(parsed.where(F.col("primary_mode") == "Food"), "land_outbreaks", "rows_kept"),
-        _measure(outbreak_snapshot, "land_outbreaks", "rows_written"),
-        _measure(recall_snapshot, "raw_fda_recalls", "rows_read"),
-        _measure(recall_snapshot, "raw_fda_recalls", "rows_kept"),
-        _measure(raw.read_raw(spark, f"{root}/raw/fda_recalls"), "raw_fda_recalls", "rows_written"),
-        _measure(outbreak_snapshot, "raw_cdc_outbreaks", "rows_read"),
-        _measure(outbreak_snapshot, "raw_cdc_outbreaks", "rows_kept"),
-        _measure(raw.read_raw(spark, f"{root}/raw/cdc_outbreaks"), "raw_cdc_outbreaks", "rows_written"),
+    2026-08-03, from the recorded replies and exports in ``folder``, counted while they are
+    written. For the recall landing, rows read are API replies and rows kept are the records
+    taken from them; a raw load keeps all that it reads."""
+    root = (root or run_folder(spark, "load_step_counts")).rstrip("/")
+    recall_day, recalls = land_recalls(read_table(spark, folder, RECALL_PAGES), f"{root}/landing")
+    outbreak_day, outbreaks = land_outbreaks(read_table(spark, folder, OUTBREAK_EXPORT), f"{root}/landing")
+    reports = [
+        recalls,
+        outbreaks,
+        load_raw_recalls(spark, recall_day, f"{root}/raw/fda_recalls"),
+        load_raw_outbreaks(spark, outbreak_day, f"{root}/raw/cdc_outbreaks"),
     ]
-    long_form = parts[0]
-    for p in parts[1:]:
-        long_form = long_form.unionByName(p)
-    return long_form.groupBy("step").agg(
-        *[F.max(F.when(F.col("measure") == m, F.col("value"))).cast("long").alias(m) for m in ("rows_read", "rows_kept", "rows_written")]
-    )
+    rows = [(r.step, r.counts["rows_read"], r.counts.get("rows_kept", r.counts["rows_read"]), r.counts["rows_written"]) for r in reports]
+    return spark.createDataFrame(rows, "step string, rows_read long, rows_kept long, rows_written long")
+
+
+def recall_extra_fields(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Land the fetched recall records whole, as the API sent them, and list what they hold
+    besides the 22 recall fields."""
+    root = (root or run_folder(spark, "recall_extra_fields")).rstrip("/")
+    versioned.write_parquet(pages.whole_records(read_table(spark, folder, RECALL_PAGES)), f"{root}/landing/whole_recalls")
+    return pages.extra_fields(versioned.read_parquet(spark, f"{root}/landing/whole_recalls"))

@@ -10,7 +10,7 @@ pages is bounded whatever the table size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,8 +46,14 @@ KEYS_SCHEMA = T.StructType(
 )
 
 
-def taken_pages(pages: DataFrame, page_size: int = PAGE_SIZE, cap: int = SKIP_CAP) -> DataFrame:
-    """The pages a fetch takes: ``fetch_id, query_skip, request_id, page`` (parsed body).
+#: A page whose records keep all their keys and values.
+WHOLE_PAGE = "struct<results: array<variant>>"
+
+
+def taken_pages(
+    pages: DataFrame, page_size: int = PAGE_SIZE, cap: int = SKIP_CAP, schema: T.StructType | str = PAGE_SCHEMA
+) -> DataFrame:
+    """The pages a fetch takes: ``fetch_id, query_skip, request_id, page`` (body parsed by ``schema``).
 
     At each offset only the first reply with status 200 (least ``request_id``) counts;
     the walk stops at the first offset whose counted reply is missing or has no records,
@@ -66,7 +72,7 @@ def taken_pages(pages: DataFrame, page_size: int = PAGE_SIZE, cap: int = SKIP_CA
         "fetch_id",
         "query_skip",
         F.col("__first.request_id").alias("request_id"),
-        F.from_json(F.col("__first.body"), PAGE_SCHEMA).alias("page"),
+        F.from_json(F.col("__first.body"), schema).alias("page"),
     ).where(F.size(F.col("page.results")) > 0)
     in_order = Window.partitionBy("fetch_id").orderBy("query_skip")
     return (
@@ -93,6 +99,31 @@ def page_records(pages: DataFrame, page_size: int = PAGE_SIZE, cap: int = SKIP_C
     )
 
 
+def whole_records(pages: DataFrame, page_size: int = PAGE_SIZE, cap: int = SKIP_CAP) -> DataFrame:
+    """The records of ``page_records`` as the API sent them: ``record`` holds every key and value."""
+    taken = taken_pages(pages, page_size, cap, WHOLE_PAGE)
+    return taken.select("fetch_id", "query_skip", F.posexplode("page.results").alias("record_index", "record"))
+
+
+def record_field(name: str) -> Column:
+    """The text of one field of a whole ``record``; NULL if it lacks the field."""
+    return _fields_of_record()[name].cast("string")
+
+
+def extra_fields(records: DataFrame, known: list[str] | None = None) -> DataFrame:
+    """One row per whole record and top-level key that is none of ``known`` (the 22 recall fields).
+
+    ``value`` is the text of a string and the JSON text of anything else; NULL for JSON null.
+    """
+    return records.select("fetch_id", "query_skip", "record_index", F.explode(_fields_of_record()).alias("field", "found")).where(
+        ~F.col("field").isin(known or RECALL_FIELDS)
+    ).select("fetch_id", "query_skip", "record_index", "field", F.col("found").cast("string").alias("value"))
+
+
+def _fields_of_record() -> Column:
+    return F.expr("try_variant_get(record, '$', 'map<string, variant>')")
+
+
 def fetch_dates(pages: DataFrame) -> DataFrame:
     """``fetch_id, fetch_date``: the UTC date a fetch started."""
     return pages.groupBy("fetch_id").agg(utc_date(F.min("fetched_at")).alias("fetch_date"))

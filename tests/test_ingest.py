@@ -281,3 +281,46 @@ def test_jobs_replace_their_tables(spark, small_dir):
         job(spark, small_dir)
         rows = job(spark, small_dir).count()
         assert spark.table(name).count() == rows
+
+
+def test_line_breaks_quotes_and_edge_spaces_come_through_landing_and_loading(spark):
+    # Made-up fields that a CSV reader can trip over.
+    texts = ["ham\nand cheese", "two\r\nbreaks\n", 'a "quoted", part', "  edges  ", "\n", " ", "a\\", '"', "x\ry", "plain", "", "N/A"]
+    header = [*OUTBREAK_HEADERS, "Notes"]
+    lines = []
+    for i, text in enumerate(texts):
+        row = dict.fromkeys(header, "") | {"Year": str(i), "Primary Mode": "Food", "Food Vehicle": text, "Animal Type": "last", "Notes": "more\nlines"}
+        lines.append(",".join('"' + row[h].replace('"', '""') + '"' for h in header))
+    lines.append(lines[0].replace('"Food"', '"Water"'))
+    root = tempfile.mkdtemp(prefix="csv-breaks-")
+    with open(f"{root}/export.csv", "w", encoding="utf-8", newline="") as out:
+        out.write("\n".join([",".join(header), *lines]) + "\n")
+    rows = ingest.outbreak_file_load(spark, [f"{root}/export.csv"], root).collect()
+    assert {int(r.year): r.food_vehicle for r in rows} == dict(enumerate(texts[:-2])) | {len(texts) - 2: None, len(texts) - 1: None}
+    assert len(rows) == len(texts) and {r.animal_type for r in rows} == {"last"} and len(rows[0]) == len(OUTBREAK_HEADERS) + 1
+
+
+def test_steps_count_what_they_read_keep_and_write(spark):
+    # Made up: three replies with two records each (one an error), and five export lines, three of them food.
+    import datetime as dt
+
+    at = dt.datetime(2026, 8, 3, 7, tzinfo=dt.timezone.utc)
+    page = json.dumps({"results": [{"recall_number": "F-1"}, {"recall_number": "F-2"}]})
+    replies = [(1, 1, at, 0, 100, 200, page), (2, 1, at, 100, 100, 503, "{}"), (3, 1, at, 100, 100, 200, page)]
+    root = tempfile.mkdtemp(prefix="counts-")
+    spark.createDataFrame(replies, "request_id long, fetch_id long, fetched_at timestamp, query_skip long, page_limit int, http_status int, body string").write.parquet(f"{root}/recall_pages.parquet")
+    lines = ["Primary Mode,Year", "Food,2001", "Water,2002", "Food,2003", "food,2004", "Food,2005"]
+    spark.createDataFrame([("a.csv", i + 1, x) for i, x in enumerate(lines)], "file_name string, line_no long, line string").write.parquet(f"{root}/outbreak_export.parquet")
+    counts = {r.step: tuple(r)[1:] for r in ingest.load_step_counts(spark, root).collect()}
+    assert counts == {"land_recalls": (3, 4, 4), "land_outbreaks": (5, 3, 3), "raw_fda_recalls": (4, 4, 4), "raw_cdc_outbreaks": (3, 3, 3)}
+
+
+def test_fields_outside_the_known_ones_are_kept(spark):
+    # Made-up records with fields that the recall table has no column for.
+    records = [{"status": "x", "new": 'say "é"\n', "none": None, "deep": {"a": [1, {}, "b c"]}, "empty": ""}, None, {"status": "y"}, {"new": False}]
+    replies = spark.createDataFrame([(1, 7, 0, 200, json.dumps({"results": records}))], "request_id long, fetch_id long, query_skip long, http_status int, body string")
+    whole = pages.whole_records(replies)
+    assert {tuple(r) for r in pages.extra_fields(whole).collect()} == {
+        (7, 0, 0, "new", 'say "é"\n'), (7, 0, 0, "none", None), (7, 0, 0, "deep", '{"a":[1,{},"b c"]}'), (7, 0, 0, "empty", ""), (7, 0, 3, "new", "false"),
+    }
+    assert [r[0] for r in whole.orderBy("record_index").select(pages.record_field("status")).collect()] == ["x", None, "y", None]
