@@ -16,13 +16,13 @@ import inspect
 import sys
 from datetime import date
 
-from eventlag.plans import ingest, jobs, refresh, weeks
+from eventlag.plans import ingest, jobs, refresh, streams, weeks
 
 
 def registry() -> dict:
     """Every job of ``(spark, folder)`` the package offers, by name; some take a ``root`` too."""
     found = {}
-    for module in (jobs, ingest):
+    for module in (jobs, ingest, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if not name.startswith("_") and fn.__module__ == module.__name__ and params[:2] == ["spark", "folder"] and params[2:] in ([], ["root"], ["matched"]):

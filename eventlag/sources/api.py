@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from eventlag.schemas import PAGE_SIZE, RECALL_FIELDS, SKIP_CAP
 
@@ -98,8 +98,61 @@ def _text(value) -> str | None:
     return json.dumps(value)
 
 
+def page_results(options: dict, skip: int) -> list:
+    """The records of the page at ``skip``; none if there is no such page."""
+    body = fetch_page(options, skip)
+    return (json.loads(body).get("results") if body else None) or []
+
+
+class RecallApiStream(DataSourceStreamReader):
+    """New records of the API; an offset is the number of records before it.
+
+    The list only grows at its end, so the records that are there now are found with a search
+    for its last page. Executors fetch the pages between two offsets in parallel.
+    """
+
+    def __init__(self, options: dict):
+        self.options = dict(options)
+        self.page_size = int(self.options.get("page_size", PAGE_SIZE))
+        self.pages = int(self.options.get("cap", SKIP_CAP)) // self.page_size
+        self.pages_per_partition = int(self.options.get("pages_per_partition", 10))
+
+    def initialOffset(self) -> dict:
+        return {"records": 0}
+
+    def latestOffset(self) -> dict:
+        low, high = 0, 1  # pages known to be filled, and a bound to try
+        while high < self.pages and page_results(self.options, (high - 1) * self.page_size):
+            low, high = high, high * 2
+        high = min(high, self.pages)
+        while low < high:
+            middle = (low + high + 1) // 2
+            if page_results(self.options, (middle - 1) * self.page_size):
+                low = middle
+            else:
+                high = middle - 1
+        last = len(page_results(self.options, (low - 1) * self.page_size)) if low else 0
+        return {"records": max(0, low - 1) * self.page_size + last}
+
+    def partitions(self, start: dict, end: dict) -> list[OffsetRange]:
+        step = self.page_size * self.pages_per_partition
+        first, last = start["records"], end["records"]
+        cuts = [first, *range((first // step + 1) * step, last, step), last]
+        return [OffsetRange(a, b) for a, b in zip(cuts, cuts[1:]) if a < b]
+
+    def read(self, partition: OffsetRange) -> Iterator[tuple]:
+        for skip in range(partition.start // self.page_size * self.page_size, partition.stop, self.page_size):
+            results = page_results(self.options, skip)
+            wanted = range(max(partition.start - skip, 0), min(partition.stop - skip, self.page_size))
+            if len(results) < wanted.stop:
+                raise ReplyError(f"the page at {skip} has {len(results)} records, {wanted.stop} expected")
+            for i in wanted:
+                rec = results[i] or {}
+                yield (skip, i, *[_text(rec.get(f)) for f in RECALL_FIELDS])
+
+
 class RecallApiSource(DataSource):
-    """``spark.read.format("recall_api").option("url", ...).load()``."""
+    """``spark.read`` or ``spark.readStream``, then ``.format("recall_api").option("url", ...).load()``."""
 
     @classmethod
     def name(cls) -> str:
@@ -111,6 +164,15 @@ class RecallApiSource(DataSource):
     def reader(self, schema) -> RecallApiReader:
         return RecallApiReader(self.options)
 
+    def streamReader(self, schema) -> RecallApiStream:
+        return RecallApiStream(self.options)
+
+
+def stream_recall_api(spark: SparkSession, **options: str) -> DataFrame:
+    """The API's records as a stream: ``query_skip, record_index`` and 22 fields."""
+    spark.dataSource.register(RecallApiSource)
+    return spark.readStream.format("recall_api").options(**options).load()
+
 
 def read_recall_api(spark: SparkSession, **options: str) -> DataFrame:
     """All records of one walk of the API: ``query_skip, record_index`` and 22 fields."""

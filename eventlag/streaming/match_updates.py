@@ -1,66 +1,35 @@
 """Keep each outbreak's earliest recall match current while raw recall loads stream in.
 
-Staged outbreaks and the dictionary are static. Each arriving raw recall row is staged,
-tagged with the recall keywords its reason holds, and band-joined to the static tagged
-outbreaks on (keyword, 181-day bucket). A streaming ``min`` per outbreak over the match
-ranking keeps the best candidate seen so far in the state store; every micro-batch
-emits only the outbreaks whose best match changed, appended to an update log under
-the batch id. A replayed batch logs the same rows again, which cannot change the
-result: the current match table is the best logged row per outbreak.
+Staged outbreaks and the dictionary are static. Every micro-batch of raw recalls is staged and
+matched like a whole table, and its matches are merged into the match table: one row per
+outbreak, the better match staying. Merging a batch again changes nothing, so a replayed batch
+does no harm. The table is replaced as a whole, and the copies that this run replaced before the
+last one are removed.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlag.functions import epoch_day, nulls_last_key
+from eventlag.functions import nulls_last_key
 from eventlag.operators.keywords import Dictionary
-from eventlag.operators.matching import OUTBREAK_SIDE, RECALL_TIEBREAK, tag_outbreaks, tag_recalls
+from eventlag.operators.matching import RECALL_TIEBREAK, earliest_match
 from eventlag.operators.staging import stage_recalls
-from eventlag.schemas import MATCH_COLUMNS, MATCH_WINDOW_DAYS
+from eventlag.schemas import MATCH_COLUMNS
+from eventlag.sources import versioned
 from eventlag.streaming.common import raw_recall_stream, with_trigger
 
-RECALL_SIDE = [
-    "recall_number",
-    "recall_initiation_date",
-    "recalling_firm",
-    "classification",
-    "is_high_severity",
-    "product_description",
-    "reason_for_recall",
-]
-
-
-def candidate_stream(
-    recalls: DataFrame, outbreaks: DataFrame, dictionary: Dictionary, window_days: int = MATCH_WINDOW_DAYS
-) -> DataFrame:
-    """Candidates between a (streaming) recall frame and static staged outbreaks."""
-    width = window_days + 1
-    o_tags = tag_outbreaks(
-        outbreaks.where(F.col("outbreak_date").isNotNull()).select(*OUTBREAK_SIDE), dictionary
-    )
-    bucket = F.floor(epoch_day(F.col("outbreak_date")) / width)
-    o_b = o_tags.withColumn("__b", F.explode(F.array(bucket, bucket + 1)))
-    r_tags = tag_recalls(
-        recalls.where(F.col("recall_initiation_date").isNotNull()).select(*RECALL_SIDE), dictionary
-    ).withColumn("__b", F.floor(epoch_day(F.col("recall_initiation_date")) / width))
-    lag = F.datediff(F.col("recall_initiation_date"), F.col("outbreak_date"))
-    return (
-        r_tags.join(o_b, ["fda_keyword", "__b"])
-        .where((lag >= 0) & (lag <= window_days))
-        .withColumn("days_to_recall", lag.cast("int"))
-    )
-
 
-def best_per_outbreak(candidates: DataFrame) -> DataFrame:
-    """The best candidate per outbreak under the earliest-match ranking."""
+def merged_matches(*matches: DataFrame) -> DataFrame:
+    """One row per outbreak: the best of its matches, ranked as in the earliest match."""
+    rows = matches[0]
+    for more in matches[1:]:
+        rows = rows.unionByName(more)
     rank = nulls_last_key("days_to_recall", "recall_number", "pathogen_category", *RECALL_TIEBREAK)
-    payload = F.struct(*[c for c in MATCH_COLUMNS])
-    return candidates.groupBy("outbreak_id").agg(F.min(F.struct(rank.alias("k"), payload.alias("m"))).alias("best"))
+    best = rows.groupBy("outbreak_id").agg(F.min_by(F.struct(*MATCH_COLUMNS), rank).alias("best"))
+    return best.select(*[F.col(f"best.{c}").alias(c) for c in MATCH_COLUMNS])
 
 
 def start(
@@ -74,23 +43,21 @@ def start(
     files_per_batch: int = 1,
 ) -> StreamingQuery:
     d = Dictionary(dictionary)
-    recalls = stage_recalls(raw_recall_stream(spark, source, files_per_batch))
-    best = best_per_outbreak(candidate_stream(recalls, outbreaks, d))
+    made: list[str] = []
 
-    def log(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{out}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        batch.select("best.k", "best.m").write.mode("errorifexists").parquet(folder)
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        found = earliest_match(outbreaks, stage_recalls(batch), d)
+        known = versioned.latest(spark, out)
+        made.append(versioned.write_parquet(merged_matches(found, spark.read.parquet(known)) if known else found, out))
+        # The copy before the present one stays for readers that have just opened it.
+        while len(made) > 2:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made.pop(0))
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
-    writer = (
-        best.writeStream.outputMode("update").foreachBatch(log).option("checkpointLocation", checkpoint)
-    )
-    return with_trigger(writer, available_now).start()
+    writer = raw_recall_stream(spark, source, files_per_batch).writeStream.foreachBatch(merge)
+    return with_trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
 
 
 def result(spark: SparkSession, out: str) -> DataFrame:
-    """The current match table: the best logged match per outbreak."""
-    logged = spark.read.option("recursiveFileLookup", "true").parquet(out)
-    best = logged.groupBy(F.col("m.outbreak_id").alias("outbreak_id")).agg(
-        F.min(F.struct("k", "m")).alias("b")
-    )
-    return best.select(*[F.col(f"b.m.{c}").alias(c) for c in MATCH_COLUMNS])
+    """The current match table."""
+    return versioned.read_parquet(spark, out).select(*MATCH_COLUMNS)

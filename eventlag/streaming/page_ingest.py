@@ -95,9 +95,9 @@ def records_of(taken: DataFrame) -> DataFrame:
 
 
 def start(
-    spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int = 1
 ) -> StreamingQuery:
-    records = records_of(taken_page_stream(reply_stream(spark, source)))
+    records = records_of(taken_page_stream(reply_stream(spark, source, files_per_batch)))
     writer = (
         records.writeStream.format("parquet")
         .option("path", out)
