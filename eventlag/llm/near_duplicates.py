@@ -7,8 +7,8 @@
    can lower a slot. Bands of the signature are hashed to buckets.
 3. Buckets chain sets to candidate clusters (connected components of narrow ids).
 4. Each set goes once to its cluster, in blocks of bounded size; a pair of blocks counts
-   all common shingles with matrix products and confirms links on the full sets. A
-   union-find per block pair returns at most one edge for each set.
+   the common shingles of its sets, a few sets at a time, and so confirms links on the full
+   sets. At most one edge for each set is returned.
 5. The components of the confirmed edges are the groups.
 """
 
@@ -29,6 +29,8 @@ from eventlag.llm.storage import stored
 BANDS = 32
 ROWS = 4
 BLOCK_SHINGLES = 500_000
+#: Sets whose common shingles with all others are counted at once.
+SLAB = 64
 
 
 def super_minhash(elements: np.ndarray, slots: int) -> np.ndarray:
@@ -121,60 +123,51 @@ def _full_sets(shingle_words: int):
     return run
 
 
-def common_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """How many elements each two of the given sets share.
+def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Edges that connect all sets which similar pairs link; at most one less than there are sets.
 
-    Elements of many sets are counted by matrix products, a slab of columns at a time, the
-    others pair by pair.
+    Two sets are similar if ``100 *`` common elements ``>= percent *`` elements of either. Elements
+    that many sets have are counted by matrix products, the others by lists of the sets that
+    have them. Counts are kept for ``SLAB`` sets at a time.
     """
     n = len(sets)
-    owner = np.repeat(np.arange(n), [len(s) for s in sets])
-    values = np.concatenate(sets)
-    order = np.argsort(values, kind="stable")
-    owner, values = owner[order], values[order]
-    first = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
-    size = np.diff(np.concatenate((first, [len(values)])))
-    total = np.zeros(n * n)
-    for k in range(2, 17):
-        members = owner[first[size == k][:, None] + np.arange(k)]
-        for i in range(k):
-            for j in range(i + 1, k):
-                total += np.bincount(members[:, i] * n + members[:, j], minlength=n * n)
-    total = total.reshape(n, n)
-    total += total.T
-    wide = np.flatnonzero(size > 16)
-    for i in range(0, len(wide), 2048):
-        part = wide[i : i + 2048]
-        table = np.zeros((n, len(part)), np.float32)
-        column = np.repeat(np.arange(len(part)), size[part])
-        spot = np.repeat(first[part] - np.concatenate(([0], np.cumsum(size[part])[:-1])), size[part])
-        table[owner[spot + np.arange(len(spot))], column] = 1
-        total += table @ table.T
-    return total
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(n, dtype=np.int32), sizes)
+    _, element, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    frequent = count > max(16, n // 8)
+    table = np.zeros((n, int(frequent.sum())), np.float32)
+    many = frequent[element]
+    table[owner[many], (np.cumsum(frequent) - 1)[element[many]]] = 1
+    listed = np.flatnonzero(~many & (count[element] > 1))
+    of_set = np.searchsorted(owner[listed], np.arange(n + 1))
+    element = element[listed]
+    holders = owner[listed][np.argsort(element, kind="stable")]
+    begin = np.cumsum(np.where(frequent | (count < 2), 0, count))
+    count = np.where(frequent, 0, count)
+    begin -= np.where(count > 1, count, 0)
+
+    label = np.arange(n)
+    edges = []
+    for low in range(0, n, SLAB):
+        products = table[low : low + SLAB] @ table[: low + SLAB].T
+        for x in range(low, min(low + SLAB, n)):
+            own = element[of_set[x] : of_set[x + 1]]
+            length = count[own]
+            place = np.arange(length.sum()) + np.repeat(begin[own] - np.cumsum(length) + length, length)
+            common = products[x - low, :x] + np.bincount(holders[place], minlength=n)[:x]
+            near = np.flatnonzero((100 * common >= percent * (sizes[:x] + sizes[x] - common)) & (label[:x] != label[x]))
+            while len(near):
+                edges.append((x, int(near[0])))
+                label[label == label[x]] = label[near[0]]
+                near = near[label[near] != label[x]]
+    return edges
 
 
 def _links(percent: int):
     def run(table: pa.Table) -> pa.Table:
-        ids = table.column("set_id").to_pylist()
-        sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
-        sizes = np.array([len(s) for s in sets])
-        common = common_counts(sets)
-        a, b = np.nonzero(np.triu(100 * common >= percent * (sizes[:, None] + sizes[None, :] - common), 1))
-        parent = list(range(len(ids)))
-
-        def root(x: int) -> int:
-            while parent[x] != x:
-                parent[x] = parent[parent[x]]
-                x = parent[x]
-            return x
-
-        found = []
-        for x, y in zip(a.tolist(), b.tolist(), strict=True):
-            p, q = root(x), root(y)
-            if p != q:
-                parent[q] = p
-                found.append((ids[x], ids[y]))
-        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
+        ids = table.column("set_id").to_numpy()
+        edges = np.array(linked_pairs([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")], percent), np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[edges[:, 0]], "b": ids[edges[:, 1]]})
 
     return run
 

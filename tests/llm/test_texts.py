@@ -11,11 +11,12 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 
 from eventlag.llm.components import connected_components
 from eventlag.llm.decontamination import contaminated_passages, drop_contaminated
-from eventlag.llm.near_duplicates import keep_one_of_each, near_duplicates
+from eventlag.llm.near_duplicates import keep_one_of_each, linked_pairs, near_duplicates
 from eventlag.llm.neighbours import nearest_neighbours
 from eventlag.llm.packing import best_fit, dominated_sets, pack_documents
 from eventlag.llm.quality import keep_good, quality_scores
@@ -92,6 +93,32 @@ def test_near_duplicates_equal_all_pairs(spark, documents, rows, nothing):
     assert near_duplicates(nothing).collect() == []
 
 
+def test_links_connect_what_similar_pairs_do():
+    draw = random.Random(10)
+    for percent in (50, 75, 90, 100) * 30:
+        bases = [draw.sample(range(60), draw.randrange(1, 30)) for _ in range(3)]
+        sets = [{*draw.choice(bases), *draw.choices(range(80), k=draw.randrange(5))} for _ in range(draw.randrange(1, 90))]
+        want, got = list(range(len(sets))), list(range(len(sets)))
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets[:i]):
+                if 100 * len(a & b) >= percent * len(a | b):
+                    want = [want[j] if g == want[i] else g for g in want]
+        for i, j in linked_pairs([np.array(sorted(s), np.uint64) for s in sets], percent):
+            assert got[i] != got[j]
+            got = [got[j] if g == got[i] else g for g in got]
+        assert len(set(zip(want, got))) == len(set(want)) == len(set(got))
+
+
+def test_many_different_texts_of_one_template(spark):
+    # Made-up messages that differ in a number, too short to be near copies of each other.
+    words = [f"w{i}" for i in range(30)]
+    rows = [(i, " ".join([*words[: i % 25 + 2], str(i), *words[i % 25 + 2 :]])) for i in range(20_000)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    # Two texts share 21 of 33 runs of five words at most, unless the number stands near an end.
+    inner = found.where("doc_id % 25 between 3 and 20")
+    assert found.count() == len(rows) and inner.where("not kept").isEmpty()
+
+
 def test_repeated_bytes_equal_a_count_of_all_strings(documents, rows, nothing):
     texts = [(r[0], (r[1] or "").encode()) for r in rows]
     seen = collections.Counter(t[i : i + 200] for _, t in texts for i in range(len(t) - 199))
