@@ -31,6 +31,7 @@ from eventlag.operators import (
     quality,
     recalls,
     staging,
+    suggestions,
     summaries,
     versions,
     waits,
@@ -475,3 +476,8 @@ def recall_archive_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     replies = read_table(spark, folder, RECALL_FETCHES)
     kept = archive.archive_of(pages.page_records(replies), pages.fetch_dates(replies))
     return publish(archive.archived_recalls(kept), "silver", "recall_archive")
+
+
+def keyword_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Dictionary rows that would link more outbreaks to recalls."""
+    return suggestions.keyword_suggestions(*_waiting(spark, folder))

@@ -6,7 +6,7 @@ import statistics
 
 import pytest
 
-from eventlag.operators import keywords, matching, recalls, staging, summaries, waits
+from eventlag.operators import keywords, matching, recalls, staging, suggestions, summaries, waits
 from eventlag.sources.tables import OUTBREAK_RAW, PATHOGEN_KEYWORDS, RECALL_RAW, read_table
 
 DAY = dt.timedelta(days=1)
@@ -162,3 +162,16 @@ def test_median_of_an_even_count(spark):
     dictionary = spark.createDataFrame([("a", "a", "c")], "pathogen_keyword string, fda_keyword string, pathogen_category string")
     row = waits.lag_as_known_by_load(outbreaks, found, dictionary).first()
     assert row.median_days_to_recall == statistics.median([9, 8, 5, 1])
+
+
+def test_suggestions_name_spellings_that_no_keyword_catches(spark):
+    # Made up: the dictionary knows "E. coli" and misses three other ways to name agents.
+    day = lambda n: dt.date(2020, 1, 1) + n * DAY
+    texts = ["Escherichia coli, Shiga toxin", "Listeria monocytogenes; Escherichia coli", "Vibrio cholerae", "Unknown", "Listeria monocytogenes"]
+    outbreaks = spark.createDataFrame([(day(0), t, dt.datetime(2026, 1, 1)) for t in texts], "outbreak_date date, pathogen_raw string, ingested_at timestamp")
+    reasons = [("F-1", "E.coli O157", 5), ("F-2", "E.\u00a0coli found", 9), ("F-3", "E. coli", 1), ("F-4", "L. monocytogenes", 181), ("F-5", "may hold Vibrio", 180), ("F-6", "Unknown cause", 2), ("F-7", None, 2)]
+    found = spark.createDataFrame([(n, t, day(d)) for n, t, d in reasons], "recall_number string, reason_for_recall string, recall_initiation_date date")
+    dictionary = spark.createDataFrame([("Escherichia", "E. coli", "Bacterial")], "pathogen_keyword string, fda_keyword string, pathogen_category string")
+    assert [tuple(r) for r in suggestions.keyword_suggestions(outbreaks, found, dictionary).collect()] == [
+        ("Escherichia coli", "E.coli", "Bacterial", 2, 1, 2), ("Escherichia coli", "E.\u00a0coli", "Bacterial", 2, 1, 2), ("Vibrio", "Vibrio", None, 1, 1, 1),
+    ]
