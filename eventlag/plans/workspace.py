@@ -1,7 +1,7 @@
 """Where jobs keep intermediate results: the cluster's shared checkpoint folder.
 
 Jobs read ``spark.checkpoint.dir`` from the session. A session without one gets a folder
-under its warehouse, which every executor can reach as well.
+under its warehouse, if every executor can reach that.
 """
 
 from __future__ import annotations
@@ -17,8 +17,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; set to one under the warehouse if there is none."""
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/checkpoints")
+        if not folder and not sc.master.startswith("local") and warehouse.startswith(("/", "file:")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        sc.setCheckpointDir(folder or f"{warehouse}/checkpoints")
     return sc.getCheckpointDir()
 
 
