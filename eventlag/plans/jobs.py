@@ -24,6 +24,7 @@ from eventlag.operators import (
     estimates,
     firms,
     incremental,
+    likelihood,
     loads,
     matching,
     models,
@@ -481,3 +482,8 @@ def recall_archive_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 def keyword_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Dictionary rows that would link more outbreaks to recalls."""
     return suggestions.keyword_suggestions(*_waiting(spark, folder))
+
+
+def match_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each candidate recall belongs to its outbreak."""
+    return likelihood.match_probability(_outbreaks(spark, folder), _recalls(spark, folder), _dictionary(spark, folder))
