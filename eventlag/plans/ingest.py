@@ -183,12 +183,15 @@ def outbreak_export_ingest(spark: SparkSession, folder: str, root: str | None =
     """Food outbreak lines of the CSV exports, fields found by header, landed as one CSV
     snapshot for run date 2026-08-03 and returned as landed.
 
-    Header and line checks of each file go to ``reports/export_files``.
+    Lines read and kept of each file go to ``reports/export_files``.
     """
     root = (root or run_folder(spark, "outbreak_export_ingest")).rstrip("/")
     lines = read_table(spark, folder, OUTBREAK_EXPORT)
     day_folder, _ = land_outbreaks(lines, f"{root}/landing")
-    versioned.write_parquet(exports.export_file_report(lines), f"{root}/reports/export_files")
+    per_file = exports.parse_exports(lines).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines_read"), F.count_if(F.col("primary_mode") == "Food").alias("lines_kept")
+    )
+    versioned.write_parquet(per_file, f"{root}/reports/export_files")
     snap = snapshots.read_csv_snapshot(spark, day_folder)
     return snap.select(
         F.col("file_name"),
