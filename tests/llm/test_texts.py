@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import importlib
 import itertools
+import math
 import os
 import random
 import re
@@ -14,6 +15,7 @@ import zlib
 import numpy as np
 import pytest
 
+from eventlag.llm import toxicity
 from eventlag.llm.components import connected_components
 from eventlag.llm.decontamination import contaminated_passages, drop_contaminated
 from eventlag.llm.near_duplicates import keep_one_of_each, linked_pairs, near_duplicates
@@ -360,6 +362,49 @@ def test_scores_of_held_out_documents(spark, mid_dir, documents, rows, nothing,
     assert scores(nothing, labels).count() == 0
 
 
+def test_toxic_words_weigh_what_their_contexts_say(spark, monkeypatch):
+    """Compared with a plain count, for a model in one part and in several; the texts are made up."""
+    names = [f"w{i}" for i in range(40)]
+    rows = []
+    for i in range(240):
+        words = [names[(i * 7 + j * j) % 40] for j in range(3 + i % 30)]
+        toxic = int(i % 4 == 0)
+        if toxic:
+            words.insert(i % len(words), "Vile")
+        rows.append((i, " ".join(words), toxic))
+    rows += [(240, None, 0), (241, "", 1), (242, "vile", None), (3, "w1 vile w2", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labels = docs.select("doc_id", "toxic").dropDuplicates(["doc_id"])
+
+    known = {r["doc_id"]: r["toxic"] for r in labels.collect() if r["toxic"] is not None and zlib.crc32(str(r["doc_id"]).encode()) % 3 != 1}
+    contexts = {0: set(), 1: set()}
+    for doc_id, text, _ in rows:
+        words = (text or "").lower().split()
+        if doc_id in known:
+            contexts[known[doc_id]].update(zip([None, *words], words))
+    counts = {c: collections.Counter(w for _, w in pairs) for c, pairs in contexts.items()}
+    frequent = [w for w in counts[0] | counts[1] if counts[0][w] + counts[1][w] >= toxicity.LEAST_CONTEXTS]
+    total = {c: len(pairs) for c, pairs in contexts.items()}
+
+    def likelihood(w, c):
+        backoff = sum(min(counts[c][x], 0.75) for x in frequent)
+        return (max(counts[c][w] - 0.75, 0) + backoff * (counts[0][w] + counts[1][w]) / sum(total.values())) / total[c]
+
+    ratio = {w: math.log(likelihood(w, 1) / likelihood(w, 0)) for w in frequent}
+
+    def raw(text):
+        found = [ratio.get(w, 0) for w in (text or "").lower().split()]
+        return max((sum(found[i : i + 10]) / 10 for i in range(max(1, len(found) - 9))), default=0)
+
+    expected = sorted((doc_id, raw(text)) for doc_id, text, _ in rows)
+    assert max(ratio, key=ratio.get) == "vile"
+    for size in (toxicity.PART_WORDS, 15):
+        monkeypatch.setattr(toxicity, "PART_WORDS", size)
+        found = sorted(map(tuple, toxicity.raw_scores(docs.select("doc_id", "text"), toxicity.word_ratios(docs, labels)).collect()))
+        assert [d for d, _ in found] == [d for d, _ in expected]
+        assert [x for _, x in found] == pytest.approx([x for _, x in expected], abs=1e-5)
+
+
 def test_good_documents_keep_their_columns(spark, mid_dir):
     docs, labels = (spark.read.parquet(f"{mid_dir}/{t}.parquet") for t in ("documents", "labels"))
     kept = keep_good(docs, labels)
