@@ -15,6 +15,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +34,28 @@ _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task
 Packed = list[tuple[tuple[int, ...], int]]
 
 
+def _largest_pair(left: dict[int, int], lengths: list[int], rest: int) -> int:
+    """The largest sum, up to ``rest``, of two pieces that are left."""
+    low, high, best = 0, bisect_left(lengths, rest + 1) - 1, 0
+    while low <= high:
+        a, b = lengths[low], lengths[high]
+        if left[b] < 1 or a + b > rest:
+            high -= 1
+            continue
+        if left[a] > (a == b):
+            best = max(best, a + b)
+        low += 1
+    return best
+
+
 def dominated_sets(counts: dict[int, int], capacity: int) -> tuple[Packed, dict[int, int]]:
     """Sets that can be fixed without loss, and the counts left.
 
-    Two pieces that fill a sequence exactly dominate every other set with either of them. For
-    the largest piece left: if nothing fits beside it, it stands alone; if no two others fit
-    beside it, the largest single partner dominates. This goes on until neither holds.
+    Two pieces that fill a sequence exactly dominate every other set with either of them. Then
+    each piece is looked at, largest first. If nothing fits beside it, it stands alone. Its
+    largest partner dominates if no two others fit beside it, or if no three do and no two are
+    longer together than that partner. A piece for which neither holds is left; from the first
+    one beside which three others fit, they fit beside all that follow.
     """
     left = {k: n for k, n in counts.items() if n > 0}
     lengths = sorted(left)
@@ -57,19 +74,26 @@ def dominated_sets(counts: dict[int, int], capacity: int) -> tuple[Packed, dict[
         times = left[w] // 2 if 2 * w == capacity else min(left[w], left.get(capacity - w, 0))
         if times:
             fix((w, capacity - w), times)
-    while lengths:
-        w = lengths[-1]
+    at = len(lengths) - 1
+    while at >= 0:
+        w = lengths[at]
         rest = capacity - w
-        others = [x for x in lengths[:3] for _ in range(min(2, left[x] - (x == w)))][:2]
-        fitting = [x for x in others if x <= rest]
-        if not fitting:
-            fix((w,), 1 if 2 * w <= capacity else left[w])
-        elif len(others) < 2 or sum(others) > rest:
-            at = bisect_left(lengths, rest + 1) - 1
-            best = lengths[at - 1] if lengths[at] == w and left[w] == 1 else lengths[at]
+        left[w] -= 1  # the piece itself is none of its partners
+        smallest = [x for x in lengths[:4] for _ in range(min(3, left[x]))][:3]
+        fitting = sum(total <= rest for total in accumulate(smallest))
+        best = max((x for x in lengths[max(0, bisect_left(lengths, rest + 1) - 2) : bisect_left(lengths, rest + 1)] if left[x]), default=0)
+        settled = fitting < 2 or fitting == 2 and best >= _largest_pair(left, lengths, rest)
+        left[w] += 1
+        if fitting > 2:
+            break
+        if not settled:
+            at -= 1
+            continue
+        if fitting:
             fix((w, best), left[w] // 2 if best == w else min(left[w], left[best]))
         else:
-            break
+            fix((w,), 1 if 2 * w <= capacity else left[w])
+        at = bisect_left(lengths, w + 1) - 1
     return fixed, left
 
 

@@ -342,14 +342,16 @@ def test_fixed_sets_lose_nothing():
         return best
 
     draw = random.Random(9)
-    for _ in range(60):
-        sizes = [draw.randrange(1, 13) for _ in range(7)]
+    for i in range(180):
+        sizes = [draw.randrange(1 + i % 3, 13 - i % 4) for _ in range(7)]
         fixed, left = dominated_sets(collections.Counter(sizes), 12)
         remaining = [x for x, n in left.items() for _ in range(n)]
         assert all(sum(group) <= 12 for group, _ in fixed)
         assert sum(n for _, n in fixed) + fewest(remaining, 12) == fewest(sizes, 12)
         packed = fixed + best_fit(left, 12)
         assert collections.Counter(x for g, n in packed for x in g * n) == collections.Counter(sizes)
+    # Nothing settles the 6 at first: 3 and 3 fill its sequence better than the 5 does. The 5 has no better partner than the 6.
+    assert dominated_sets({6: 1, 5: 1, 3: 2}, 12) == ([((5, 6), 1), ((3, 3), 1)], {})
 
 
 @pytest.mark.parametrize("scores, label", [(quality_scores, "quality"), (toxicity_scores, "toxic")])
