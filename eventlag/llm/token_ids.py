@@ -17,6 +17,8 @@ from tokenizers import Tokenizer
 _WORD = regex.compile(r"[^\p{White_Space}]+")
 _ODD_SPACE = regex.compile(r"[\x1c-\x1f\x85]")
 _SIMPLE = regex.compile(r"[!-~À-ÿ]+")
+#: Marks that often end a word; the tokenizer's rules part them from its letters.
+_MARKS = frozenset(".,;:!?")
 #: Words kept at most before the cache starts anew.
 CACHE_WORDS = 1_000_000
 
@@ -35,14 +37,19 @@ class TokenIds(dict):
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
         self.letters = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
 
     def __missing__(self, word: str) -> bytes:
-        if _SIMPLE.fullmatch(word) and "<|" not in word:
-            low = word.lower()
-            found = self._piece(low) if low.isalpha() else b"".join(map(self._piece, self.pieces.findall(low)))
+        low = word.lower()
+        if low.isalpha() and _SIMPLE.fullmatch(word):
+            found = self.known.get(low) or self._piece(low)
+        elif low[:-1].isalpha() and low[-1] in _MARKS and _SIMPLE.fullmatch(word):
+            found = (self.known.get(low[:-1]) or self._piece(low[:-1])) + (self.known.get(low[-1]) or self._piece(low[-1]))
+        elif _SIMPLE.fullmatch(word) and "<|" not in word:
+            found = b"".join([self.known.get(piece) or self._piece(piece) for piece in self.pieces.findall(low)])
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-            found = b"".join(i.to_bytes(4, "little") for i in ids)
+            found = b"".join([self.id_bytes[i] for i in ids])
         if len(self) >= CACHE_WORDS:
             self.clear()
         self[word] = found
@@ -50,12 +57,10 @@ class TokenIds(dict):
 
     def _piece(self, piece: str) -> bytes:
         """Ids of a piece that the tokenizer's rules do not split any further."""
-        found = self.known.get(piece)
-        if found is None:
-            if len(self.known) >= CACHE_WORDS:
-                self.known.clear()
-            letters = piece if piece.isascii() else "".join(map(self.letters.__getitem__, piece.encode()))
-            found = self.known[piece] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(letters)])
+        if len(self.known) >= CACHE_WORDS:
+            self.known.clear()
+        letters = piece if piece.isascii() else "".join(map(self.letters.__getitem__, piece.encode()))
+        found = self.known[piece] = b"".join([self.id_bytes[t.id] for t in self.model.tokenize(letters)])
         return found
 
     def encode(self, text: str) -> bytes:
