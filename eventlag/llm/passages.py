@@ -36,7 +36,8 @@ BLOCK_BITS = 20
 SORT_BYTES = 4 << 20
 #: Anchors are least hashes, so only their low bits are spread evenly.
 _SLOT = np.uint64((1 << SLOT_BITS) - 1)
-_PLACE = np.uint64((1 << 28) - 1)
+#: Places within joined texts, which hold more units than a string can.
+_PLACE = np.uint64((1 << 32) - 1)
 
 
 @dataclass(frozen=True)
