@@ -32,12 +32,14 @@ def lag_percentiles(matched: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Da
 
 
 def distinct_firms(staged: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct firm texts per recall year, with the exact distinct recalls."""
+    """Estimated distinct firm texts per recall year, with the exact distinct recalls.
+
+    Two aggregates, joined by year: together they would keep a sketch for every recall number.
+    """
     rows = staged.where(F.col("recall_year").isNotNull() & F.col("recalling_firm").isNotNull())
-    return rows.groupBy("recall_year").agg(
-        F.approx_count_distinct("recalling_firm", rsd).cast("long").alias("distinct_firms"),
-        F.count_distinct("recall_number").alias("recalls"),
-    ).transform(lambda df: sorted_summary(df, "recall_year"))
+    firms = rows.groupBy("recall_year").agg(F.approx_count_distinct("recalling_firm", rsd).cast("long").alias("distinct_firms"))
+    recalls = rows.groupBy("recall_year").agg(F.count_distinct("recall_number").alias("recalls"))
+    return firms.join(recalls, "recall_year").transform(lambda df: sorted_summary(df, "recall_year"))
 
 
 def sampled_mean_lag(matched: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFrame:

@@ -1,10 +1,11 @@
 """Work that must not pile up in one task or be done per row, seen in plans and partitions of small tables."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
-from eventlag.operators import matching
+from eventlag.operators import estimates, matching
 
 DICTIONARY = "pathogen_keyword string, fda_keyword string, pathogen_category string"
 OUTBREAK = (
@@ -37,3 +38,11 @@ def test_candidates_of_one_keyword_are_spread_over_tasks(spark):
     rows = found.withColumn("task", F.spark_partition_id()).collect()
     assert sorted((r.outbreak_id, r.days_to_recall) for r in rows) == [(i, n) for i in (0, 1) for n in range(181)]
     assert len({r.task for r in rows}) > 2
+
+
+def test_no_sketch_per_recall_number(spark):
+    rows = [(2020, "a", "1"), (2020, "b", "1"), (2020, "b", None), (2021, "a", None), (None, "a", "2"), (2022, None, "3")]
+    found = estimates.distinct_firms(spark.createDataFrame(rows, "recall_year int, recalling_firm string, recall_number string"))
+    assert [tuple(r) for r in found.collect()] == [(2020, 2, 1), (2021, 1, 0)]
+    sketches = re.findall(r"keys=\[([^]]*)\], functions=\[[^]]*approx_count_distinct", _plan(found))
+    assert all("recall_number" not in keys for keys in sketches)
