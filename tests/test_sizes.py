@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from eventlag.operators import estimates, matching
+from eventlag.operators import estimates, matching, models
 
 DICTIONARY = "pathogen_keyword string, fda_keyword string, pathogen_category string"
 OUTBREAK = (
@@ -46,3 +46,9 @@ def test_no_sketch_per_recall_number(spark):
     assert [tuple(r) for r in found.collect()] == [(2020, 2, 1), (2021, 1, 0)]
     sketches = re.findall(r"keys=\[([^]]*)\], functions=\[[^]]*approx_count_distinct", _plan(found))
     assert all("recall_number" not in keys for keys in sketches)
+
+
+def test_examples_with_the_same_features_are_one(spark):
+    rows = [("Viral", "Fish", "Class I", "Ohio", 2020.0, n) for n in (10.0, 20.0, 60.0)] + [("Viral", "Fish", "Class I", "Iowa", 2020.0, 5.0)]
+    found = models.alike(spark.createDataFrame(rows, [*models.LAG_FEATURES, "year", "label"]))
+    assert {r.state: (r.label, r.weight) for r in found.collect()} == {"Ohio": (30.0, 3.0), "Iowa": (5.0, 1.0)}
