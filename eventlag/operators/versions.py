@@ -23,13 +23,12 @@ def latest_versions(raw: DataFrame) -> DataFrame:
         (-F.unix_micros("ingested_at")).alias("t"),
         nulls_last_key(*RECALL_FIELDS).alias("k"),
     )
-    row = F.struct(*RECALL_FIELDS, "ingested_at")
-    best = (
-        raw.where(F.col("recall_number").isNotNull())
-        .groupBy("recall_number")
-        .agg(F.min_by(row, key).alias("__row"))
+    # The key holds all fields, so the row is read from it instead of travelling beside it.
+    best = raw.where(F.col("recall_number").isNotNull()).groupBy("recall_number").agg(F.min(key).alias("__key"))
+    return best.select(
+        *[F.col(f"__key.k.v{i}").alias(c) for i, c in enumerate(RECALL_FIELDS)],
+        F.timestamp_micros(-F.col("__key.t")).alias("ingested_at"),
     )
-    return best.select(*[F.col(f"__row.{c}").alias(c) for c in [*RECALL_FIELDS, "ingested_at"]])
 
 
 def _same_fields(left: str, right: str) -> Column:
@@ -97,20 +96,28 @@ def fetched_current(records: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"__r.{f}").alias(f) for f in RECALL_FIELDS])
 
 
-def _paired(current: DataFrame, fetched: DataFrame) -> DataFrame:
+def _paired(current: DataFrame, fetched: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Current and fetched row of each recall number; with ``buckets``, all rows of a bucket of
+    the current table are in one partition, ready to be written."""
     cur = current.select("recall_number", F.struct(*RECALL_FIELDS, "ingested_at").alias("c"))
     new = fetched.select("recall_number", F.struct(*RECALL_FIELDS).alias("f"))
-    return cur.join(new, "recall_number", "full")
+    if buckets is None:
+        return cur.join(new, "recall_number", "full")
+    rows = cur.unionByName(new, allowMissingColumns=True).withColumn("bucket", bucket_of(F.col("recall_number"), buckets))
+    return rows.repartition("bucket").groupBy("bucket", "recall_number").agg(
+        F.first("c", ignorenulls=True).alias("c"), F.first("f", ignorenulls=True).alias("f")
+    )
 
 
-def merge_actions(current: DataFrame, fetched: DataFrame, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+def merge_actions(current: DataFrame, fetched: DataFrame, run_ts: str = DEFAULT_RUN_TS, buckets: int | None = None) -> DataFrame:
     """The merged recall table with an ``action`` per row: inserted, replaced or kept.
 
     A fetched number absent from ``current`` is inserted; one present is replaced when
     any of the 22 fields differs, else kept; a current number not fetched is kept.
-    Inserted and replaced rows take ``run_ts`` as their load time.
+    Inserted and replaced rows take ``run_ts`` as their load time. With ``buckets``, each row
+    has its ``bucket`` too.
     """
-    both = _paired(current, fetched)
+    both = _paired(current, fetched, buckets)
     differs = ~_same_fields("c", "f")
     action = (
         F.when(F.col("c").isNull(), F.lit("inserted"))
@@ -124,6 +131,7 @@ def merge_actions(current: DataFrame, fetched: DataFrame, run_ts: str = DEFAULT_
         *[F.when(take_new, F.col(f"f.{f}")).otherwise(F.col(f"c.{f}")).alias(f) for f in RECALL_FIELDS],
         F.when(take_new, stamp).otherwise(F.col("c.ingested_at")).alias("ingested_at"),
         action.alias("action"),
+        *(["bucket"] if buckets else []),
     )
 
 
@@ -200,16 +208,13 @@ def upsert_into(path: str, fetched: DataFrame, run_ts: str = DEFAULT_RUN_TS, buc
     """
     spark = fetched.sparkSession
     table = read_current_table(spark, path)
-    merged = merge_actions(table, fetched, run_ts).withColumn(
-        "bucket", bucket_of(F.col("recall_number"), buckets)
-    )
+    merged = merge_actions(table, fetched, run_ts, buckets)
     # Materialised so the counts and the write below see one fixed result.
     merged = merged.checkpoint(eager=True)
     counts = {r["action"]: r["n"] for r in merged.groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect()}
     if counts.get("inserted", 0) + counts.get("replaced", 0) > 0:
-        touched = merged.where(F.col("action") != "kept").select("bucket").distinct()
-        rewrite = merged.join(touched, "bucket", "left_semi").drop("action")
-        rewrite.select(*RECALL_FIELDS, "ingested_at", "bucket").repartition("bucket").write.mode("errorifexists").partitionBy(
-            "bucket"
-        ).parquet(versioned.new_version(path))
+        touched = [r["bucket"] for r in merged.where(F.col("action") != "kept").select("bucket").distinct().collect()]
+        merged.where(F.col("bucket").isin(touched)).select(*RECALL_FIELDS, "ingested_at", "bucket").write.mode(
+            "errorifexists"
+        ).partitionBy("bucket").parquet(versioned.new_version(path))
     return {k: counts.get(k, 0) for k in ("inserted", "replaced", "kept")}

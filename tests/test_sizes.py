@@ -5,7 +5,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from eventlag.operators import estimates, matching, models
+from eventlag.operators import estimates, matching, models, versions
+from eventlag.schemas import RECALL_FIELDS
 
 DICTIONARY = "pathogen_keyword string, fda_keyword string, pathogen_category string"
 OUTBREAK = (
@@ -52,3 +53,13 @@ def test_examples_with_the_same_features_are_one(spark):
     rows = [("Viral", "Fish", "Class I", "Ohio", 2020.0, n) for n in (10.0, 20.0, 60.0)] + [("Viral", "Fish", "Class I", "Iowa", 2020.0, 5.0)]
     found = models.alike(spark.createDataFrame(rows, [*models.LAG_FEATURES, "year", "label"]))
     assert {r.state: (r.label, r.weight) for r in found.collect()} == {"Ohio": (30.0, 3.0), "Iowa": (5.0, 1.0)}
+
+
+def test_merge_shuffles_the_table_once(spark):
+    row = lambda number, status: (*[{"recall_number": number, "status": status}.get(f) for f in RECALL_FIELDS],)
+    fields = ", ".join(f"{f} string" for f in RECALL_FIELDS)
+    current = spark.createDataFrame([(*row("F-1", ""), dt.datetime(2026, 1, 5)), (*row("F-2", "a"), dt.datetime(2026, 1, 5))], f"{fields}, ingested_at timestamp")
+    fetched = spark.createDataFrame([row("F-1", None), row("F-2", "a"), row("F-3", "b")], fields)
+    merged = versions.merge_actions(current, fetched, buckets=4)
+    assert {r.recall_number: (r.status, r.action) for r in merged.collect()} == {"F-1": (None, "replaced"), "F-2": ("a", "kept"), "F-3": ("b", "inserted")}
+    assert len(re.findall(r"Exchange hashpartitioning", _plan(versions.merge_actions(current, fetched, buckets=4)))) == 1
