@@ -38,15 +38,6 @@ def holdout(key: Column, percent: int = 20) -> Column:
     return F.pmod(F.xxhash64(key.cast("string")), F.lit(100)) < percent
 
 
-def alike(rows: DataFrame) -> DataFrame:
-    """Examples with the same features as one: their mean ``label`` and, as ``weight``, their number.
-
-    Trees that minimise squared errors learn the same from both. The features are categories and
-    years, so there are far fewer combinations than outbreaks.
-    """
-    return rows.groupBy(*LAG_FEATURES, "year").agg(F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("weight"))
-
-
 def lag_model(matched: DataFrame, seed: int = 7) -> DataFrame:
     """Predicted days to recall per matched outbreak from pathogen category, food
     category, classification, state and year (gradient-boosted trees).
@@ -67,11 +58,9 @@ def lag_model(matched: DataFrame, seed: int = 7) -> DataFrame:
         inputCols=[f"{c}_ix" for c in LAG_FEATURES], outputCols=[f"{c}_oh" for c in LAG_FEATURES], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in LAG_FEATURES] + ["year"], outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", weightCol="weight", maxIter=30, maxDepth=4, seed=seed)
-    train = rows.where(F.col("split") == "train")
-    features = Pipeline(stages=[indexer, encoder, assembler]).fit(train)
-    model = gbt.fit(features.transform(alike(train)))
-    return model.transform(features.transform(rows)).select(
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=seed)
+    model = Pipeline(stages=[indexer, encoder, assembler, gbt]).fit(rows.where(F.col("split") == "train"))
+    return model.transform(rows).select(
         "outbreak_id",
         "split",
         F.col("label").cast("int").alias("days_to_recall"),

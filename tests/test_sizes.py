@@ -49,10 +49,19 @@ def test_no_sketch_per_recall_number(spark):
     assert all("recall_number" not in keys for keys in sketches)
 
 
-def test_examples_with_the_same_features_are_one(spark):
-    rows = [("Viral", "Fish", "Class I", "Ohio", 2020.0, n) for n in (10.0, 20.0, 60.0)] + [("Viral", "Fish", "Class I", "Iowa", 2020.0, 5.0)]
-    found = models.alike(spark.createDataFrame(rows, [*models.LAG_FEATURES, "year", "label"]))
-    assert {r.state: (r.label, r.weight) for r in found.collect()} == {"Ohio": (30.0, 3.0), "Iowa": (5.0, 1.0)}
+def test_lag_model_computes_its_matches_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(days):
+        computed.add(1)
+        return days
+
+    rows = [(n, "Viral", "Fish", "Class I", "Ohio", 2000 + n % 9, n % 7) for n in range(40)]
+    matched = spark.createDataFrame(rows, ["outbreak_id", *models.LAG_FEATURES, "outbreak_year", "days_to_recall"])
+    found = models.lag_model(matched.withColumn("days_to_recall", counted("days_to_recall"))).collect()
+    assert {r.outbreak_id: r.days_to_recall for r in found} == {n: n % 7 for n in range(40)}
+    assert computed.value == 40
 
 
 def test_merge_shuffles_the_table_once(spark):
