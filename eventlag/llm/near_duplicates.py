@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from eventlag.llm import texts
 from eventlag.llm.components import connected_components
-from eventlag.llm.storage import stored
+from eventlag.llm.storage import bound_batches, stored
 
 BANDS = 32
 ROWS = 4
@@ -187,6 +187,7 @@ def near_duplicates(
     With 32 bands of 4 slots a pair at 0.75 misses every bucket with a chance of 5 in a
     million; a pair with equal sets cannot miss.
     """
+    bound_batches(documents.sparkSession)
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     marked = stored(
         docs.mapInArrow(

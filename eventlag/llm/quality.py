@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventlag.llm import texts
 from eventlag.llm.calibration import held_out, isotonic, training_labels
-from eventlag.llm.storage import stored
+from eventlag.llm.storage import bound_batches, stored
 
 #: Labelled rows that the model is fitted on, about; more are thinned by a hash of doc_id.
 TRAINING_ROWS = 400_000
@@ -156,6 +156,7 @@ def fit_quality(stats: DataFrame, labels: DataFrame, label: str = "quality") ->
 
 def document_statistics(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``stats`` of every row; the only pass over the texts, kept as a table."""
+    bound_batches(documents.sparkSession)
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return stored(docs.mapInArrow(_statistics_batches, "doc_id long, stats array<double>"), "text-statistics")
 

@@ -15,6 +15,7 @@ import zlib
 import numpy as np
 import pytest
 
+from eventlag.llm import near_duplicates as near
 from eventlag.llm import toxicity
 from eventlag.llm.components import connected_components
 from eventlag.llm.decontamination import contaminated_passages, drop_contaminated
@@ -121,6 +122,23 @@ def test_many_different_texts_of_one_template(spark):
     assert found.count() == len(rows) and inner.where("not kept").isEmpty()
 
 
+def test_texts_reach_the_workers_in_small_batches(spark, monkeypatch):
+    plain = near._document_sets
+
+    def watched(*options):
+        def run(batches):
+            for batch in batches:
+                if batch.nbytes > 8_000_000:
+                    raise ValueError(f"a batch of {batch.nbytes} bytes")
+                yield from plain(*options)([batch])
+
+        return run
+
+    monkeypatch.setattr(near, "_document_sets", watched)
+    docs = spark.range(0, 2000, 1, 1).selectExpr("id AS doc_id", "concat(id, repeat('x', 10000)) AS text")
+    assert near.near_duplicates(docs).where("kept").count() == 2000
+
+
 def test_repeated_bytes_equal_a_count_of_all_strings(documents, rows, nothing):
     texts = [(r[0], (r[1] or "").encode()) for r in rows]
     seen = collections.Counter(t[i : i + 200] for _, t in texts for i in range(len(t) - 199))
