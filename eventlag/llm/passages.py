@@ -27,12 +27,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlag.llm import texts
-from eventlag.llm.storage import stored
+from eventlag.llm.storage import bound_batches, stored
 
 SLOT_BITS = 27
 BLOCK_BITS = 20
-#: Bytes of segments that are sorted together, about. Windows of an anchor with four times as
-#: many are counted one by one.
+#: Bytes of segments that are sorted together, about. A sort holds a hundred times as many.
+GROUP_BYTES = 1 << 20
+#: An anchor's segments are sorted together up to four times as many bytes. Beyond that its
+#: windows are counted one by one.
 SORT_BYTES = 4 << 20
 #: Anchors are least hashes, so only their low bits are spread evenly.
 _SLOT = np.uint64((1 << SLOT_BITS) - 1)
@@ -155,7 +157,7 @@ def _cut_segments(units: Units, bits):
 
 
 def _sorted_groups(compare):
-    """Feeds ``compare`` with the segments of whole anchors, about SORT_BYTES at a time."""
+    """Feeds ``compare`` with the segments of whole anchors, about GROUP_BYTES at a time."""
 
     def solve(rows: list[tuple]) -> pa.RecordBatch:
         names, low, high = compare(rows)
@@ -167,7 +169,7 @@ def _sorted_groups(compare):
         for batch in batches:
             columns = [batch.column(c).to_pylist() for c in ("anchor", "segment", "least_doc", "content")]
             for row in zip(*columns, strict=True):
-                if size > SORT_BYTES and row[0] != last:
+                if size > GROUP_BYTES and row[0] != last:
                     yield solve(rows)
                     rows, size = [], 0
                 rows.append(row)
@@ -223,6 +225,7 @@ def repeated_stretches(docs: DataFrame, units: Units, compare, everywhere: Colum
     whether all windows of a segment count as repeated in a document. ``spread`` moves
     segments so that those with one anchor lie together.
     """
+    bound_batches(docs.sparkSession)
     bits = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, units))
     cut = stored(
         docs.mapInArrow(

@@ -23,6 +23,8 @@ from eventlag.llm.passages import Units, repeated_stretches, with_row_keys
 
 RUN = 32
 TOKENS = 4
+#: Tokens that are hashed at a time; hashing takes several times their memory.
+BLOCK = 1 << 18
 
 
 def _run_hashes(data: np.ndarray, _starts, _ends) -> np.ndarray:
@@ -66,7 +68,8 @@ def _repeated_windows(window: int):
         data = np.concatenate(contents)
         lengths = np.array([len(c) for c in contents])
         offsets = np.concatenate(([0], np.cumsum(lengths)))
-        tokens = texts.runs(data, step)
+        blocks = range(0, len(data), BLOCK)
+        tokens = np.concatenate([texts.runs(data[i : i + BLOCK + step - 1], step) for i in blocks])
         count = lengths - window + 1
         owner = np.repeat(np.arange(len(rows)), count)
         start = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + offsets[owner]

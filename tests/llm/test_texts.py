@@ -10,9 +10,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventlag.llm import near_duplicates as near
@@ -22,8 +24,9 @@ from eventlag.llm.decontamination import contaminated_passages, drop_contaminate
 from eventlag.llm.near_duplicates import keep_one_of_each, linked_pairs, near_duplicates
 from eventlag.llm.neighbours import nearest_neighbours
 from eventlag.llm.packing import best_fit, dominated_sets, pack_documents
+from eventlag.llm.passages import _sorted_groups
 from eventlag.llm.quality import keep_good, quality_scores
-from eventlag.llm.repeated_bytes import drop_repeated_bytes
+from eventlag.llm.repeated_bytes import _repeated_windows, drop_repeated_bytes
 from eventlag.llm.repeated_words import drop_repeated_words
 from eventlag.llm.revisits import resolve_revisits
 from eventlag.llm.secret_scan import KINDS, redact_secrets, scan, scan_secrets
@@ -202,6 +205,23 @@ def test_segments_of_a_common_anchor_do_not_meet(monkeypatch, documents, spark,
     assert collections.Counter(map(tuple, drop(both).collect())) == want
 
 
+def test_sorting_segments_takes_memory_for_a_few_of_them_only():
+    content = np.random.default_rng(7).integers(97, 123, (10_000, 400), np.uint8)
+    content[1::2, :200] = content[::2, 200:]  # each second one starts as the one before it ends
+    names = ["anchor", "segment", "least_doc", "content"]
+    at = np.arange(len(content))
+    batch = pa.RecordBatch.from_arrays([pa.array(at // 2), pa.array(at), pa.array(at), pa.array([c.tobytes() for c in content])], names)
+    tracemalloc.start()
+    try:
+        found = [r for b in _sorted_groups(_repeated_windows(200))(iter([batch])) for r in b.to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    want = [(i, 0 if i % 2 else 200) for i in range(len(content))]
+    assert sorted((r["segment"], r["low"], r["high"]) for r in found) == [(i, x, x) for i, x in want]
+    assert peak < 150 << 20
+
+
 def test_passages_are_found_with_edits_and_clean_texts_left_alone(spark, documents, nothing):
     draw = random.Random(5)
     item = [f"word{draw.randrange(999)}" for _ in range(30)]
