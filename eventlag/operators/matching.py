@@ -16,7 +16,7 @@ meets at most two interval rows per keyword and a dominant keyword cannot skew i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlag.functions import epoch_day, exact_median, nulls_last_key, rounded_ratio
@@ -59,6 +59,11 @@ def _dated_outbreak_tags(outbreaks: DataFrame, dictionary: Dictionary) -> DataFr
     return tag_outbreaks(rows, dictionary)
 
 
+def _row_hash(columns: list[str]) -> Column:
+    """Tells rows apart that share an id. Hashes skip NULLs, so their places count too."""
+    return F.xxhash64(*columns, *[F.isnull(c) for c in columns])
+
+
 def _dated_recall_tags(recalls: DataFrame, dictionary: Dictionary) -> DataFrame:
     rows = recalls.where(F.col("recall_initiation_date").isNotNull()).select(
         "recall_number",
@@ -114,12 +119,16 @@ def recall_day_intervals(recall_tags: DataFrame, window_days: int) -> DataFrame:
 
 
 def answered(o_tags: DataFrame, intervals: DataFrame, window_days: int) -> DataFrame:
-    """Tagged outbreak rows joined to the recall interval holding their date, with lag."""
+    """Tagged outbreak rows joined to the recall interval holding their date, with lag.
+
+    The join is a merge, whatever the sizes seem: outbreaks compress so well that they look small
+    enough to broadcast, and the few intervals then lie in one task, which gets every match.
+    """
     width = window_days + 1
     day = epoch_day(F.col("outbreak_date"))
     probes = o_tags.withColumn("__d", day).withColumn("__bucket", F.floor(F.col("__d") / width))
     return (
-        probes.join(intervals, ["fda_keyword", "__bucket"])
+        probes.join(intervals.hint("merge"), ["fda_keyword", "__bucket"])
         .where(F.col("__d").between(F.col("__lo"), F.col("__hi")))
         .withColumn("days_to_recall", (F.col("__hi") - F.col("__d")).cast("int"))
         .drop("__d", "__bucket", "__lo", "__hi")
@@ -138,9 +147,13 @@ def earliest_match(
     category, classification, firm, description and reason, NULLs last. Outbreak
     columns come from the outbreak, recall columns from the recall, ``pathogen_category``
     from the dictionary row. Outbreaks without a date or a candidate are left out.
+
+    Candidates are grouped by id and row hash, so that callers who only ask which outbreaks
+    matched do not send and hold their other columns.
     """
     d = as_dictionary(dictionary)
-    o_tags = _dated_outbreak_tags(outbreaks, d)
+    dated = outbreaks.where(F.col("outbreak_date").isNotNull()).withColumn("__row", _row_hash(OUTBREAK_SIDE))
+    o_tags = tag_outbreaks(dated.select(*OUTBREAK_SIDE, "__row"), d)
     r_tags = _dated_recall_tags(recalls, d)
     cands = answered(o_tags, recall_day_intervals(r_tags, window_days), window_days)
     rank = nulls_last_key(
@@ -149,8 +162,9 @@ def earliest_match(
         "pathogen_category",
         *[f"recall.{c}" for c in RECALL_TIEBREAK],
     )
-    best = cands.groupBy(*OUTBREAK_SIDE).agg(
-        F.min(F.struct(rank.alias("key"), "recall", "pathogen_category", "days_to_recall")).alias("__best")
+    others = [c for c in OUTBREAK_SIDE if c != "outbreak_id"]
+    best = cands.groupBy("outbreak_id", "__row").agg(
+        F.min(F.struct(rank.alias("key"), "recall", "pathogen_category", "days_to_recall", F.struct(*others).alias("outbreak"))).alias("__best")
     )
     recall_cols = [
         "recall_number",
@@ -162,7 +176,8 @@ def earliest_match(
         "reason_for_recall",
     ]
     return best.selectExpr(
-        *OUTBREAK_SIDE,
+        "outbreak_id",
+        *[f"__best.outbreak.{c} AS {c}" for c in others],
         *[f"__best.recall.{c} AS {c}" for c in recall_cols],
         "__best.pathogen_category AS pathogen_category",
         "__best.days_to_recall AS days_to_recall",

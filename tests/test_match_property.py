@@ -4,6 +4,7 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from eventlag.operators import matching, staging
 from eventlag.schemas import DEFAULT_DICTIONARY, OUTBREAK_FIELDS, RECALL_FIELDS
@@ -77,3 +78,18 @@ def test_earliest_match_equals_brute_force(spark, outbreak_rows, recall_rows):
         for r in matching.earliest_match(outbreaks, recalls, dictionary).collect()
     }
     assert got == _brute(outbreaks.collect(), recalls.collect())
+
+
+def test_outbreaks_are_not_broadcast_to_the_recall_days(spark, capsys):
+    """However small they look: the recall days fill one task, which would get every match."""
+    raw = spark.createDataFrame([("2020", "5", "Ohio", "Food", "Salmonella")], "year string, month string, state string, primary_mode string, etiology string")
+    outbreaks = staging.stage_outbreaks(raw.select("*", *[F.lit(None).cast("string").alias(c) for c in OUTBREAK_FIELDS if c not in raw.columns], F.lit(LOADED).alias("ingested_at")))
+    fields = {"product_type": "Food", "recall_number": "F-1", "recall_initiation_date": "20200601", "reason_for_recall": "Salmonella"}
+    recalls = staging.stage_recalls(spark.range(1).select(*[F.lit(fields.get(c)).cast("string").alias(c) for c in RECALL_FIELDS], F.lit(LOADED).alias("ingested_at")))
+    dictionary = spark.createDataFrame(DEFAULT_DICTIONARY, "pathogen_keyword string, fda_keyword string, pathogen_category string")
+    matched = matching.earliest_match(outbreaks, recalls, dictionary).select("outbreak_id")
+    assert matched.count() == 1
+    capsys.readouterr()
+    matched.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [fda_keyword" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
