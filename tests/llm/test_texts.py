@@ -368,6 +368,21 @@ def test_odd_words_have_the_tokenizers_ids():
         assert ours.encode(text) == b"".join(i.to_bytes(4, "little") for i in ids)
 
 
+def test_words_in_other_letter_case_are_tokenized_once():
+    from tokenizers import Tokenizer
+
+    from eventlag.llm.token_ids import TokenIds
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    ours, encoder = TokenIds(path), Tokenizer.from_file(path)
+    for text in ("Breadth BREADTH breadth", "A\x00B a\x7f, WE'RE 'S. 1,5!? ...", "X <|ENDOFTEXT|> <|endoftext|>", "Straße STRASSE \u212a ẞ ΑΣ."):
+        ids = encoder.encode(text, add_special_tokens=False).ids
+        assert ours.encode(text) == b"".join(i.to_bytes(4, "little") for i in ids)
+    ours.clear()
+    ours.encode("Breadth BREADTH breadth")
+    assert len(ours) == 1
+
+
 def test_fixed_sets_lose_nothing():
     def fewest(sizes, room):
         if not sizes:
