@@ -105,7 +105,8 @@ def land_outbreak_files(spark: SparkSession, paths: list[str], root: str, run_da
     """
     rows = None
     for path in paths:
-        table = spark.read.options(**snapshots.CSV_READ_OPTIONS).csv(path)
+        table = snapshots.read_csv_records(spark, path)
+        # This leaves out the header lines too.
         part = raw.conform(table, list(OUTBREAK_HEADERS)).where("`Primary Mode` = 'Food'")
         rows = part if rows is None else rows.unionByName(part)
     if rows is None:

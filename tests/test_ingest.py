@@ -300,6 +300,30 @@ def test_line_breaks_quotes_and_edge_spaces_come_through_landing_and_loading(spa
     assert len(rows) == len(texts) and {r.animal_type for r in rows} == {"last"} and len(rows[0]) == len(OUTBREAK_HEADERS) + 1
 
 
+def test_a_csv_file_with_line_breaks_in_fields_is_shared_among_tasks(spark):
+    from eventlag.sources import snapshots
+
+    # Made-up notes; breaks, quotes and blank lines fall anywhere in a block or a part of it.
+    notes = ["plain", "two\nlines", 'a "b"\n\n"c",\n', "\n", '"', "x\r\ny\rz", "", 'é\n"', " edge "]
+    rows = [(str(i), notes[i * i % len(notes)] * (i % 3 + 1), notes[i % len(notes)]) for i in range(400)]
+    root = tempfile.mkdtemp(prefix="csv-shared-")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        for end in ("\n", "\r\n", "\r"):
+            path = f"{root}/{len(end)}{ord(end[0])}.csv"
+            with open(path, "w", encoding="utf-8", newline="") as out:
+                writer = csv.writer(out, lineterminator=end)
+                writer.writerows([("id", "first note", "last"), *rows])
+            shared = snapshots.read_csv_records(spark, path, lines_together=7)
+            assert shared.columns == ["id", "first note", "last"]
+            found = {tuple(x or "" for x in r) for r in shared.where("id != 'id'").collect()}
+            assert found == set(rows) and shared.count() == len(rows) + 1
+        blocks = spark.read.text(f"{root}/110.csv", lineSep="\n")
+        assert blocks.rdd.getNumPartitions() >= 10
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_steps_count_what_they_read_keep_and_write(spark):
     # Made up: three replies with two records each (one an error), and five export lines, three of them food.
     import datetime as dt
